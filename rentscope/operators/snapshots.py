@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ANALYSIS_NEIGHBOURHOOD = "Las Glicinas"
@@ -64,3 +64,50 @@ def analysis_rows(
     if columns is not None and "neighbourhood_cleansed" not in columns:
         out = out.drop("neighbourhood_cleansed")
     return out
+
+
+def late_rows(
+    listings: DataFrame, key: str = "id", version: str = "scrape_id", arrival: str = "ingested_at"
+) -> DataFrame:
+    """Rows that arrived after a newer version of the same key had already arrived.
+
+    Repeated deliveries count once, at their earliest arrival. The window runs
+    per key over that key's few versions.
+    """
+    arrivals = listings.groupBy(key, version).agg(F.min(arrival).alias(arrival))
+    newer = Window.partitionBy(key).orderBy(F.desc(version)).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        arrivals.withColumn(f"newer_{arrival}", F.min(arrival).over(newer))
+        .filter(F.col(f"newer_{arrival}") < F.col(arrival))
+        .select(key, version, arrival, f"newer_{arrival}")
+    )
+
+
+def absent_next_round(listings: DataFrame, key: str = "id", version: str = "scrape_id") -> DataFrame:
+    """``(key, version, next_version)`` where the key is in a round but not in the next one.
+
+    Rounds are the distinct versions in order; the round table holds one row
+    per round, so the window that pairs each round with the next is small.
+    """
+    present = listings.select(key, version).distinct()
+    rounds = present.select(version).distinct()
+    nxt = rounds.withColumn(f"next_{version}", F.lead(version).over(Window.orderBy(version)))
+    candidates = present.join(F.broadcast(nxt), version).filter(F.col(f"next_{version}").isNotNull())
+    later = present.select(F.col(key), F.col(version).alias(f"next_{version}"))
+    return candidates.join(later, [key, f"next_{version}"], "left_anti").select(key, version, f"next_{version}")
+
+
+def unmatched_names(df: DataFrame, col: str, names: DataFrame, name_col: str, count_name: str = "rows") -> DataFrame:
+    """Rows per value of ``col`` that equals no ``name_col`` exactly; null is its own row."""
+    known = names.select(F.col(name_col).alias(col)).filter(F.col(col).isNotNull()).distinct()
+    return df.join(known, col, "left_anti").groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
+
+
+def merge_newer(stored: DataFrame | None, incoming: DataFrame, key: str = "id", version: str = "scrape_id") -> DataFrame:
+    """Merge rows into a current-state table: a row replaces the stored one only if its version is greater.
+
+    The merge is a union and one keyed aggregate, so rounds can be merged in
+    any order with the same result, and an older row never overwrites a newer one.
+    """
+    both = incoming if stored is None else stored.unionByName(incoming)
+    return current_rows(both, [c for c in incoming.columns if c != key], key, version).select(*incoming.columns)

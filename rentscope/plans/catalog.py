@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import reports
+from rentscope.plans import charts, profiles, reports, snapshots
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -25,4 +25,23 @@ QUERIES: dict[str, Query] = {
     "encode_property_types": reports.encode_property_types,
     "align_scenario_levels": reports.align_scenario_levels,
     "restrict_neighbourhood": reports.restrict_neighbourhood,
+    "missing_profile": profiles.missing_profile,
+    "missing_counts": profiles.missing_counts,
+    "complete_columns": profiles.complete_columns,
+    "column_kinds": profiles.column_kinds,
+    "cardinality_profile": profiles.cardinality_profile,
+    "tukey_fences": profiles.tukey_fences,
+    "outlier_counts": profiles.outlier_counts,
+    "column_summary": profiles.column_summary,
+    "box_stats": charts.box_stats,
+    "stacked_counts": charts.stacked_counts,
+    "density_by_group": charts.density_by_group,
+    "grouped_bar_values": charts.grouped_bar_values,
+    "facet_proportions": charts.facet_proportions,
+    "map_markers": charts.map_markers,
+    "clean_listing_snapshots": snapshots.clean_listing_snapshots,
+    "upsert_current_listings": snapshots.upsert_current_listings,
+    "late_snapshot_rows": snapshots.late_snapshot_rows,
+    "delisted_listings": snapshots.delisted_listings,
+    "unknown_neighbourhoods": snapshots.unknown_neighbourhoods,
 }

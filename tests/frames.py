@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -34,7 +35,9 @@ def _normal(v):
     if v is pd.NaT:
         return None
     if isinstance(v, np.generic):
-        return v.item()
+        v = v.item()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
