@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import charts, profiles, reports, snapshots
+from rentscope.plans import charts, features, profiles, regression, reports, snapshots
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -44,4 +44,18 @@ QUERIES: dict[str, Query] = {
     "late_snapshot_rows": snapshots.late_snapshot_rows,
     "delisted_listings": snapshots.delisted_listings,
     "unknown_neighbourhoods": snapshots.unknown_neighbourhoods,
+    "train_valid_split": features.train_valid_split,
+    "standardize_features": features.standardize_features,
+    "zscore_features": features.zscore_features,
+    "rating_bins": features.rating_bins,
+    "correlation_matrix": features.correlation_matrix,
+    "welch_screen": features.welch_screen,
+    "ols_fit": regression.ols_fit,
+    "ols_summary": regression.ols_summary,
+    "ols_predict": regression.ols_predict,
+    "regression_accuracy": regression.regression_accuracy,
+    "price_regression_job": regression.price_regression_job,
+    "sums_of_squares": regression.sums_of_squares,
+    "regression_diagnostics": regression.regression_diagnostics,
+    "backward_eliminate": regression.backward_eliminate,
 }
