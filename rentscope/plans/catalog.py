@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import charts, features, profiles, regression, reports, snapshots
+from rentscope.plans import charts, features, neighbours, profiles, regression, reports, snapshots
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -58,4 +58,10 @@ QUERIES: dict[str, Query] = {
     "sums_of_squares": regression.sums_of_squares,
     "regression_diagnostics": regression.regression_diagnostics,
     "backward_eliminate": regression.backward_eliminate,
+    "knn_join": neighbours.knn_join,
+    "knn_classify": neighbours.knn_classify,
+    "knn_accuracy_sweep": neighbours.knn_accuracy_sweep,
+    "confusion_report": neighbours.confusion_report,
+    "amenity_knn_job": neighbours.amenity_knn_job,
+    "scenario_neighbours": neighbours.scenario_neighbours,
 }
