@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import charts, features, neighbours, profiles, regression, reports, snapshots
+from rentscope.plans import bayes, charts, features, neighbours, profiles, regression, reports, snapshots, text
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -64,4 +64,14 @@ QUERIES: dict[str, Query] = {
     "confusion_report": neighbours.confusion_report,
     "amenity_knn_job": neighbours.amenity_knn_job,
     "scenario_neighbours": neighbours.scenario_neighbours,
+    "naive_bayes_fit": bayes.naive_bayes_fit,
+    "naive_bayes_predict": bayes.naive_bayes_predict,
+    "naive_bayes_posterior": bayes.naive_bayes_posterior,
+    "instant_book_bayes_job": bayes.instant_book_bayes_job,
+    "what_if_scoring_job": bayes.what_if_scoring_job,
+    "tokenize_overviews": text.tokenize_overviews,
+    "remove_stop_words": text.remove_stop_words,
+    "word_frequencies": text.word_frequencies,
+    "stem_vocabulary": text.stem_vocabulary,
+    "word_frequency_job": text.word_frequency_job,
 }
