@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import bayes, charts, features, neighbours, profiles, regression, reports, snapshots, text
+from rentscope.plans import bayes, charts, exports, features, neighbours, profiles, regression, reports, snapshots, text
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -74,4 +74,9 @@ QUERIES: dict[str, Query] = {
     "word_frequencies": text.word_frequencies,
     "stem_vocabulary": text.stem_vocabulary,
     "word_frequency_job": text.word_frequency_job,
+    "load_csv_exports": exports.load_csv_exports,
+    "quarantine_csv_records": exports.quarantine_csv_records,
+    "csv_export_audit": exports.csv_export_audit,
+    "hosts_with_exports": exports.hosts_with_exports,
+    "append_exports_to_snapshots": exports.append_exports_to_snapshots,
 }
