@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import bayes, charts, exports, features, neighbours, profiles, regression, reports, snapshots, text
+from rentscope.plans import bayes, charts, exports, features, neighbours, profiles, regression, reports, snapshots, streams, text
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -79,4 +79,6 @@ QUERIES: dict[str, Query] = {
     "csv_export_audit": exports.csv_export_audit,
     "hosts_with_exports": exports.hosts_with_exports,
     "append_exports_to_snapshots": exports.append_exports_to_snapshots,
+    "stream_csv_exports": streams.stream_csv_exports,
+    "stream_current_listings": streams.stream_current_listings,
 }
