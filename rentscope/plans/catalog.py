@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import bayes, charts, exports, features, neighbours, profiles, regression, reports, snapshots, streams, text
+from rentscope.plans import bayes, charts, exports, features, neighbours, profiles, regression, reports, segments, snapshots, streams, text
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -81,4 +81,10 @@ QUERIES: dict[str, Query] = {
     "append_exports_to_snapshots": exports.append_exports_to_snapshots,
     "stream_csv_exports": streams.stream_csv_exports,
     "stream_current_listings": streams.stream_current_listings,
+    "kmeans_fit": segments.kmeans_fit,
+    "kmeans_elbow": segments.kmeans_elbow,
+    "assign_clusters": segments.assign_clusters,
+    "cluster_composition": segments.cluster_composition,
+    "cluster_scatter": segments.cluster_scatter,
+    "listing_segments_job": segments.listing_segments_job,
 }
