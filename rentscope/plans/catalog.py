@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import bayes, charts, exports, features, neighbours, profiles, regression, reports, segments, snapshots, streams, text
+from rentscope.plans import bayes, charts, exports, features, neighbours, profiles, regression, reports, segments, snapshots, streams, text, trees
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -87,4 +87,10 @@ QUERIES: dict[str, Query] = {
     "cluster_composition": segments.cluster_composition,
     "cluster_scatter": segments.cluster_scatter,
     "listing_segments_job": segments.listing_segments_job,
+    "tree_fit": trees.tree_fit,
+    "tree_nodes": trees.tree_nodes,
+    "tree_complexity_table": trees.tree_complexity_table,
+    "tree_cp_sweep": trees.tree_cp_sweep,
+    "tree_predict": trees.tree_predict,
+    "rating_tree_job": trees.rating_tree_job,
 }
