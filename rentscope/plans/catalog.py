@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import bayes, charts, exports, features, imputation, neighbours, profiles, regression, reports, segments, snapshots, streams, text, trees
+from rentscope.plans import bayes, charts, exports, features, imputation, neighbours, profiles, regression, report_job, reports, segments, snapshots, streams, text, trees
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -95,4 +95,5 @@ QUERIES: dict[str, Query] = {
     "rating_tree_job": trees.rating_tree_job,
     "impute_review_dates_forecast": imputation.impute_review_dates_forecast,
     "impute_chained_forest": imputation.impute_chained_forest,
+    "neighbourhood_report_job": report_job.neighbourhood_report_job,
 }
