@@ -65,3 +65,15 @@ def materialize(df, name: str):
     path = work_folder(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's task slots if it arrives in fewer partitions.
+
+    For tables of few, large rows (whole files in one column) whose parsing
+    is the costly step, so that the parse runs on every core.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -15,11 +15,13 @@ fields and ``NA`` are missing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope.functions.columns import flag, parse_price
+from rentscope.session import spread
 
 DROPS_SCHEMA = T.StructType(
     [
@@ -66,7 +68,7 @@ def records(drops: DataFrame) -> DataFrame:
     The first record of a body is its header; blank lines are no records.
     ``fields`` holds the values with quotes removed and missing values as null.
     """
-    cut = drops.select(
+    cut = spread(drops).select(
         "drop_id", "received_at", F.regexp_extract_all(F.col("body"), F.lit(RECORD_PATTERN), F.lit(0)).alias("_recs")
     )
     header = F.transform(
@@ -83,7 +85,7 @@ def records(drops: DataFrame) -> DataFrame:
 
 def _field(name: str) -> Column:
     pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
 def _is_int(v: Column, kind: str) -> Column:
@@ -138,9 +140,15 @@ def typed(valid: DataFrame) -> DataFrame:
     )
 
 
-def split_exports(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(typed valid records, quarantined records)`` of a table of export bodies."""
+def split_exports(drops: DataFrame, keep: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(typed valid records, quarantined records)`` of a table of export bodies.
+
+    With ``keep`` the parsed records are persisted, so that writing both
+    outputs parses each body once.
+    """
     checked = validated(records(drops))
+    if keep:
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     good = typed(checked.filter(F.col("reason").isNull()))
     bad = checked.filter(F.col("reason").isNotNull()).select("drop_id", "line_no", "raw_record", "reason")
     return good, bad

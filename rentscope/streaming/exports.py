@@ -46,7 +46,7 @@ def start_export_stream(
     drops = spark.readStream.schema(DROPS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_exports(batch.dropDuplicates(["drop_id"]))
+        good, bad = split_exports(batch.dropDuplicates(["drop_id"]), keep=True)
         _append_new(good, table)
         _append_new(bad, quarantine)
 
