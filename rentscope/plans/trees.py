@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from rentscope.functions.columns import flag
 from rentscope.operators import trees
@@ -28,6 +30,8 @@ CP = 0.01
 MIN_SPLIT = 20
 FOLDS = 10
 SEED = 699
+# Cross-validation fits submitted at the same time.
+PARALLEL_FITS = 5
 CP_GRID = [round(0.01 * i, 2) for i in range(1, 11)]
 
 
@@ -63,9 +67,12 @@ def _cross_validated(spark: SparkSession, train: DataFrame, tree: trees.Tree) ->
     data = train.withColumn("_fold", F.pmod(F.xxhash64(F.lit(SEED), F.col("id")), F.lit(FOLDS))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
+    # The fold fits are independent: submit them as concurrent Spark jobs.
+    grow_fold = inheritable_thread_target(lambda f: _grow(spark, data.filter(F.col("_fold") != f)))
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        fold_trees = list(pool.map(grow_fold, range(FOLDS)))
     parts = None
-    for f in range(FOLDS):
-        fold_tree = _grow(spark, data.filter(F.col("_fold") != f))
+    for f, fold_tree in enumerate(fold_trees):
         held = data.filter(F.col("_fold") == f).withColumn("leaf", trees.leaf_column(fold_tree))
         # One row per (leaf, complexity level): a small table.
         classes = trees.prediction_table(spark, fold_tree, levels)
