@@ -97,6 +97,53 @@ def absent_next_round(listings: DataFrame, key: str = "id", version: str = "scra
     return candidates.join(later, [key, f"next_{version}"], "left_anti").select(key, version, f"next_{version}")
 
 
+def portfolio_changes(
+    listings: DataFrame, owner: str = "host_id", key: str = "id", version: str = "scrape_id"
+) -> DataFrame:
+    """``(owner, version, listings, added, removed)``: each owner's keys per round and the change from the round before.
+
+    ``added`` counts keys the owner has in a round but did not have in the
+    previous round; ``removed`` counts keys the owner had in the previous
+    round and no longer has. Both are null in the first round, which has
+    nothing to compare with. An owner that lost every key in a round still
+    gets a row (``listings`` 0). The round table holds one row per round;
+    the per-key window spans only that key's rounds, and the final counts are
+    partial aggregates, so an owner holding a large share of the rows is
+    never gathered into one task.
+    """
+    present = listings.select(owner, key, version).distinct()
+    rounds = present.select(version).distinct()
+    in_order = Window.orderBy(version)
+    steps = rounds.select(
+        version, F.lag(version).over(in_order).alias("_prev"), F.lead(version).over(in_order).alias("_next")
+    )
+    per_key = Window.partitionBy(owner, key).orderBy(version)
+    marked = (
+        present.join(F.broadcast(steps), version)
+        .withColumn("_before", F.lag(version).over(per_key))
+        .withColumn("_after", F.lead(version).over(per_key))
+    )
+    kept = marked.select(
+        owner, version, F.lit(1).alias("_in"),
+        (F.col("_before").isNull() | (F.col("_before") != F.col("_prev"))).cast("int").alias("_added"),
+        F.lit(0).alias("_removed"),
+    )
+    gone = marked.filter(
+        F.col("_next").isNotNull() & (F.col("_after").isNull() | (F.col("_after") != F.col("_next")))
+    ).select(owner, F.col("_next").alias(version), F.lit(0).alias("_in"), F.lit(0).alias("_added"), F.lit(1).alias("_removed"))
+    counted = kept.unionByName(gone).groupBy(owner, version).agg(
+        F.sum("_in").cast("long").alias("listings"),
+        F.sum("_added").cast("long").alias("_a"),
+        F.sum("_removed").cast("long").alias("_r"),
+    )
+    first = F.col("_prev").isNull()
+    return counted.join(F.broadcast(steps.select(version, "_prev")), version).select(
+        owner, version, "listings",
+        F.when(first, F.lit(None)).otherwise(F.col("_a")).cast("long").alias("added"),
+        F.when(first, F.lit(None)).otherwise(F.col("_r")).cast("long").alias("removed"),
+    )
+
+
 def unmatched_names(df: DataFrame, col: str, names: DataFrame, name_col: str, count_name: str = "rows") -> DataFrame:
     """Rows per value of ``col`` that equals no ``name_col`` exactly; null is its own row."""
     known = names.select(F.col(name_col).alias(col)).filter(F.col(col).isNotNull()).distinct()

@@ -43,6 +43,7 @@ QUERIES: dict[str, Query] = {
     "upsert_current_listings": snapshots.upsert_current_listings,
     "late_snapshot_rows": snapshots.late_snapshot_rows,
     "delisted_listings": snapshots.delisted_listings,
+    "host_portfolio_changes": snapshots.host_portfolio_changes,
     "unknown_neighbourhoods": snapshots.unknown_neighbourhoods,
     "train_valid_split": features.train_valid_split,
     "standardize_features": features.standardize_features,
@@ -86,6 +87,7 @@ QUERIES: dict[str, Query] = {
     "assign_clusters": segments.assign_clusters,
     "cluster_composition": segments.cluster_composition,
     "cluster_scatter": segments.cluster_scatter,
+    "cluster_profile": segments.cluster_profile,
     "listing_segments_job": segments.listing_segments_job,
     "tree_fit": trees.tree_fit,
     "tree_nodes": trees.tree_nodes,

@@ -78,6 +78,15 @@ def delisted_listings(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.absent_next_round(listings(spark, folder).select("id", "scrape_id"))
 
 
+def host_portfolio_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host and scrape round: listings held, listings added and listings removed since the round before.
+
+    Watches large managers: a host whose portfolio jumps or shrinks between
+    rounds shows up here before it shows up in the current-state tables.
+    """
+    return snapshots.portfolio_changes(listings(spark, folder).select("host_id", "id", "scrape_id"))
+
+
 def unknown_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbourhood names of listing rows that the neighbourhood table does not know."""
     rows = snapshots.distinct_snapshots(listings(spark, folder).select("id", "scrape_id", "neighbourhood_cleansed"))
