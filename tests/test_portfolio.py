@@ -6,11 +6,11 @@ from rentscope.plans.segments import cluster_profile
 
 def test_portfolio_changes_known_answer(spark):
     rows = [
-        # host 1 holds listings 10 and 11 in round 1; 11 is delivered twice.
+        # host 1 holds listings 10 and 11 in scrape round 1; 11 is delivered twice.
         (1, 10, 1), (1, 11, 1), (1, 11, 1),
-        # round 2: 10 stays, 11 moves to host 2, 12 is new.
+        # scrape round 2: 10 stays, 11 moves to host 2, 12 is new.
         (1, 10, 2), (2, 11, 2), (1, 12, 2),
-        # round 3: host 1 loses everything; 10 comes back in round 4 after a gap.
+        # scrape round 3: host 1 loses everything; 10 comes back in scrape round 4 after a gap.
         (2, 11, 3),
         (1, 10, 4), (2, 11, 4),
     ]
