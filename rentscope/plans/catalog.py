@@ -44,6 +44,7 @@ QUERIES: dict[str, Query] = {
     "late_snapshot_rows": snapshots.late_snapshot_rows,
     "delisted_listings": snapshots.delisted_listings,
     "host_portfolio_changes": snapshots.host_portfolio_changes,
+    "neighbourhood_rating_drift": snapshots.neighbourhood_rating_drift,
     "unknown_neighbourhoods": snapshots.unknown_neighbourhoods,
     "train_valid_split": features.train_valid_split,
     "standardize_features": features.standardize_features,

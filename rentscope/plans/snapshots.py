@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.columns import parse_price
@@ -87,6 +87,26 @@ def host_portfolio_changes(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.portfolio_changes(listings(spark, folder).select("host_id", "id", "scrape_id"))
 
 
+def neighbourhood_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per neighbourhood and scrape round: listings, rated listings, mean rating and its change since the round before.
+
+    Repeated deliveries of a listing count once. ``change`` is the mean
+    rating minus the same neighbourhood's mean in its previous round (null
+    in its first round). The window runs over the aggregated table, one row
+    per neighbourhood and round.
+    """
+    rows = snapshots.distinct_snapshots(
+        listings(spark, folder).select("id", "scrape_id", "neighbourhood_cleansed", "review_scores_rating")
+    )
+    per = rows.groupBy("neighbourhood_cleansed", "scrape_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("review_scores_rating").alias("rated"),
+        F.avg("review_scores_rating").alias("mean_rating"),
+    )
+    previous = F.lag("mean_rating").over(Window.partitionBy("neighbourhood_cleansed").orderBy("scrape_id"))
+    return per.withColumn("change", F.col("mean_rating") - previous)
+
+
 def unknown_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbourhood names of listing rows that the neighbourhood table does not know."""
     rows = snapshots.distinct_snapshots(listings(spark, folder).select("id", "scrape_id", "neighbourhood_cleansed"))
