@@ -41,6 +41,8 @@ def tree_rows(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.withColumn("host_is_superhost", flag("host_is_superhost").cast("string")).withColumn(
         "instant_bookable", flag("instant_bookable").cast("string")
     )
+    # The cut points are an action of their own: keep the rows so the listings are read once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     cuts = equal_frequency_cuts(rows, "review_scores_rating", len(RATING_LABELS))
     rows = rows.withColumn("rating_class", bin_column("review_scores_rating", cuts, RATING_LABELS))
     keep = F.col("rating_class").isNotNull()
