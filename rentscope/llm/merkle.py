@@ -88,19 +88,21 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     document, it is its own next. Repeated rows are one document and are
     returned each.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
-    ids = keyed.groupBy("doc_id", "key").agg(F.max(F.length("text")).alias("n_chars"))
+    text = F.coalesce("text", F.lit(""))
+    key = F.xxhash64("doc_id", text).alias("key")
+    ids = docs.groupBy("doc_id", key).agg(F.max(F.length(text)).alias("n_chars"))
+    # Both joins below read the texts by key, with the same columns, so that they are shuffled once.
+    keyed = docs.select(key, text.alias("text"))
     placed = global_rank(ids, [F.col("doc_id").desc_nulls_last(), "key"], "place")
     size = placed.count()
     following = placed.select(F.col("key").alias("next_key"), F.col("place").alias("next_place"))
     pairs = placed.join(following, F.col("place") % F.lit(max(size, 1)) + 1 == F.col("next_place")).select(
-        F.col("key").alias("own_key"), "next_key", "n_chars"
+        "doc_id", F.col("key").alias("own_key"), "next_key", "n_chars"
     )
     # Only the start of the next text and its digests travel to the document.
     tails = (
         with_tree(keyed.join(pairs, F.col("key") == F.col("next_key")), "text", "tree")
-        .select("own_key", "n_chars", F.substring("text", F.lit(1), F.expr("n_chars div 2")).alias("tail"), F.col("tree.root").alias("next_root"), _short("tree").alias("next_leaves"))
+        .select("own_key", "doc_id", "n_chars", F.substring("text", F.lit(1), F.expr("n_chars div 2")).alias("tail"), F.col("tree.root").alias("next_root"), _short("tree").alias("next_leaves"))
         .dropDuplicates(["own_key"])
     )
     joined = keyed.join(tails, F.col("key") == F.col("own_key"))
