@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterator
 from math import log
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -51,11 +52,14 @@ class Known(dict):
 
     def __init__(self, cues: set[str]):
         self.cues = cues
+        self.heads = {c.removeprefix("=")[:3] for c in cues}
 
-    def __missing__(self, word: str) -> list[str]:
+    def __missing__(self, word: str) -> list[str] | tuple:
         if len(self) >= _REMEMBERED:
             self.clear()
-        self[word] = found = [c for c in cues_of(word[:64]) if c in self.cues]
+        # Few words begin like a cue, so most are settled by their first letters.
+        begins = word.strip(_TRIM)[:3].lower()[:3] in self.heads
+        self[word] = found = [c for c in cues_of(word[:64]) if c in self.cues] if begins else ()
         return found
 
 
@@ -91,7 +95,7 @@ def telling_cues(examples: DataFrame, limit: int = CUES) -> list[str]:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words = (text or "").split()
-                cues = {(c, hash_of(before)) for before, word in zip(["", *words], words) for c in cues_of(word[:64])}
+                cues = {(c, crc32(before.encode()) >> 1) for before, word in zip(["", *words], words) for c in cues_of(word[:64])}
                 if cues:
                     frame = pd.DataFrame(list(cues), columns=["cue", "before"])
                     yield frame.assign(toxic=int(toxic))
@@ -109,14 +113,6 @@ def telling_cues(examples: DataFrame, limit: int = CUES) -> list[str]:
     return [r[0] for r in strong.orderBy(F.desc("gain"), "cue").select("cue").limit(limit).collect()]
 
 
-def hash_of(word: str) -> int:
-    """A number for a word that is the same in every process."""
-    value = 0
-    for c in word[:16]:
-        value = (value * 31 + ord(c)) & 0x7FFFFFFF
-    return value
-
-
 class Tagger(NamedTuple):
     """A chain that tags words, and the weights that turn its tags into a document's score."""
 
