@@ -83,7 +83,8 @@ def density_by_group(df: DataFrame, group: str, value: str, points: int = 512) -
 
     Bandwidth per group is 0.9 min(SD, IQR / 1.34) n^(-1/5) with the sample SD
     and interpolated quartiles (SD alone when the IQR is 0); groups with fewer
-    than two values are dropped. The grid spans the smallest to the largest
+    than two values are dropped, and a group whose values are all equal has null
+    densities. The grid spans the smallest to the largest
     value over the kept groups. The sum runs over distinct values weighted by
     their counts, so the work is distinct values times grid points.
     """
@@ -102,6 +103,8 @@ def density_by_group(df: DataFrame, group: str, value: str, points: int = 512) -
     iqr = (F.col("_q")[1] - F.col("_q")[0]) / F.lit(1.34)
     spread = F.when(iqr > 0, F.least(sd, iqr)).otherwise(sd)
     bw = F.lit(0.9) * spread * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
+    # Equal values have no spread, whatever rounding leaves of it.
+    bw = F.when(F.col("_min") < F.col("_max"), bw)
     stats = moments.filter(F.col("_n") >= 2).select(group, "_n", "_min", "_max", bw.alias("_h"))
     # One row per kept group: the window spans the small group table only.
     everything = Window.partitionBy()

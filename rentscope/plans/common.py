@@ -34,9 +34,14 @@ def analysis(
     columns: Sequence[str],
     neighbourhood: str = ANALYSIS_NEIGHBOURHOOD,
 ) -> DataFrame:
-    """Current rows of the analysed neighbourhood, with ``price`` parsed when asked for."""
-    cols = list(dict.fromkeys([*columns, "neighbourhood_cleansed"]))
-    cur = current(spark, folder, cols).filter(F.col("neighbourhood_cleansed") == F.lit(neighbourhood))
-    if "neighbourhood_cleansed" not in columns:
-        cur = cur.drop("neighbourhood_cleansed")
-    return cur
+    """Current rows of the analysed neighbourhood, with ``price`` parsed when asked for.
+
+    Only the ids and rounds of all listings are shuffled; the wanted columns are
+    read from the neighbourhood's rows. A listing that has moved away since is
+    not current there.
+    """
+    rows = listings(spark, folder)
+    newest = rows.groupBy("id").agg(F.max("scrape_id").alias("scrape_id"))
+    local = rows.filter(F.col("neighbourhood_cleansed") == F.lit(neighbourhood))
+    cur = current_rows(local.join(newest, ["id", "scrape_id"], "left_semi"), list(columns))
+    return cur.withColumn("price", parse_price("price")) if "price" in columns else cur

@@ -27,9 +27,9 @@ def read_drops(spark: SparkSession, folder: str) -> DataFrame:
 def write_exports(drops: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Write typed records to ``out/records`` and rejected ones to ``out/quarantine``; return both tables."""
     spark = drops.sparkSession
-    good, bad = csv_exports.split_exports(drops, keep=True)
-    good.write.mode("errorifexists").parquet(os.path.join(out, "records"))
-    bad.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    with csv_exports.parsed_once(drops) as (good, bad):
+        good.write.mode("errorifexists").parquet(os.path.join(out, "records"))
+        bad.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
     return (
         spark.read.parquet(os.path.join(out, "records")),
         spark.read.parquet(os.path.join(out, "quarantine")),

@@ -120,14 +120,23 @@ def tree_complexity_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lowest_error(table: list[tuple], cp: float) -> float:
+    """Lowest cross-validated error of the trees down to the one pruned at ``cp``.
+
+    ``table`` is the complexity table, largest value first. The tree pruned at
+    ``cp`` is the one of the first row whose value is not above it.
+    """
+    larger = sum(row[0] > cp for row in table)
+    return min(row[3] for row in table[: larger + 1])
+
+
 def tree_cp_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest cross-validated error for each complexity value from 0.01 to 0.10."""
     _, train, tree = _fitted(spark, folder)
     table = _cross_validated(spark, train, tree)
     rows = []
     for cp in CP_GRID:
-        kept = [r[3] for r in table if r[0] >= cp] or [table[0][3]]
-        rows.append((cp, min(kept)))
+        rows.append((cp, lowest_error(table, cp)))
     return spark.createDataFrame(rows, "cp double, xerror double")
 
 

@@ -15,6 +15,9 @@ fields and ``NA`` are missing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,20 +143,27 @@ def typed(valid: DataFrame) -> DataFrame:
     )
 
 
-def split_exports(drops: DataFrame, keep: bool = False) -> tuple[DataFrame, DataFrame]:
-    """``(typed valid records, quarantined records)`` of a table of export bodies.
-
-    With ``keep`` the parsed records are persisted, so that writing both
-    outputs parses each body once.
-    """
-    checked = validated(records(drops))
-    if keep:
-        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+def _split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = typed(checked.filter(F.col("reason").isNull()))
     bad = checked.filter(F.col("reason").isNotNull()).select("drop_id", "line_no", "raw_record", "reason")
     return good, bad
 
 
+def split_exports(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(typed valid records, quarantined records)`` of a table of export bodies."""
+    return _split(validated(records(drops)))
+
+
+@contextmanager
+def parsed_once(drops: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``split_exports`` for writing both results: bodies are parsed once, and released at the end."""
+    checked = validated(records(drops)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield _split(checked)
+    finally:
+        checked.unpersist()
+
+
 def audit(drops: DataFrame) -> DataFrame:
     """Per file: records, valid and rejected counts; files without records included."""
     checked = validated(records(drops))

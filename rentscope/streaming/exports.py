@@ -3,33 +3,27 @@
 Export files are read as a file stream; each micro-batch is parsed with the
 same Spark expressions as the batch loader and appended to the typed table,
 with rejected records going to a quarantine side table. Progress lives in the
-checkpoint folder. Writes are keyed: rows whose ``(drop_id, line_no)`` is
-already stored are skipped, so a replayed batch after a restart, or a file
-delivered again with the same ``drop_id``, adds nothing.
+checkpoint folder. A third table lists the files that are loaded: a file that
+is delivered again with the same ``drop_id`` adds nothing, whatever it holds.
+It is written last, so a batch that is replayed after a restart is completed:
+rows whose ``(drop_id, line_no)`` is already stored are skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rentscope.sources.csv_exports import DROPS_SCHEMA, split_exports
+from rentscope.sources.csv_exports import DROPS_SCHEMA, parsed_once
+from rentscope.sources.tables import read_if_written
 
 KEY = ["drop_id", "line_no"]
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*KEY)
-    except AnalysisException:
-        return None
-
-
-def _append_new(rows: DataFrame, path: str) -> None:
-    stored = _existing(rows.sparkSession, path)
+def _append_new(rows: DataFrame, path: str, key: list[str]) -> None:
+    stored = read_if_written(rows.sparkSession, path)
     if stored is not None:
-        rows = rows.join(stored, KEY, "left_anti")
+        rows = rows.join(stored.select(*key), key, "left_anti")
     rows.write.mode("append").parquet(path)
 
 
@@ -42,13 +36,21 @@ def start_export_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the export stream from ``source`` (a folder or glob of Parquet export files)."""
+    """Start the export stream from ``source`` (a folder or glob of Parquet export files).
+
+    The loaded files are listed beside ``table``, in ``<table>_files``.
+    """
+    loaded = f"{table.rstrip('/')}_files"
     drops = spark.readStream.schema(DROPS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_exports(batch.dropDuplicates(["drop_id"]), keep=True)
-        _append_new(good, table)
-        _append_new(bad, quarantine)
+        known = read_if_written(batch.sparkSession, loaded)
+        new = batch if known is None else batch.join(known, "drop_id", "left_anti")
+        new = new.dropDuplicates(["drop_id"])
+        with parsed_once(new) as (good, bad):
+            _append_new(good, table, KEY)
+            _append_new(bad, quarantine, KEY)
+        _append_new(new.select("drop_id"), loaded, ["drop_id"])
 
     writer = drops.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
