@@ -35,11 +35,12 @@ def parse_price(c: ColumnLike) -> Column:
     """Nightly price text such as ``' $23,358.00'`` as a double.
 
     Outer white space is dropped and ``$`` and ``,`` are removed; null, ``N/A``,
-    ``NA`` or any other unreadable text gives null, and ``$0.00`` gives 0.
+    ``NA`` or any other text that is no finite number gives null, and ``$0.00`` gives 0.
     """
     cleaned = F.regexp_replace(trim_space(c), r"[$,]", "")
     value = cleaned.try_cast("double")
-    return F.when(~F.isnan(value), value)
+    # NaN sorts above infinity.
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def nan_to_null(c: ColumnLike) -> Column:

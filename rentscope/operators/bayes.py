@@ -82,7 +82,7 @@ def predict(scored: DataFrame, key: str, positive: str, negative: str) -> DataFr
     total = F.col("_sp") + F.col("_sn")
     return wide.select(
         key,
-        F.when(F.col("_sp") > F.col("_sn"), F.lit(positive)).otherwise(F.lit(negative)).alias("predicted"),
+        F.when(F.col("_sp") > F.coalesce("_sn", F.lit(0.0)), F.lit(positive)).otherwise(F.lit(negative)).alias("predicted"),
         F.try_divide(F.col("_sp"), total).alias("p_positive"),
         F.try_divide(F.col("_sn"), total).alias("p_negative"),
     )

@@ -158,8 +158,8 @@ def vote(neighbours: DataFrame, labels: DataFrame, label: str, key: str = "id",
     return counted.select("query_id", F.col("k").cast("int").alias("k"), "votes", "n", predicted.alias("predicted"), share.alias("share"))
 
 
-def confusion_report(df: DataFrame, actual: str, predicted: str, positive: bool = False) -> DataFrame:
-    """Confusion counts and measures of a boolean prediction, ``positive`` as the positive class."""
+def confusion_report(df: DataFrame, actual: str, predicted: str, positive: bool | str = False) -> DataFrame:
+    """Confusion counts and measures of a prediction of two classes, ``positive`` as the positive class."""
     a, p = F.col(actual), F.col(predicted)
     pos = F.lit(positive)
     counts = df.agg(

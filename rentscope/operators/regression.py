@@ -269,3 +269,118 @@ def backward_eliminate(df: DataFrame, label: str, numeric: Sequence[str], catego
         current = best
         steps.append((len(steps), drop, best))
     return df.sparkSession.createDataFrame(steps, "step int, dropped string, aic double")
+
+
+@dataclass
+class Moments:
+    """Sums of products of a regression's columns, the label last.
+
+    ``columns`` are ``(term, level)``: the intercept, the numbers, and one 0/1
+    column for each level of each category. Numbers and label are centred on
+    ``means``, which keeps the sums exact for columns that barely vary.
+    """
+
+    columns: list[tuple]
+    products: np.ndarray
+    means: np.ndarray
+
+    @property
+    def rows(self) -> int:
+        return int(round(self.products[0, 0]))
+
+
+def category_moments(df: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str]) -> Moments:
+    """Moments of ``df``, from one aggregate per combination of levels.
+
+    Only these sums reach the driver. Their number depends on how many
+    combinations of levels exist, not on the rows.
+    """
+    cols = [*numbers, label]
+    found = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    means = [float(found[c] or 0.0) for c in cols]
+    centred = df.select(*categories, *[(F.col(c) - F.lit(m)).alias(c) for c, m in zip(cols, means)])
+    cells = _sums(centred, cols, list(categories))
+    levels = [(c, v) for c in categories for v in sorted({cell[c] for cell in cells})]
+    columns = [(INTERCEPT, None), *[(c, None) for c in numbers], *levels]
+    place = {column: i for i, column in enumerate(columns)}
+    base = [*range(len(numbers) + 1), len(columns)]
+    products = np.zeros((len(columns) + 1,) * 2)
+    for cell in cells:
+        sums = _matrix(cell, len(base))
+        dummies = [place[c, cell[c]] for c in categories]
+        products[np.ix_(base, base)] += sums
+        products[np.ix_(dummies, base)] += sums[0]
+        products[np.ix_(base, dummies)] += sums[0][:, None]
+        products[np.ix_(dummies, dummies)] += sums[0, 0]
+    for i, mean in zip(base[1:], means):
+        # What is left of a constant column is rounding.
+        if products[i, i] <= products[0, 0] * (1e-11 * mean) ** 2:
+            products[i, :] = products[:, i] = 0.0
+    return Moments(columns, products, np.array(means))
+
+
+def _scaled(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Products of columns of length 1, and the columns' lengths (1 for a column of zeros)."""
+    lengths = np.sqrt(np.diag(products))
+    lengths = np.where(lengths > 0, lengths, 1.0)
+    return products / np.outer(lengths, lengths), lengths
+
+
+def category_summary(moments: Moments, order: Sequence[tuple], tolerance: float = 1e-10) -> list[tuple]:
+    """Per column of ``order``: term, level, estimate, error, t, p, and the fit's R², adjusted R², sigma and F.
+
+    A column that earlier ones determine is left out of the fit and has no
+    estimate. Figures that need spare rows are null if there are none.
+    """
+    scaled, lengths = _scaled(moments.products)
+    kept: list[int] = []
+    for j in map(moments.columns.index, order):
+        inner = scaled[np.ix_(kept, kept)]
+        if scaled[j, j] - scaled[j, kept] @ np.linalg.solve(inner, scaled[kept, j]) > tolerance:
+            kept.append(j)
+    inverse = np.linalg.inv(scaled[np.ix_(kept, kept)]) / np.outer(lengths[kept], lengths[kept])
+    with_label = moments.products[kept, -1]
+    coef = inverse @ with_label
+    m, p = moments.rows, len(kept)
+    tss = float(moments.products[-1, -1])
+    rss = max(tss - float(coef @ with_label), 0.0)
+    spare = m - p
+    sigma = math.sqrt(rss / spare) if spare > 0 else None
+    r2 = 1.0 - rss / tss if tss > 0 else None
+    adjusted = 1.0 - (1.0 - r2) * (m - 1) / spare if spare > 0 and r2 is not None else None
+    f_stat = (tss - rss) / (p - 1) / (rss / spare) if spare > 0 and p > 1 and rss > 0 else None
+    # The intercept at zero, not at the means, is a combination of all estimates.
+    combine = np.eye(p)
+    for i, j in enumerate(kept):
+        if 0 < j < len(moments.means):
+            combine[0, i] = -moments.means[j - 1]
+    estimates, errors = combine @ coef, np.sqrt(np.maximum(np.diag(combine @ inverse @ combine.T), 0.0))
+    rows = []
+    for column in order:
+        estimate = error = t = p_value = None
+        if (j := moments.columns.index(column)) in kept:
+            i = kept.index(j)
+            estimate = float(estimates[i]) + (float(moments.means[-1]) if j == 0 else 0.0)
+            if sigma is not None:
+                error = sigma * float(errors[i])
+                t = estimate / error if error > 0 else None
+                p_value = None if t is None else round(t_two_sided(t, float(spare)), 12)
+        rows.append((*column, estimate, error, t, p_value, r2, adjusted, sigma, f_stat))
+    return rows
+
+
+def level_contrasts(moments: Moments, category: str, tolerance: float = 1e-9) -> dict:
+    """Per level of ``category``: its coefficient minus the first level's; None if the rows do not determine it."""
+    scaled, lengths = _scaled(moments.products)
+    values, vectors = np.linalg.eigh(scaled[:-1, :-1])
+    free, fixed = vectors[:, values <= tolerance], vectors[:, values > tolerance]
+    coef = fixed @ ((fixed.T @ (moments.products[:-1, -1] / lengths[:-1])) / values[values > tolerance])
+    places = [i for i, (term, _) in enumerate(moments.columns) if term == category]
+    out = {}
+    for i in places:
+        contrast = np.zeros(len(coef))
+        contrast[i] += 1 / lengths[i]
+        contrast[places[0]] -= 1 / lengths[places[0]]
+        determined = np.linalg.norm(free.T @ contrast) <= 1e-6 * np.linalg.norm(contrast)
+        out[moments.columns[i][1]] = float(contrast @ coef) if determined else None
+    return out

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentscope.functions.columns import nan_to_null
+
 ANALYSIS_NEIGHBOURHOOD = "Las Glicinas"
 
 
@@ -158,3 +160,43 @@ def merge_newer(stored: DataFrame | None, incoming: DataFrame, key: str = "id",
     """
     both = incoming if stored is None else stored.unionByName(incoming)
     return current_rows(both, [c for c in incoming.columns if c != key], key, version).select(*incoming.columns)
+
+
+def last_known_values(rows: DataFrame, columns: Sequence[str], key: str = "id", version: str = "scrape_id") -> DataFrame:
+    """Per ``key`` its greatest ``version`` and, for each column, the newest value that is not missing.
+
+    NaN counts as missing. ``filled`` is the number of columns whose value
+    comes from an older version than the newest.
+    """
+    types = dict(rows.dtypes)
+    values = {c: nan_to_null(c) if types[c] in ("double", "float") else F.col(c) for c in columns}
+    seen = {c: F.when(v.isNotNull(), F.col(version)) for c, v in values.items()}
+    known = rows.groupBy(key).agg(
+        F.max(version).alias(version),
+        *[F.max_by(values[c], seen[c]).alias(c) for c in columns],
+        *[F.max(seen[c]).alias(f"_{c}_at") for c in columns],
+    )
+    filled = sum((F.coalesce(F.col(f"_{c}_at") < F.col(version), F.lit(False)).cast("int") for c in columns), F.lit(0))
+    return known.select(key, version, *columns, filled.alias("filled"))
+
+
+def value_history(rows: DataFrame, tracked: Sequence[str], key: str = "id", version: str = "scrape_id") -> DataFrame:
+    """One row per ``key`` and longest stretch of successive versions with unchanged ``tracked`` values.
+
+    ``rows`` holds one row per key and version. Versions are numbered over the
+    whole table (a short list), so a key that is absent from one starts a new
+    stretch. The windows run over one key's versions.
+    """
+    numbers = rows.select(version).distinct().withColumns({
+        "_number": F.row_number().over(Window.orderBy(version)), "_last": F.max(version).over(Window.partitionBy()),
+    })
+    by_version = Window.partitionBy(key).orderBy(version)
+    here = F.struct(F.col("_number").alias("number"), *tracked)
+    expected = F.lag(F.struct((F.col("_number") + 1).alias("number"), *tracked)).over(by_version)
+    marked = rows.join(F.broadcast(numbers), version).withColumn("_new", (~here.eqNullSafe(expected)).cast("int"))
+    stretches = marked.withColumn("_stretch", F.sum("_new").over(by_version)).groupBy(key, "_stretch", "_last", *tracked).agg(
+        F.min(version).alias(f"from_{version}"), F.max(version).alias(f"to_{version}"), F.count(F.lit(1)).cast("int").alias("rounds")
+    )
+    return stretches.select(
+        key, f"from_{version}", f"to_{version}", "rounds", (F.col(f"to_{version}") == F.col("_last")).alias("is_open"), *tracked
+    )

@@ -8,8 +8,10 @@ is cut. A pruned tree is scored as a column expression that routes each row
 to its full-tree leaf, joined with a small (leaf, complexity) -> class table,
 so scoring and cross-validated errors stay distributed.
 
-MLlib bins continuous features (``max_bins``) and has no surrogate splits:
-rows with a missing feature are left out of fitting and scoring.
+MLlib bins continuous features (``max_bins``) and has no surrogate splits, so
+``fill_gaps`` puts the middle value of the training rows (for text the most
+frequent one) into gaps, in fitting and scoring alike. That value lies on the
+side of the first split that holds most rows.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.functions.columns import nan_to_null
+
 
 @dataclass
 class Node:
@@ -70,6 +74,31 @@ class Tree:
         return [] if n.left < 0 else [n.left, n.right]
 
 
+def fill_gaps(df: DataFrame, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """``df`` with gaps filled by the median (text: the most frequent value) of ``train``; NaN is a gap."""
+    typical = train.agg(
+        *[F.percentile_approx(nan_to_null(c), 0.5, 10_000).alias(c) for c in numeric],
+        *[F.mode(c, True).alias(c) for c in categorical],
+    ).first()
+    numbers = {c: typical[c] if typical[c] is not None else 0 for c in numeric}
+    return df.fillna(numbers | {c: typical[c] if typical[c] is not None else "" for c in categorical})
+
+
+def _worth_splitting(nodes: DataFrame, least: float) -> DataFrame:
+    """Nodes that pruning at ``least`` can keep: none below a node with fewer errors than that share of the root's.
+
+    A node never has more errors than its parent, so one look at the parent is
+    enough. At most ``1 / least`` nodes of a level are above the limit, however
+    many rows the tree was grown on.
+    """
+    stats = F.col("impurityStats")
+    errors = F.aggregate(stats, F.lit(0.0), lambda a, x: a + x) - F.array_max(stats)
+    root = nodes.filter("id = 0").select(errors).first()[0]
+    below = nodes.filter((F.col("leftChild") >= 0) & (errors < least * root))
+    dropped = below.select(F.explode(F.array("leftChild", "rightChild")).alias("id"))
+    return nodes.join(dropped, "id", "left_anti")
+
+
 def grow(
     df: DataFrame,
     label: str,
@@ -79,31 +108,38 @@ def grow(
     work: str,
     min_split: int = 20,
     max_depth: int = 30,
-    max_bins: int = 64,
+    max_bins: int = 256,
+    least: float = 0.0,
     seed: int = 699,
 ) -> Tree:
-    """Grow a Gini tree on complete rows of ``df`` and return its node table with pruning complexities."""
+    """Grow a Gini tree on complete rows of ``df`` and return its node table with pruning complexities.
+
+    ``max_bins`` limits the thresholds tried per number; it is raised to the
+    number of levels of a text column that has more. Branches that pruning at
+    ``least`` removes in any case are left behind in the saved model.
+    """
     idx_cols = [f"_{c}_idx" for c in categorical]
-    stages = [
-        StringIndexer(inputCol=c, outputCol=o, stringOrderType="alphabetAsc", handleInvalid="keep")
+    indexers = [
+        StringIndexer(inputCol=c, outputCol=o, stringOrderType="alphabetAsc", handleInvalid="keep").fit(df)
         for c, o in zip(categorical, idx_cols)
     ]
-    stages.append(VectorAssembler(inputCols=[*numeric, *idx_cols], outputCol="_features"))
-    stages.append(StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc"))
-    stages.append(
+    max_bins = max(max_bins, *(len(ix.labels) + 1 for ix in indexers)) if indexers else max_bins
+    stages = [
+        *indexers,
+        VectorAssembler(inputCols=[*numeric, *idx_cols], outputCol="_features"),
+        StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc"),
         DecisionTreeClassifier(
             featuresCol="_features", labelCol="_label", impurity="gini", maxDepth=max_depth,
             minInstancesPerNode=max(1, round(min_split / 3)), maxBins=max_bins, seed=seed,
-        )
-    )
+        ),
+    ]
     model = Pipeline(stages=stages).fit(df)
-    indexers = model.stages[: len(categorical)]
     cats = {c: list(ix.labels) for c, ix in zip(categorical, indexers)}
     label_levels = list(model.stages[-2].labels)
     tree_model = model.stages[-1]
     path = os.path.join(work, "tree")
     tree_model.save(path)
-    rows = df.sparkSession.read.parquet(os.path.join(path, "data")).collect()
+    rows = _worth_splitting(df.sparkSession.read.parquet(os.path.join(path, "data")), least).collect()
     nodes: dict[int, Node] = {}
     for r in rows:
         split = r["split"]
@@ -116,6 +152,9 @@ def grow(
             r["id"], counts, r["leftChild"], r["rightChild"], split["featureIndex"],
             vals[0] if num_cat < 0 and vals else None, {int(v) for v in vals} if num_cat >= 0 else set(), num_cat,
         )
+    for node in nodes.values():
+        if node.left not in nodes:
+            node.left = node.right = -1
     tree = Tree(nodes, [*numeric, *categorical], cats, list(classes))
     _link(tree)
     _collapse_small(tree, min_split)
@@ -244,16 +283,14 @@ def pruned_leaves(tree: Tree, cp: float) -> set[int]:
     return {pruned_leaf(tree, leaf, cp) for leaf in full_leaves(tree)}
 
 
-def complexity_table(tree: Tree) -> list[tuple[float, int, float]]:
-    """Rows (cp, splits, relative error) from the root-only tree to the full tree.
+def complexity_table(tree: Tree, least: float = 0.0) -> list[tuple[float, int, float]]:
+    """Rows (cp, splits, relative error) from the root-only tree to the one pruned at ``least``.
 
     Row i is the tree pruned at its own cp; cp values are the weakest-link
-    complexities divided by the root's errors, the last row having cp 0.
+    complexities divided by the root's errors, the last row having cp ``least``.
     """
     root_err = tree.root.errors or 1.0
-    cps = [a / root_err for a in sorted(set(tree.cut_at.values()), reverse=True)]
-    if not cps or cps[-1] > 0:
-        cps.append(0.0)
+    cps = [a / root_err for a in sorted(set(tree.cut_at.values()), reverse=True) if a / root_err > least] + [least]
     rows = []
     for cp in cps:
         leaves = pruned_leaves(tree, cp)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import bayes
+from rentscope.operators.neighbours import confusion_report
 from rentscope.operators.split import train_valid_split
 from rentscope.plans.common import analysis
 from rentscope.sources.tables import read_table
@@ -60,6 +61,25 @@ def instant_book_bayes_job(spark: SparkSession, folder: str) -> DataFrame:
     ).select("rows", "correct", F.try_divide(F.col("correct"), F.col("rows")).cast("double").alias("accuracy"))
 
 
+def bayes_confusion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts and measures of predicted instant booking per split, ``'f'`` as the positive class.
+
+    Training rows are predicted by the model that they trained, so the gap
+    between the two rows shows how far it overfits.
+    """
+    rows = bayes_rows(spark, folder).cache()
+    model = bayes.fit(rows.filter(F.col("split") == "train"), "instant_bookable", BAYES_FEATURES, LABELS)
+    pred = bayes.predict(bayes.scores(model, rows, "id", BAYES_FEATURES, LABELS), "id", "t", "f")
+    judged = rows.select("id", "split", "instant_bookable").join(pred.select("id", "predicted"), "id").cache()
+    # One aggregate per split, so a split without rows has a report too.
+    train, valid = (
+        confusion_report(judged.filter(F.col("split") == split), "instant_bookable", "predicted", positive="f")
+        .select(F.lit(split).alias("split"), "*")
+        for split in ("train", "valid")
+    )
+    return train.unionByName(valid)
+
+
 def what_if_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score every what-if scenario with the model trained on all analysis rows."""
     rows = bayes_rows(spark, folder)

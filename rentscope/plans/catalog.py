@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import bayes, charts, exports, features, imputation, neighbours, profiles, regression, report_job, reports, segments, snapshots, streams, text, trees
+from rentscope.plans import bayes, charts, exports, features, imputation, neighbours, prices, profiles, regression, report_job, reports, segments, snapshots, streams, text, trees
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -45,6 +45,8 @@ QUERIES: dict[str, Query] = {
     "delisted_listings": snapshots.delisted_listings,
     "host_portfolio_changes": snapshots.host_portfolio_changes,
     "neighbourhood_rating_drift": snapshots.neighbourhood_rating_drift,
+    "fill_from_history_job": snapshots.fill_from_history_job,
+    "listing_history_job": snapshots.listing_history_job,
     "unknown_neighbourhoods": snapshots.unknown_neighbourhoods,
     "train_valid_split": features.train_valid_split,
     "standardize_features": features.standardize_features,
@@ -60,16 +62,21 @@ QUERIES: dict[str, Query] = {
     "sums_of_squares": regression.sums_of_squares,
     "regression_diagnostics": regression.regression_diagnostics,
     "backward_eliminate": regression.backward_eliminate,
+    "typed_price_regression": regression.typed_price_regression,
+    "price_index_job": prices.price_index_job,
+    "amenity_price_job": prices.amenity_price_job,
     "knn_join": neighbours.knn_join,
     "knn_classify": neighbours.knn_classify,
     "knn_accuracy_sweep": neighbours.knn_accuracy_sweep,
     "confusion_report": neighbours.confusion_report,
     "amenity_knn_job": neighbours.amenity_knn_job,
     "scenario_neighbours": neighbours.scenario_neighbours,
+    "scenario_neighbour_records": neighbours.scenario_neighbour_records,
     "naive_bayes_fit": bayes.naive_bayes_fit,
     "naive_bayes_predict": bayes.naive_bayes_predict,
     "naive_bayes_posterior": bayes.naive_bayes_posterior,
     "instant_book_bayes_job": bayes.instant_book_bayes_job,
+    "bayes_confusion_report": bayes.bayes_confusion_report,
     "what_if_scoring_job": bayes.what_if_scoring_job,
     "tokenize_overviews": text.tokenize_overviews,
     "remove_stop_words": text.remove_stop_words,
@@ -95,6 +102,7 @@ QUERIES: dict[str, Query] = {
     "tree_complexity_table": trees.tree_complexity_table,
     "tree_cp_sweep": trees.tree_cp_sweep,
     "tree_predict": trees.tree_predict,
+    "tree_confusion_report": trees.tree_confusion_report,
     "rating_tree_job": trees.rating_tree_job,
     "impute_review_dates_forecast": imputation.impute_review_dates_forecast,
     "impute_chained_forest": imputation.impute_chained_forest,

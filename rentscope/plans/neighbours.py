@@ -82,14 +82,27 @@ def confusion_report(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.confusion_report(_predictions(spark, folder, [6]), "actual", "predicted", positive=False)
 
 
-def scenario_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """TV-or-Wifi vote of the six nearest analysis listings of each what-if scenario."""
-    rows = _complete(analysis(spark, folder, [*KNN_FEATURES, "amenities"]))
-    rows = rows.withColumn("label", tv_or_wifi("amenities")).drop("amenities").persist(StorageLevel.MEMORY_AND_DISK)
+def _scenario_search(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The analysis rows with all features, and the six nearest of them for each what-if scenario."""
+    rows = _complete(analysis(spark, folder, [*KNN_FEATURES, "amenities"])).persist(StorageLevel.MEMORY_AND_DISK)
     stats = features.scaling_stats(rows, KNN_FEATURES)
     scale = {c: features.scaled(c, *stats[c]) for c in KNN_FEATURES}
-    train = rows.withColumns(scale)
     scenarios = _complete(read_table(spark, folder, "what_if").select("scenario_id", *KNN_FEATURES)).withColumns(scale)
-    found = neighbours.knn_join(scenarios, train, KNN_FEATURES, 6, "scenario_id", "id", BLOCK_DIMS)
-    votes = neighbours.vote(found, train, "label", ks=[6])
+    train = rows.drop("amenities").withColumns(scale)
+    return rows, neighbours.knn_join(scenarios, train, KNN_FEATURES, 6, "scenario_id", "id", BLOCK_DIMS)
+
+
+def scenario_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """TV-or-Wifi vote of the six nearest analysis listings of each what-if scenario."""
+    rows, found = _scenario_search(spark, folder)
+    votes = neighbours.vote(found, rows.withColumn("label", tv_or_wifi("amenities")), "label", ks=[6])
     return votes.select(F.col("query_id").alias("scenario_id"), "predicted", "share")
+
+
+def scenario_neighbour_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The listings that vote on each what-if scenario, nearest first, with their own features and amenities."""
+    rows, found = _scenario_search(spark, folder)
+    return found.join(rows, F.col("neighbour_id") == F.col("id")).select(
+        F.col("query_id").alias("scenario_id"), "rank", "id", "distance", *KNN_FEATURES, "amenities",
+        tv_or_wifi("amenities").alias("tv_or_wifi"),
+    )

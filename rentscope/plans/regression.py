@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ STEPWISE_PREDICTORS = [
 ]
 
 
-def model_rows(spark: SparkSession, folder: str) -> DataFrame:
+def model_rows(spark: SparkSession, folder: str, more: Sequence[str] = ()) -> DataFrame:
     """Analysis rows with a positive price and all predictors, with ``log_price`` and ``split``."""
-    rows = analysis(spark, folder, [*PRICE_PREDICTORS, "price"])
+    rows = analysis(spark, folder, [*PRICE_PREDICTORS, *more, "price"])
     keep = F.col("price") > 0
     for c in PRICE_PREDICTORS:
         keep = keep & F.col(c).isNotNull()
@@ -86,3 +88,19 @@ def backward_eliminate(spark: SparkSession, folder: str) -> DataFrame:
         keep = keep & F.col(c).isNotNull()
     rows = rows.filter(keep).withColumn("log_price", F.ln("price"))
     return regression.backward_eliminate(rows, "log_price", STEPWISE_PREDICTORS, "property_type")
+
+
+def typed_price_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients and significance of the log-price fit with longitude and one coefficient per property type.
+
+    The first type in code-point order is the baseline.
+    """
+    train = model_rows(spark, folder, ["longitude", "property_type"]).filter(F.col("split") == "train").cache()
+    moments = regression.category_moments(train, "log_price", ["longitude", *PRICE_PREDICTORS], ["property_type"])
+    types = [column for column in moments.columns if column[0] == "property_type"]
+    order = [(regression.INTERCEPT, None), ("longitude", None), *types[1:], *[(c, None) for c in PRICE_PREDICTORS]]
+    schema = (
+        "term string, level string, estimate double, std_error double, t_value double, p_value double, "
+        "r_squared double, adj_r_squared double, sigma double, f_statistic double"
+    )
+    return spark.createDataFrame(regression.category_summary(moments, order), schema)

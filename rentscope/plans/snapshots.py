@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentscope.functions.columns import parse_price
+from rentscope.functions.columns import flag, parse_price
 from rentscope.operators import snapshots
 from rentscope.operators.cleaning import clean_snapshot_columns
 from rentscope.plans.common import listings
-from rentscope.session import work_folder
+from rentscope.session import materialize, work_folder
 from rentscope.sources.tables import read_table
 
 CLEAN_COLUMNS = [
@@ -26,6 +26,16 @@ CURRENT_STATE_COLUMNS = [
     "number_of_reviews", "availability_365",
 ]
 
+# Columns whose gaps a listing's own earlier rounds can fill.
+HISTORY_COLUMNS = [
+    "neighbourhood_cleansed", "bedrooms", "beds", "first_review", "last_review", "review_scores_rating",
+    "review_scores_accuracy", "review_scores_cleanliness", "review_scores_checkin", "review_scores_communication",
+    "review_scores_location", "review_scores_value", "reviews_per_month",
+]
+
+# Terms of a listing whose changes the history table records.
+TERMS = ["host_id", "room_type", "accommodates", "host_is_superhost", "instant_bookable"]
+
 
 def write_clean_snapshots(rows: DataFrame, path: str) -> DataFrame:
     """Write one cleaned row per (id, scrape_id), partitioned by scrape round; return the written table."""
@@ -112,3 +122,18 @@ def unknown_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
     rows = snapshots.distinct_snapshots(listings(spark, folder).select("id", "scrape_id", "neighbourhood_cleansed"))
     names = read_table(spark, folder, "neighbourhoods")
     return snapshots.unmatched_names(rows, "neighbourhood_cleansed", names, "neighbourhood")
+
+
+def fill_from_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current listings with gaps filled by the listing's own last known values.
+
+    Run before any imputation, so that models guess only what was never observed.
+    """
+    return snapshots.last_known_values(listings(spark, folder), HISTORY_COLUMNS)
+
+
+def listing_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """History table of the listings' terms: which host, room type, capacity and flags held from which round to which."""
+    rows = listings(spark, folder).select("id", "scrape_id", *TERMS)
+    rows = rows.withColumns({c: flag(c) for c in ("host_is_superhost", "instant_bookable")})
+    return materialize(snapshots.value_history(snapshots.distinct_snapshots(rows), TERMS), "listing_history")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from rentscope.functions.columns import flag
+from rentscope.functions.columns import flag, nan_to_null
 from rentscope.operators import trees
 from rentscope.operators.features import RATING_LABELS, bin_column, equal_frequency_cuts
 from rentscope.operators.split import train_valid_split
@@ -25,7 +26,7 @@ TREE_NUMERIC = [
     "calculated_host_listings_count", "calculated_host_listings_count_entire_homes",
     "calculated_host_listings_count_private_rooms",
 ]
-TREE_CATEGORICAL = ["room_type", "host_is_superhost", "instant_bookable"]
+TREE_CATEGORICAL = ["property_type", "room_type", "bathrooms_text", "host_is_superhost", "instant_bookable"]
 CP = 0.01
 MIN_SPLIT = 20
 FOLDS = 10
@@ -36,24 +37,24 @@ CP_GRID = [round(0.01 * i, 2) for i in range(1, 11)]
 
 
 def tree_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Analysis rows with a rating class, complete predictors and the split."""
+    """All analysis rows with a rating: its class, the predictors with gaps filled from training rows, and the split."""
     rows = analysis(spark, folder, [*TREE_NUMERIC, *TREE_CATEGORICAL, "review_scores_rating"])
-    rows = rows.withColumn("host_is_superhost", flag("host_is_superhost").cast("string")).withColumn(
-        "instant_bookable", flag("instant_bookable").cast("string")
-    )
+    rows = rows.withColumns({
+        "review_scores_rating": nan_to_null("review_scores_rating"),
+        **{c: flag(c).cast("string") for c in ("host_is_superhost", "instant_bookable")},
+    })
     # The cut points are an action of their own: keep the rows so the listings are read once.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     cuts = equal_frequency_cuts(rows, "review_scores_rating", len(RATING_LABELS))
     rows = rows.withColumn("rating_class", bin_column("review_scores_rating", cuts, RATING_LABELS))
-    keep = F.col("rating_class").isNotNull()
-    for c in [*TREE_NUMERIC, *TREE_CATEGORICAL]:
-        keep = keep & F.col(c).isNotNull()
-    return train_valid_split(rows.filter(keep)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train_valid_split(rows.filter(F.col("rating_class").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
+    filled = trees.fill_gaps(rows, rows.filter(F.col("split") == "train"), TREE_NUMERIC, TREE_CATEGORICAL)
+    return filled.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _grow(spark: SparkSession, train: DataFrame) -> trees.Tree:
     return trees.grow(
-        train, "rating_class", TREE_NUMERIC, TREE_CATEGORICAL, RATING_LABELS, work_folder(spark, "tree"), MIN_SPLIT
+        train, "rating_class", TREE_NUMERIC, TREE_CATEGORICAL, RATING_LABELS, work_folder(spark, "tree"), MIN_SPLIT, least=CP
     )
 
 
@@ -64,7 +65,7 @@ def _fitted(spark: SparkSession, folder: str):
 
 
 def _cross_validated(spark: SparkSession, train: DataFrame, tree: trees.Tree) -> list[tuple]:
-    table = trees.complexity_table(tree)
+    table = trees.complexity_table(tree, CP)
     levels = trees.validation_levels([r[0] for r in table])
     data = train.withColumn("_fold", F.pmod(F.xxhash64(F.lit(SEED), F.col("id")), F.lit(FOLDS))).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -153,6 +154,19 @@ def tree_predict(spark: SparkSession, folder: str) -> DataFrame:
     return _predict(valid, tree, CP).select("id", F.col("rating_class").alias("actual"), "predicted")
 
 
+def tree_confusion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual against predicted rating class of the pruned tree, per split, with every combination."""
+    rows, _, tree = _fitted(spark, folder)
+    counts = _predict(rows, tree, CP).groupBy("split", F.col("rating_class").alias("actual"), "predicted").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    grid = spark.createDataFrame(
+        list(product(("train", "valid"), RATING_LABELS, RATING_LABELS)), "split string, actual string, predicted string"
+    )
+    every = grid.join(counts, ["split", "actual", "predicted"], "left").fillna(0, ["rows"])
+    return every.withColumn("actual_rows", F.sum("rows").over(Window.partitionBy("split", "actual")))
+
+
 def rating_tree_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bin ratings, grow the tree, choose the complexity of least cross-validated error, and evaluate it."""
     rows, train, tree = _fitted(spark, folder)

@@ -39,3 +39,14 @@ def test_more_starts_never_cost_more(spark):
 
 def test_elbow_choice():
     assert clustering.elbow_choice({1: 100.0, 2: 40.0, 3: 30.0, 4: 25.0, 5: 22.0}) == 2
+
+
+def test_starts_run_until_they_converge(spark):
+    # Points on a line spread slowly from the first centres: far more than 30 passes.
+    x = np.sort(np.random.default_rng(1).exponential(size=3000))
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(x)], "id long, x double")
+    centres, total = clustering.multi_start_kmeans(df, ["x"], [6], starts=2, tol=0.0)[6]
+    nearest = np.abs(x[:, None] - centres.ravel()).argmin(axis=1)
+    means = np.array([x[nearest == j].mean() for j in range(6)])
+    assert np.allclose(means, centres.ravel(), atol=1e-4)
+    assert total == pytest.approx(((x - centres.ravel()[nearest]) ** 2).sum())

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators import neighbours
+from rentscope.plans import neighbours as neighbour_queries
 
 
 def _brute(q, t, k):
@@ -75,3 +76,19 @@ def test_amenity_queries_agree(spark, folder_sf001):
     cls = plan.knn_classify(spark, folder_sf001)
     acc = cls.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
     assert acc == pytest.approx(sweep[6])
+
+
+def test_scenario_records_equal_brute_force(spark, folder_sf001):
+    columns = neighbour_queries.KNN_FEATURES
+    rows, _ = neighbour_queries._scenario_search(spark, folder_sf001)
+    rows = rows.toPandas().sort_values("id")
+    wanted = spark.read.parquet(f"{folder_sf001}/what_if.parquet").toPandas().dropna(subset=columns)
+    x, spread = rows[columns].to_numpy(float), rows[columns].std().to_numpy(float)
+    got = neighbour_queries.scenario_neighbour_records(spark, folder_sf001).toPandas().sort_values(["scenario_id", "rank"])
+    assert len(got) == 6 * len(wanted)
+    for scenario, found in got.groupby("scenario_id"):
+        q = wanted[wanted["scenario_id"] == scenario][columns].to_numpy(float)[0]
+        distance = np.sqrt((((x - q) / spread) ** 2).sum(axis=1))
+        assert np.allclose(found["distance"], np.sort(distance)[:6])
+        own = found[columns].to_numpy(float)
+        assert np.allclose(np.sqrt((((own - q) / spread) ** 2).sum(axis=1)), found["distance"])

@@ -6,16 +6,17 @@ import tempfile
 from pyspark.sql import functions as F
 
 from rentscope.operators import trees
+from rentscope.plans import trees as rating_queries
 
 
-def _planted(spark, n=400, seed=7):
+def _planted(spark, n=400, seed=7, noise=0.03):
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
         x, z = rnd.uniform(0, 10), rnd.uniform(0, 10)
         cat = rnd.choice(["a", "b", "c"])
         label = "hi" if (x > 6 and cat != "c") else "lo"
-        if rnd.random() < 0.03:
+        if rnd.random() < noise:
             label = "hi" if label == "lo" else "lo"
         rows.append((i, x, z, cat, label))
     return spark.createDataFrame(rows, "id long, x double, z double, cat string, label string")
@@ -40,3 +41,33 @@ def test_planted_rule_and_properties(spark):
     assert acc > 0.9
     rules = [r[3] for r in trees.node_rows(tree, 0.01)]
     assert any(r.startswith("x ") for r in rules) and any(r.startswith("cat ") for r in rules)
+
+
+def test_gaps_are_filled_and_small_branches_left_out(spark):
+    nan = float("nan")
+    df = spark.createDataFrame(
+        [(1, 1.0, "a"), (2, None, "b"), (4, nan, "b"), (None, 5.0, None), (9, 6.0, "c")], "n int, x double, cat string"
+    )
+    filled = [tuple(r) for r in trees.fill_gaps(df, df, ["n", "x"], ["cat"]).collect()]
+    assert filled == [(1, 1.0, "a"), (2, 5.0, "b"), (4, 5.0, "b"), (2, 5.0, "b"), (9, 6.0, "c")]
+    planted = _planted(spark, 900, noise=0.25)
+    full, small = (
+        trees.grow(planted, "label", ["x", "z"], ["cat"], ["hi", "lo"], tempfile.mkdtemp(prefix="tree-"), least=least)
+        for least in (0.0, 0.05)
+    )
+    assert len(small.nodes) < len(full.nodes)
+    for cp in (0.05, 0.2, 1.0):
+        assert trees.pruned_leaves(small, cp) == trees.pruned_leaves(full, cp)
+
+
+def test_every_rated_listing_is_predicted(spark, folder_sf001):
+    rows = rating_queries.tree_confusion_report(spark, folder_sf001).toPandas()
+    assert len(rows) == 18
+    rated = spark.read.parquet(f"{folder_sf001}/listings.parquet").toPandas().sort_values("scrape_id").drop_duplicates("id", keep="last")
+    rated = rated[(rated["neighbourhood_cleansed"] == "Las Glicinas") & rated["review_scores_rating"].notna()]
+    per_split = rows.groupby("split")["rows"].sum()
+    assert (per_split["train"], per_split["valid"]) == (len(rated) * 6 // 10, len(rated) - len(rated) * 6 // 10)
+    for (split, actual), part in rows.groupby(["split", "actual"]):
+        assert set(part["actual_rows"]) == {part["rows"].sum()}
+    train = rows[rows["split"] == "train"]
+    assert train[train["actual"] == train["predicted"]]["rows"].sum() >= train["actual_rows"].max()
