@@ -2,18 +2,20 @@
 
 A byte goes if some string of ``length`` bytes covers it that also starts in a
 document with a smaller doc_id. Positions are ranked by ever longer strings that
-start there, as in prefix doubling, and leave as soon as their string is unique:
+start there, as in prefix doubling. The rank of a longer string comes from those
+of its parts, and a position leaves as soon as its string is unique:
 
 1. by a short string, the *anchor*: of the short strings within ``length``
    bytes the one with the smallest hash. Neighbouring positions mostly share
-   it, so they travel as one run;
-2. by the whole stretch of bytes that a run's strings cover. If an earlier
-   document has the same stretch, the run is settled;
-3. by the ``length`` bytes themselves, for the runs whose anchor also stands in
-   another stretch: the ends of shared passages.
-
-In each step Spark sorts the ranks, and the first document of equal ones is
-the one that keeps its bytes. Each task first settles what repeats within its own
+   it, so they travel as one run, with a rank of the whole stretch of bytes
+   that the run's strings cover. If an earlier document has the same stretch,
+   it goes. If only the anchor also stands elsewhere, the run stays open;
+2. by the ``length`` bytes themselves, for each position of an open run: these
+   are the ends of shared passages.
+
+Spark deals the ranks out by value, and the first document of equal ones keeps
+its bytes. Ranks travel packed, many to a row, as a row for each would cost
+several times its size. Each task first settles what repeats within its own
 rows, so a passage that a third of all documents have is no hot group.
 """
 
@@ -23,9 +25,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +35,22 @@ LENGTH = 50
 _ANCHOR = 16
 #: Positions of a very long text that are handled at once.
 _AT_ONCE = 1 << 18
+#: Bytes of text whose ranks one task compares at once, at most about.
+_TEXT_PER_TASK = 32 << 20
+#: Runs of a task with one anchor, beyond which they are taken as open at once.
+_COMMON = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX_AGAIN = np.uint64(0xBF58476D1CE4E5B9)
+
+#: What is known of the positions in a row of packed ranks.
+_COMPARE, _REPEATED, _OPEN = 0, 1, 2
+_KINDS = {"rank": "<i8", "anchor": "<u4", "doc": "<i8", "start": "<i4", "size": "<i4"}
+_PACKED = "part int, kind int, " + ", ".join(f"{name} binary" for name in _KINDS)
+_SPAN = "doc_id long, start int, end int, open boolean"
 
 
 class Runs(NamedTuple):
-    """Runs of positions with one anchor: first position, number, hash of the anchor and of the stretch."""
+    """Runs of positions with one anchor: first position, number, rank of the anchor and of the stretch."""
 
     start: np.ndarray
     count: np.ndarray
@@ -47,17 +58,33 @@ class Runs(NamedTuple):
     stretch: np.ndarray
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the _ANCHOR (16) bytes from each position on."""
-    eight = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))
-    hashed = (eight[:-8] * _MIX) ^ (eight[8:] + _MIX)
-    hashed ^= hashed >> np.uint64(29)
-    hashed *= np.uint64(0xBF58476D1CE4E5B9)
-    return hashed ^ (hashed >> np.uint64(32))
+def _joined(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The rank of a string from the ranks of two parts that cover it."""
+    both = one * _MIX
+    both ^= both >> np.uint64(32)
+    both *= _MIX_AGAIN
+    both ^= both >> np.uint64(29)
+    both += other
+    both *= _MIX
+    return both ^ (both >> np.uint64(32))
+
+
+def _eights(data: bytes) -> np.ndarray:
+    """The eight bytes from each position on, as a number."""
+    return np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))
+
+
+def _ranks(eights: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of the ``length`` bytes from the given positions on."""
+    rank = eights[at]
+    for offset in [*range(8, length - 8, 8), length - 8]:
+        rank = _joined(rank, eights[at + offset])
+    return rank
 
 
 def _runs_within(data: bytes, length: int) -> Runs:
-    hashes = _gram_hashes(np.frombuffer(data, np.uint8))
+    eights = _eights(data)
+    hashes = _joined(eights[:-8], eights[8:])
     window = length - _ANCHOR + 1
     low, at, span = hashes, np.arange(len(hashes), dtype=np.int32), 1
     # The leftmost smallest hash of ever wider windows.
@@ -66,12 +93,12 @@ def _runs_within(data: bytes, length: int) -> Runs:
         right = low[step:] < low[:-step]
         low, at = np.where(right, low[step:], low[:-step]), np.where(right, at[step:], at[:-step])
         span += step
-    start = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
+    start = np.flatnonzero(_first_of(at))
     count = np.diff(np.append(start, len(at)))
-    view = memoryview(data)
-    ends = start + count + length - 1
-    stretch = np.fromiter((xxhash.xxh64_intdigest(view[a:b]) for a, b in zip(start.tolist(), ends.tolist())), np.uint64, len(start))
-    return Runs(start, count, low[start].view(np.int64), stretch.view(np.int64))
+    # The first and the last string of a run overlap, so they cover its stretch.
+    stretch = _joined(_ranks(eights, start, length), _ranks(eights, start + count - 1, length) + count.astype(np.uint64))
+    # The smallest hash of many is small, so only its low half is spread evenly.
+    return Runs(start, count, (low[start] & np.uint64(0xFFFFFFFF)).view(np.int64), stretch.view(np.int64))
 
 
 def runs(data: bytes, length: int = LENGTH) -> Runs:
@@ -87,16 +114,15 @@ def _utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _first_of(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row differs from the row before it in any column."""
-    new = np.ones(len(columns[0]), bool)
-    if len(new):
-        new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+def _first_of(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
     return new
 
 
-def _settle(rank: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For rows in any order: whether an earlier document has the same rank."""
+def _repeated(rank: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether an earlier document has the same rank."""
     order = np.lexsort((doc, rank))
     new = _first_of(rank[order])
     first = doc[order][new][np.cumsum(new) - 1]
@@ -105,10 +131,90 @@ def _settle(rank: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return out
 
 
-_RUN = "doc_id long, start int, count int, anchor long, stretch long, settled boolean"
-
-
-def _document_runs(docs: DataFrame, length: int) -> DataFrame:
+def _shared(rank: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether another document has the same rank, how many rows have it, and whether a row has its first or last document."""
+    order = np.lexsort((doc, rank))
+    new = _first_of(rank[order])
+    last = np.roll(new, -1)
+    group = np.cumsum(new) - 1
+    shared, rows, outer = np.empty(len(rank), bool), np.empty(len(rank), np.int64), np.empty(len(rank), bool)
+    shared[order] = doc[order][last][group] > doc[order][new][group]
+    rows[order] = np.diff(np.append(np.flatnonzero(new), len(new)))[group]
+    outer[order] = new | last
+    return shared, rows, outer
+
+
+def merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches ``row, start, end`` that intervals of each row cover, without overlap, in order."""
+    row = row.astype(np.int64) << 32
+    order = np.argsort(row + start, kind="stable")
+    starts, reach = (row + start)[order], np.maximum.accumulate((row + end)[order])
+    first = np.ones(len(starts), bool)
+    first[1:] = starts[1:] > reach[:-1]
+    starts, ends = starts[first], reach[np.roll(first, -1)]
+    return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+
+
+def _packed(kind: int, part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part, which holds its share of every column."""
+    order = np.argsort(part, kind="stable")
+    edges = np.append(np.flatnonzero(_first_of(part[order])), len(part))
+    out = {"part": pa.array(part[order][edges[:-1]], pa.int32()), "kind": pa.array(np.full(len(edges) - 1, kind, np.int32))}
+    for name, dtype in _KINDS.items():
+        if name not in columns:
+            out[name] = pa.nulls(len(edges) - 1, pa.binary())
+            continue
+        values = np.ascontiguousarray(columns[name][order], dtype).view(np.uint8).reshape(len(part), np.dtype(dtype).itemsize)
+        # The bytes of equal weight stand together, as most of the high ones are equal and compress away.
+        out[name] = pa.array([values[a:b].T.tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+    return pa.RecordBatch.from_pydict(out)
+
+
+def _unpacked(rows: list[dict], name: str) -> np.ndarray:
+    dtype = np.dtype(_KINDS[name])
+    parts = [np.frombuffer(r[name], np.uint8).reshape(dtype.itemsize, -1).T.copy().view(dtype).ravel() for r in rows]
+    return np.concatenate(parts) if parts else np.empty(0, dtype)
+
+
+def _spans(doc: np.ndarray, start: np.ndarray, size: np.ndarray, is_open: bool) -> pa.RecordBatch:
+    columns = [pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(start + size, pa.int32()), pa.array(np.full(len(doc), is_open))]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "open"])
+
+
+def _ranked(packed: DataFrame, parts: int, length: int) -> DataFrame:
+    """``doc_id, start, end, open``: stretches of bytes that are repeated, and positions of open runs."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["kind"] == _COMPARE:
+                    waiting.append(row)
+                else:
+                    yield _spans(*(_unpacked([row], c) for c in ("doc", "start", "size")), row["kind"] == _OPEN)
+        if not waiting:
+            return
+        rank, doc, start = (_unpacked(waiting, c) for c in ("rank", "doc", "start"))
+        by_anchor = waiting[0]["anchor"] is not None
+        size = _unpacked(waiting, "size") if by_anchor else np.ones(len(doc), np.int32)
+        gone = _repeated(rank, doc)
+        yield _spans(doc[gone], start[gone], size[gone] + length - 1, False)
+        if by_anchor:
+            doc, start, size = doc[~gone], start[~gone], size[~gone]
+            unsure, _, _ = _shared(_unpacked(waiting, "anchor")[~gone], doc)
+            yield _spans(doc[unsure], start[unsure], size[unsure], True)
+
+    return packed.repartitionById(parts, "part").mapInArrow(compare, _SPAN)
+
+
+def _settled(doc: np.ndarray, start: np.ndarray, size: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Repeated stretches of a task's documents, which only pass through: dealt out evenly."""
+    ids, row = np.unique(doc, return_inverse=True)
+    row, start, end = merged(row, start, start + size)
+    return _packed(_REPEATED, row % parts, doc=ids[row], start=start, size=end - start)
+
+
+def _by_anchor(docs: DataFrame, length: int, parts: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [runs(_utf8(t.as_py()), length) for t in batch.column("text")]
@@ -116,117 +222,70 @@ def _document_runs(docs: DataFrame, length: int) -> DataFrame:
                 continue
             doc = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(r.start) for r in found])
             start, count, anchor, stretch = map(np.concatenate, zip(*found))
-            settled = _settle(stretch, doc)
-            # Settled runs only pass through, so they are dealt out evenly.
-            anchor = np.where(settled, stretch ^ (doc * 1_000_003 + start), anchor)
-            columns = [doc.astype(np.int64), start.astype(np.int32), count.astype(np.int32), anchor, stretch, settled]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "start", "count", "anchor", "stretch", "settled"])
-
-    return docs.mapInArrow(cut, _RUN)
-
-
-def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, start, count, open``: runs that are repeated as a whole, and open ones, of which a part may be."""
-
-    def ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        anchor = stretch = first = None
-        several = False
-        waiting: list[pd.DataFrame] = []
-        for batch in batches:
-            passed = batch[batch["settled"]]
-            if len(passed):
-                yield passed[["doc_id", "start", "count"]].assign(open=False)
-            batch = batch[~batch["settled"]].reset_index(drop=True)
-            if not len(batch):
-                continue
-            a, s, d = (batch[c].to_numpy() for c in ("anchor", "stretch", "doc_id"))
-            new_anchor, new_stretch = _first_of(a), _first_of(a, s)
-            new_anchor[0], new_stretch[0] = a[0] != anchor, a[0] != anchor or s[0] != stretch
-            firsts = np.concatenate([[first if first is not None else d[0]], d[new_stretch]])[np.cumsum(new_stretch)]
-            repeated = d > firsts
-            # An anchor's first stretch waits until a second one shows that it is not the only one.
-            group = np.cumsum(new_anchor)
-            kinds = np.bincount(group, weights=new_stretch, minlength=group[-1] + 1)
-            joins = kinds[0] > 0 and not new_anchor[0]
-            shared = (kinds > 1)[group]
-            shared[group == 0] = several or joins
-            rows = batch[["doc_id", "start", "count"]]
-            if waiting and joins:
-                yield from waiting
-            if waiting and (joins or new_anchor.any()):
-                waiting = []
-            yield rows[repeated].assign(open=False)
-            yield rows[~repeated & shared].assign(open=True)
-            last = group == group[-1]
-            several = bool(shared[-1])
-            if not several:
-                waiting.append(rows[~repeated & last].assign(open=True))
-            anchor, stretch, first = a[-1], s[-1], firsts[-1]
-
-    dealt = _document_runs(docs, length).repartition("anchor").sortWithinPartitions("anchor", "stretch", "doc_id")
-    return dealt.mapInPandas(ranked, "doc_id long, start int, count int, open boolean")
-
-
-def _repeated_positions(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, start`` of the positions in open runs whose ``length`` bytes an earlier document has."""
-
+            gone = _repeated(stretch, doc)
+            yield _settled(doc[gone], start[gone], count[gone] + length - 1, parts)
+            doc, start, count, anchor, stretch = (c[~gone] for c in (doc, start, count, anchor, stretch))
+            # Of a common anchor two documents travel on as unlike all others: so every run with it is open.
+            shared, rows, outer = _shared(anchor, doc)
+            common = shared & (rows > _COMMON)
+            stretch = np.where(common, stretch ^ (doc * 1_000_003 + start), stretch)
+            passing = common & ~outer
+            yield _packed(_OPEN, np.flatnonzero(passing) % parts, doc=doc[passing], start=start[passing], size=count[passing])
+            doc, start, count, anchor, stretch = (c[~passing] for c in (doc, start, count, anchor, stretch))
+            yield _packed(_COMPARE, anchor % parts, rank=stretch, anchor=anchor, doc=doc, start=start, size=count)
+
+    return _ranked(docs.mapInArrow(cut, _PACKED), parts, length)
+
+
+def _by_position(docs: DataFrame, length: int, parts: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ranks, docs_, starts = [], [], []
-            for doc, text, found in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("runs").to_pylist()):
-                data = memoryview(_utf8(text.as_py()))
-                here = [p for r in found if r["open"] for p in range(r["start"], r["start"] + r["count"])]
-                ranks += [xxhash.xxh64_intdigest(data[p : p + length]) for p in here]
-                starts += here
-                docs_ += [doc] * len(here)
-            rank, doc = np.array(ranks, np.uint64).view(np.int64), np.array(docs_, np.int64)
-            settled = _settle(rank, doc)
-            rank = np.where(settled, rank ^ (doc * 1_000_003 + np.array(starts, np.int64)), rank)
-            yield pa.RecordBatch.from_arrays([pa.array(rank), pa.array(doc), pa.array(starts, pa.int32()), pa.array(settled)], ["rank", "doc_id", "start", "settled"])
-
-    def ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rank = first = None
-        for batch in batches:
-            yield batch.loc[batch["settled"], ["doc_id", "start"]]
-            batch = batch[~batch["settled"]]
-            if len(batch):
-                r, d = batch["rank"].to_numpy(), batch["doc_id"].to_numpy()
-                new = _first_of(r)
-                new[0] = r[0] != rank
-                firsts = np.concatenate([[first if first is not None else d[0]], d[new]])[np.cumsum(new)]
-                yield batch.loc[d > firsts, ["doc_id", "start"]]
-                rank, first = r[-1], firsts[-1]
-
-    positions = docs.mapInArrow(cut, "rank long, doc_id long, start int, settled boolean")
-    return positions.repartition("rank").sortWithinPartitions("rank", "doc_id").mapInPandas(ranked, "doc_id long, start int")
-
-
-def merged(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
-    """The stretches that are covered by intervals, without overlap, in order."""
-    out: list[list[int]] = []
-    for a, b in sorted(zip(starts, ends)):
-        if out and a <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], b)
-        else:
-            out.append([a, b])
-    return [(a, b) for a, b in out]
-
-
-def _kept(text: Column, runs_: Column, starts: Column, length: int) -> Column:
+            for doc, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("spans")):
+                span = spans.values
+                is_open = span.field("open").to_numpy(zero_copy_only=False)
+                start, end = (span.field(c).to_numpy(zero_copy_only=False)[is_open].astype(np.int64) for c in ("start", "end"))
+                size = end - start
+                at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+                ranks.append(_ranks(_eights(_utf8(text.as_py())), at, length).view(np.int64))
+                starts.append(at)
+                docs_.append(np.full(len(at), doc))
+            if not ranks:
+                continue
+            rank, doc, start = map(np.concatenate, (ranks, docs_, starts))
+            gone = _repeated(rank, doc)
+            yield _settled(doc[gone], start[gone], np.full(gone.sum(), length), parts)
+            rank, doc, start = rank[~gone], doc[~gone], start[~gone]
+            yield _packed(_COMPARE, rank % parts, rank=rank, doc=doc, start=start)
+
+    return _ranked(docs.mapInArrow(cut, _PACKED), parts, length)
+
+
+def _kept(text: Column, whole: Column, single: Column) -> Column:
     kind = pa.struct([("kept", pa.binary()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 
+    def closed(spans: pa.Array) -> tuple[np.ndarray, ...]:
+        inner = spans.flatten()
+        row = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        sure = ~inner.field("open").to_numpy(zero_copy_only=False).astype(bool)
+        return row[sure], *(inner.field(c).to_numpy(zero_copy_only=False)[sure].astype(np.int64) for c in ("start", "end"))
+
     @F.arrow_udf("struct<kept:binary,removed:array<struct<start:int,end:int>>>")
-    def remove(texts: pa.Array, found: pa.Array, single: pa.Array) -> pa.Array:
+    def remove(texts: pa.Array, found: pa.Array, points: pa.Array) -> pa.Array:
+        row, start, end = merged(*map(np.concatenate, zip(closed(found), closed(points))))
+        edges = np.searchsorted(row, np.arange(len(texts) + 1))
         rows = []
-        for text, whole, points in zip(texts, found.to_pylist(), single.to_pylist()):
-            data = _utf8(text.as_py())
-            whole, points = [r for r in whole or () if not r["open"]], points or []
-            gone = merged([r["start"] for r in whole] + points, [r["start"] + r["count"] - 1 + length for r in whole] + [p + length for p in points])
-            edges = [0, *(x for span in gone for x in span), len(data)]
-            rows.append({"kept": b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), "removed": [{"start": a, "end": b} for a, b in gone]})
+        for text, a, b in zip(texts, edges[:-1], edges[1:]):
+            data, gone = _utf8(text.as_py()), list(zip(start[a:b].tolist(), end[a:b].tolist()))
+            cuts = [0, *(x for span in gone for x in span), len(data)]
+            rows.append({"kept": b"".join(data[x:y] for x, y in zip(cuts[::2], cuts[1::2])), "removed": [{"start": x, "end": y} for x, y in gone]})
         return pa.array(rows, kind)
 
-    return remove(text, runs_, starts)
+    return remove(text, whole, single)
+
+
+def _of_documents(spans: DataFrame, name: str) -> DataFrame:
+    return spans.groupBy(F.col("doc_id").alias(f"{name}_doc")).agg(F.collect_list(F.struct("start", "end", "open")).alias(name))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -239,13 +298,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     placed = texts.filter("doc_id is not null")
-    found = _repeated_runs(placed, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "count", "open")).alias("runs"))
-    found = materialize(found, "repeats").select(F.col("doc_id").alias("run_doc"), "runs")
-    with_runs = placed.join(found, F.col("doc_id") == F.col("run_doc"), "left").select("doc_id", "text", "runs")
-    unsure = with_runs.filter(F.exists("runs", lambda r: r["open"]))
-    points = _repeated_positions(unsure, length).groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-    points = points.select(F.col("doc_id").alias("point_doc"), "starts")
-    judged = with_runs.join(points, F.col("doc_id") == F.col("point_doc"), "left").select("doc_id", "text", "runs", "starts")
-    unplaced = texts.filter("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<struct<start:int,count:int,open:boolean>>").alias("runs"), F.lit(None).cast("array<int>").alias("starts"))
-    result = _kept(F.col("text"), F.col("runs"), F.col("starts"), length)
+    n_bytes = placed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // _TEXT_PER_TASK)
+    spans = materialize(_of_documents(_by_anchor(placed, length, parts), "spans"), "repeats")
+    with_spans = placed.join(spans, F.col("doc_id") == F.col("spans_doc"), "left").select("doc_id", "text", "spans")
+    unsure = with_spans.filter(F.exists("spans", lambda s: s["open"]))
+    points = _of_documents(_by_position(unsure, length, parts), "points")
+    judged = with_spans.join(points, F.col("doc_id") == F.col("points_doc"), "left").select("doc_id", "text", "spans", "points")
+    none = F.lit(None).cast("array<struct<start:int,end:int,open:boolean>>")
+    unplaced = texts.filter("doc_id is null").select("doc_id", "text", none.alias("spans"), none.alias("points"))
+    result = _kept(F.col("text"), F.col("spans"), F.col("points"))
     return judged.union(unplaced).select("doc_id", result.alias("result")).select("doc_id", "result.kept", "result.removed")
