@@ -5,9 +5,9 @@ document with a smaller doc_id. Positions are ranked by ever longer strings that
 start there, as in prefix doubling. The rank of a longer string comes from those
 of its parts, and a position leaves as soon as its string is unique:
 
-1. by a short string, the *anchor*: of the short strings within ``length``
-   bytes the one with the smallest hash. Neighbouring positions mostly share
-   it, so they travel as one run, with a rank of the whole stretch of bytes
+1. by a shorter string within the ``length`` bytes, the *anchor*, which the
+   smallest hash of eight bytes there selects. Neighbouring positions mostly
+   share it, so they travel as one run, with a rank of the whole stretch of bytes
    that the run's strings cover. If an earlier document has the same stretch,
    it goes. If only the anchor also stands elsewhere, the run stays open;
 2. by the ``length`` bytes themselves, for each position of an open run: these
@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from rentscope.session import materialize
 
 LENGTH = 50
-_ANCHOR = 16
 #: Positions of a very long text that are handled at once.
 _AT_ONCE = 1 << 18
 #: Bytes of text whose ranks one task compares at once, at most about.
@@ -84,21 +83,24 @@ def _ranks(eights: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 
 def _runs_within(data: bytes, length: int) -> Runs:
     eights = _eights(data)
-    hashes = _joined(eights[:-8], eights[8:])
-    window = length - _ANCHOR + 1
-    low, at, span = hashes, np.arange(len(hashes), dtype=np.int32), 1
-    # The leftmost smallest hash of ever wider windows.
+    anchor_length = length * 3 // 5
+    # Of the eights within ``length`` bytes, the leftmost one with the smallest hash.
+    low = _joined(eights, eights)
+    at, span, window = np.arange(len(low), dtype=np.int32), 1, length - 7
     while span < window:
         step = min(span, window - span)
         right = low[step:] < low[:-step]
         low, at = np.where(right, low[step:], low[:-step]), np.where(right, at[step:], at[:-step])
         span += step
+    # The anchor starts there, or so many whole steps before that it ends within the ``length`` bytes.
+    here = np.arange(len(at), dtype=np.int32)
+    at = here + (at - here) % (length - anchor_length + 1)
     start = np.flatnonzero(_first_of(at))
     count = np.diff(np.append(start, len(at)))
+    anchor = _ranks(eights, at[start], anchor_length) & np.uint64(0xFFFFFFFF)
     # The first and the last string of a run overlap, so they cover its stretch.
     stretch = _joined(_ranks(eights, start, length), _ranks(eights, start + count - 1, length) + count.astype(np.uint64))
-    # The smallest hash of many is small, so only its low half is spread evenly.
-    return Runs(start, count, (low[start] & np.uint64(0xFFFFFFFF)).view(np.int64), stretch.view(np.int64))
+    return Runs(start, count, anchor.view(np.int64), stretch.view(np.int64))
 
 
 def runs(data: bytes, length: int = LENGTH) -> Runs:
@@ -220,7 +222,7 @@ def _by_anchor(docs: DataFrame, length: int, parts: int) -> DataFrame:
             found = [runs(_utf8(t.as_py()), length) for t in batch.column("text")]
             if not found:
                 continue
-            doc = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(r.start) for r in found])
+            doc = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64), [len(r.start) for r in found])
             start, count, anchor, stretch = map(np.concatenate, zip(*found))
             gone = _repeated(stretch, doc)
             yield _settled(doc[gone], start[gone], count[gone] + length - 1, parts)
@@ -296,7 +298,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     same document. Rows without doc_id have no place in the order: they lose nothing and take nothing
     from others. ``length`` is at least 17.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    # Plain columns, so that Spark shuffles the texts once for both joins.
+    texts = docs.select("doc_id", "text")
     placed = texts.filter("doc_id is not null")
     n_bytes = placed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // _TEXT_PER_TASK)
