@@ -26,6 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ from rentscope.session import materialize
 LENGTH = 50
 #: Positions of a very long text that are handled at once.
 _AT_ONCE = 1 << 18
+#: Bytes of text that a task ranks at once, besides those of one long text.
+_TEXT_AT_ONCE = 8 << 20
 #: Bytes of text whose ranks one task compares at once, at most about.
 _TEXT_PER_TASK = 32 << 20
 #: Runs of a task with one anchor, beyond which they are taken as open at once.
@@ -100,7 +103,7 @@ def _runs_within(data: bytes, length: int) -> Runs:
     anchor = _ranks(eights, at[start], anchor_length) & np.uint64(0xFFFFFFFF)
     # The first and the last string of a run overlap, so they cover its stretch.
     stretch = _joined(_ranks(eights, start, length), _ranks(eights, start + count - 1, length) + count.astype(np.uint64))
-    return Runs(start, count, anchor.view(np.int64), stretch.view(np.int64))
+    return Runs(start.astype(np.int32), count.astype(np.int32), anchor.view(np.int64), stretch.view(np.int64))
 
 
 def runs(data: bytes, length: int = LENGTH) -> Runs:
@@ -116,6 +119,15 @@ def _utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in portions of bounded text."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        edges = np.append(np.flatnonzero(_first_of(ends // _TEXT_AT_ONCE)), len(ends)).tolist()
+        for a, b in zip(edges[:-1], edges[1:]):
+            yield batch.slice(a, b - a)
+
+
 def _first_of(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     new = np.ones(len(values), bool)
@@ -218,10 +230,8 @@ def _settled(doc: np.ndarray, start: np.ndarray, size: np.ndarray, parts: int) -
 
 def _by_anchor(docs: DataFrame, length: int, parts: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             found = [runs(_utf8(t.as_py()), length) for t in batch.column("text")]
-            if not found:
-                continue
             doc = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64), [len(r.start) for r in found])
             start, count, anchor, stretch = map(np.concatenate, zip(*found))
             gone = _repeated(stretch, doc)
@@ -241,7 +251,7 @@ def _by_anchor(docs: DataFrame, length: int, parts: int) -> DataFrame:
 
 def _by_position(docs: DataFrame, length: int, parts: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             ranks, docs_, starts = [], [], []
             for doc, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("spans")):
                 span = spans.values
@@ -252,8 +262,6 @@ def _by_position(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 ranks.append(_ranks(_eights(_utf8(text.as_py())), at, length).view(np.int64))
                 starts.append(at)
                 docs_.append(np.full(len(at), doc))
-            if not ranks:
-                continue
             rank, doc, start = map(np.concatenate, (ranks, docs_, starts))
             gone = _repeated(rank, doc)
             yield _settled(doc[gone], start[gone], np.full(gone.sum(), length), parts)

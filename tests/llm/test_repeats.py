@@ -31,6 +31,7 @@ def test_documents_equal_brute_force(documents):
 
 def test_overlapping_passages_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(repeats, "_AT_ONCE", 300)
+    monkeypatch.setattr(repeats, "_TEXT_AT_ONCE", 2000)
     rng = random.Random(3)
     pool = ["".join(rng.choices("ab ", k=400)) for _ in range(4)] + ["ab" * 200, "a" * 300]
     rows = []
