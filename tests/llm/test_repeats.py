@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+
 from rentscope.llm import repeats
 
 
@@ -29,9 +31,7 @@ def test_documents_equal_brute_force(documents):
     assert result(documents) == brute_force([(r.doc_id, r.text) for r in documents.collect()], 50)
 
 
-def test_overlapping_passages_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "_AT_ONCE", 300)
-    monkeypatch.setattr(repeats, "_TEXT_AT_ONCE", 2000)
+def test_overlapping_passages_equal_brute_force(spark):
     rng = random.Random(3)
     pool = ["".join(rng.choices("ab ", k=400)) for _ in range(4)] + ["ab" * 200, "a" * 300]
     rows = []
@@ -50,3 +50,20 @@ def test_odd_rows(odd_documents, no_documents):
     without_id = repeats.remove_repeats(odd_documents).filter("doc_id is null").collect()
     assert len(without_id) == 2 and all(not r.removed for r in without_id)
     assert repeats.remove_repeats(no_documents).count() == 0
+
+
+def test_long_texts_are_cut_without_loss(monkeypatch):
+    monkeypatch.setattr(repeats, "_AT_ONCE", 300)
+    data = "".join(random.Random(5).choices("abcdef ", k=2000)).encode()
+    found = repeats.runs(data, 50)
+    positions = [p for a, n in zip(found.start, found.count) for p in range(a, a + n)]
+    assert positions == list(range(len(data) - 49))
+
+
+def test_portions_keep_every_row(monkeypatch):
+    monkeypatch.setattr(repeats, "_TEXT_AT_ONCE", 10)
+    texts = ["abcd", None, "", "x" * 35, "efgh", "ijkl", "mnop"]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    empty = batch.slice(0, 0)
+    portions = [p.column("text").to_pylist() for p in repeats._portions(iter([empty, batch]))]
+    assert len(portions) > 2 and sum(portions, []) == texts
