@@ -67,3 +67,12 @@ def test_portions_keep_every_row(monkeypatch):
     empty = batch.slice(0, 0)
     portions = [p.column("text").to_pylist() for p in repeats._portions(iter([empty, batch]))]
     assert len(portions) > 2 and sum(portions, []) == texts
+
+
+def test_common_anchors_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_COMMON", 2)
+    rng = random.Random(1)
+    pool = ["".join(rng.choices("abcdefgh ", k=300)) for _ in range(5)]
+    rows = [(n * 7 % 150, "".join(p[(a := rng.randrange(200)) : a + rng.randrange(20, 100)] for p in rng.choices(pool, k=6))) for n in range(150)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert result(df) == brute_force(rows, 50)
