@@ -7,6 +7,13 @@ are aligned by patience diff: lines that stand once on both sides are the
 anchors, and the longest run of anchors in the same order on both sides is the
 alignment. Runs of aligned lines are deleted from the later document if they
 hold enough words. The first document with a line always keeps it.
+
+The first document with a line can have it in another order than later ones. So
+a document whose lines stay open after that is aligned with every earlier
+document that has one of them. Only the order of shared lines counts in this:
+documents with the same shared lines in the same order stand for each other, and
+the first of them is compared for all. A notice in a million documents is one
+partner, not a million.
 """
 
 from __future__ import annotations
@@ -58,16 +65,25 @@ def aligned(anchors: list[tuple[int, int]]) -> list[int]:
     return out[::-1]
 
 
-def without_shared(text: str, shared: list[tuple[int, int, int]], min_words: int) -> tuple[str, list[int]]:
-    """The text without aligned blocks, and the places of the lines that went.
+def settled(shared: list[tuple[int, int, int, int]], own: int) -> tuple[list[int], list[int]]:
+    """Places of lines that are aligned with the first document that has them, and of those that are still open.
 
-    ``shared`` has place, earlier document and place there of each shared line.
-    Lines without text inside or after a block go with it.
+    ``shared`` has place, key, first document and place there of each shared
+    line of the document ``own``. The lines that it has first are neither.
     """
     by_document = defaultdict(list)
-    for here, document, there in shared:
-        by_document[document].append((here, there))
+    for here, _, document, there in shared:
+        if document != own:
+            by_document[document].append((here, there))
     common = {place for anchors in by_document.values() for place in aligned(anchors)}
+    return sorted(common), sorted({here for anchors in by_document.values() for here, _ in anchors} - common)
+
+
+def without_blocks(text: str, common: set[int], min_words: int) -> tuple[str, list[int]]:
+    """The text without blocks of common lines, and the places of the lines that went.
+
+    Lines without text inside or after a block go with it.
+    """
     lines = text.split("\n")
     gone: list[int] = []
     block: list[int] = []
@@ -85,13 +101,25 @@ def without_shared(text: str, shared: list[tuple[int, int, int]], min_words: int
 
 
 def shared_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, shared``: for each document with lines of earlier ones, their places here and there."""
+    """The shared lines of each document that has some, in order.
+
+    Returns ``doc_id, places, keys, common, open, order``: ``common`` and
+    ``open`` are places as ``settled`` tells them, ``order`` is a hash of ``keys``.
+    """
 
     @F.arrow_udf("array<struct<place:int,key:long>>")
     def keyed(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("place", pa.int32()), ("key", pa.int64())]))
         return pa.array([[{"place": p, "key": k} for p, k in line_keys(t.as_py() or "")] for t in texts], kind)
 
+    @F.arrow_udf("struct<common:array<int>,open:array<int>>")
+    def split(ids: pa.Array, shared: pa.Array) -> pa.Array:
+        rows = []
+        for own, found in zip(ids.to_pylist(), shared):
+            common, still_open = settled([(s["place"], s["key"], s["document"], s["there"]) for s in found.as_py()], own)
+            rows.append({"common": common, "open": still_open})
+        return pa.array(rows, pa.struct([("common", pa.list_(pa.int32())), ("open", pa.list_(pa.int32()))]))
+
     lines = docs.filter("doc_id is not null").select("doc_id", F.explode(keyed("text")).alias("line")).select("doc_id", "line.place", "line.key")
     first = (
         lines.groupBy("key")
@@ -99,8 +127,46 @@ def shared_lines(docs: DataFrame) -> DataFrame:
         .filter("last > first.doc_id")
         .select("key", F.col("first.doc_id").alias("document"), F.col("first.place").alias("there"))
     )
-    links = lines.join(first, "key").filter("doc_id > document")
-    return links.groupBy("doc_id").agg(F.collect_set(F.struct("place", "document", "there")).alias("shared"))
+    held = lines.join(first, "key").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("place", "key", "document", "there"))).alias("shared"))
+    return held.withColumn("split", split("doc_id", "shared")).select(
+        "doc_id", F.col("shared.place").alias("places"), F.col("shared.key").alias("keys"), "split.common", "split.open", F.xxhash64("shared.key").alias("order")
+    )
+
+
+def common_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, common``: places of the lines that are aligned with an earlier document, for each document with such lines."""
+
+    @F.arrow_udf("array<int>")
+    def matched(places: pa.Array, keys: pa.Array, other_places: pa.Array, other_keys: pa.Array) -> pa.Array:
+        rows = []
+        for here, key, there, other in zip(places, keys, other_places, other_keys):
+            place_of = dict(zip(other.as_py(), there.as_py()))
+            rows.append(aligned([(p, place_of[k]) for p, k in zip(here.as_py(), key.as_py()) if k in place_of]))
+        return pa.array(rows, pa.list_(pa.int32()))
+
+    held = shared_lines(docs).checkpoint()
+    firsts = held.groupBy("order").agg(F.min("doc_id").alias("doc_id"))
+    # Later documents of an order have all their shared lines in its first one.
+    unlike = held.filter(F.size("open") > 0).join(firsts.select("doc_id"), "doc_id", "left_semi")
+    wanted = unlike.select("doc_id", F.explode(F.arrays_zip("places", "keys")).alias("line"), "open").filter(F.array_contains("open", F.col("line.places")))
+    wanted = wanted.select("doc_id", F.col("line.keys").alias("key")).checkpoint()
+    holders = held.join(firsts.select("doc_id"), "doc_id", "left_semi").select(F.col("doc_id").alias("partner"), F.explode("keys").alias("key"))
+    pairs = wanted.join(holders, "key").filter("partner < doc_id").select("doc_id", "partner").distinct()
+    partners = held.select(F.col("doc_id").alias("partner"), F.col("places").alias("other_places"), F.col("keys").alias("other_keys"))
+    found = (
+        pairs.join(held.select("doc_id", "places", "keys"), "doc_id")
+        .join(partners, "partner")
+        .select("doc_id", F.explode(matched("places", "keys", "other_places", "other_keys")).alias("place"))
+        .groupBy("doc_id")
+        .agg(F.collect_set("place").alias("more"))
+    )
+    whole = F.col("doc_id") > F.col("first_doc_id")
+    return (
+        held.join(firsts.select("order", F.col("doc_id").alias("first_doc_id")), "order")
+        .join(found, "doc_id", "left")
+        .select("doc_id", F.when(whole, F.col("places")).when(F.col("more").isNull(), F.col("common")).otherwise(F.array_union("common", "more")).alias("common"))
+        .filter(F.size("common") > 0)
+    )
 
 
 def remove_shared_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -113,18 +179,17 @@ def remove_shared_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
 
     @F.arrow_udf("struct<text:string,removed:array<int>>")
-    def cleaned(texts: pa.Array, shared: pa.Array) -> pa.Array:
+    def cleaned(texts: pa.Array, common: pa.Array) -> pa.Array:
         rows = []
-        for text, found in zip(texts, shared):
-            text, found = text.as_py(), found.as_py()
-            if text is not None and found:
-                text, gone = without_shared(text, [(s["place"], s["document"], s["there"]) for s in found], min_words)
-            else:
-                gone = []
+        for text, places in zip(texts, common):
+            text, places = text.as_py(), places.as_py()
+            gone: list[int] = []
+            if text is not None and places:
+                text, gone = without_blocks(text, set(places), min_words)
             rows.append({"text": text, "removed": gone})
         return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(pa.int32()))]))
 
-    links = shared_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("shared").alias("_shared"))
-    joined = docs.join(links, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_cleaned", cleaned("text", "_shared"))
+    links = common_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("common").alias("_common"))
+    joined = docs.join(links, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_cleaned", cleaned("text", "_common"))
     kept = [F.col("_cleaned.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "removed_lines"]
     return joined.select(*kept, F.col("_cleaned.removed").alias("removed_lines"))

@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 from rentscope.llm import line_dedup
 
 A, B, C, D = (f"{w} is a line of several words" for w in ("first", "second", "third", "fourth"))
@@ -18,6 +20,29 @@ def test_lines_in_another_order_are_not_aligned(spark):
     assert got[2] == C
 
 
+def test_a_block_goes_whichever_earlier_document_has_its_order(spark):
+    rows = [(1, f"{B}\n{A}"), (2, f"{A}\n{B}"), (3, f"{A}\n{B}"), (4, f"{C}\n{A}\n{D}\n{B}"), (5, f"{B}\n{A}")]
+    got = clean(spark, rows)
+    assert got[3] == got[5] == ""
+    assert got[4] == f"{C}\n{D}"
+
+
+def test_lines_that_any_earlier_document_aligns_go(documents):
+    texts = {r.doc_id: r.text for r in documents.collect()}
+    removed = {r.doc_id: set(r.removed_lines) for r in line_dedup.remove_shared_lines(documents).collect()}
+    holders = defaultdict(list)
+    for doc_id in sorted(texts):
+        here = {key: place for place, key in line_dedup.line_keys(texts[doc_id])}
+        shared = defaultdict(list)
+        for key, place in here.items():
+            for earlier, there in holders[key]:
+                shared[earlier].append((place, there))
+            holders[key].append((doc_id, place))
+        lines = texts[doc_id].split("\n")
+        common = {place for anchors in shared.values() for place in line_dedup.aligned(anchors)}
+        assert {place for place in common if len(lines[place].split()) >= 5} <= removed[doc_id]
+
+
 def test_repeats_within_a_document_stay(spark):
     assert clean(spark, [(1, f"{A}\n{A}\n{A}"), (2, f"{A}\n{A}\n{A}\n{A}")]) == {1: f"{A}\n{A}\n{A}", 2: A}
 
