@@ -8,6 +8,10 @@ order and cut into blocks of equally many words; the source's ``r``-th slot
 takes its ``r``-th block and starts over when the blocks are used up, at most
 three times.
 
+A small source can get no slot at all in a large mix, and its last block is
+seldom full. So a source that is short of its target after the schedule goes on
+with its next blocks until it has all its words, the last block in part.
+
 All of it is DataFrame work. Running totals are taken in two steps, per bucket
 of hash-ordered rows and then over the buckets' totals, so a source that holds
 a third of all rows is spread over many tasks.
@@ -90,7 +94,7 @@ def _running_start(df: DataFrame, group: list[str], bucket: str, order: list[str
 
 
 def schedule(targets: DataFrame, total: int, block: int) -> DataFrame:
-    """The mix's slots: ``slot, source_no, turn`` (its place among its source's slots, from 0)."""
+    """The mix's slots: ``slot, source_no``."""
     spark = targets.sparkSession
     ends = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shares = (
@@ -107,9 +111,24 @@ def schedule(targets: DataFrame, total: int, block: int) -> DataFrame:
         .select(i.alias("slot"), (point - F.floor(point)).alias("point"))
         .withColumn("cell", F.floor(F.col("point") * CELLS))
     )
-    placed = slots.join(shares, "cell").filter("point >= low and point < high")
-    placed = placed.select("slot", "source_no", F.shiftright("slot", 12).alias("stretch"), F.lit(1).alias("one"))
-    return _running_start(placed, ["source_no"], "stretch", ["slot"], "one", "turn").select("slot", "source_no", "turn")
+    return slots.join(shares, "cell").filter("point >= low and point < high").select("slot", "source_no")
+
+
+def words_taken(targets: DataFrame, total: int, block: int) -> DataFrame:
+    """``source_no, words``: the words that the mix takes of each source, repeats counted.
+
+    They are the source's first words, over and over: blocks are taken in order.
+    """
+    slots = schedule(targets, total, block).groupBy("source_no").agg(F.count(F.lit(1)).alias("slots"))
+    n_blocks = F.expr(f"(source_size + {block - 1}) div {block}")
+    return (
+        targets.filter("source_size > 0")
+        .join(slots, "source_no", "left")
+        .withColumn("n_blocks", n_blocks)
+        .withColumn("slots", F.least(F.coalesce("slots", F.lit(0)), F.col("n_blocks") * MAX_PASSES))
+        .withColumn("scheduled", F.expr(f"slots div n_blocks * source_size + least(slots % n_blocks * {block}, source_size)"))
+        .select("source_no", F.greatest("scheduled", F.round(F.coalesce("target", F.lit(0.0))).cast("bigint")).alias("words"))
+    )
 
 
 def mix(docs: DataFrame, weights: Column | None = None, block_words: int | None = None) -> DataFrame:
@@ -139,26 +158,14 @@ def mix(docs: DataFrame, weights: Column | None = None, block_words: int | None
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .drop("copies")
     )
-    laid = _running_start(rows, ["source_no"], "bucket", ["place", "doc_id", "copy"], "size", "start").checkpoint()
-    blocks = (
-        laid.filter("size > 0")
-        .withColumn("end", F.col("start") + F.col("size"))
-        .withColumn("block", F.explode(F.sequence(F.expr(f"start div {block}"), F.expr(f"(end - 1) div {block}"))))
-        .withColumn("words", F.least("end", (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block))
-    )
-    n_blocks = F.expr(f"(source_size + {block - 1}) div {block}")
-    turns = (
-        schedule(targets, total, block)
-        .join(targets.select("source_no", n_blocks.alias("n_blocks")), "source_no")
-        .filter(F.col("turn") < F.col("n_blocks") * MAX_PASSES)
-        .groupBy("source_no", (F.col("turn") % F.col("n_blocks")).alias("block"))
-        .agg(F.count(F.lit(1)).alias("passes"))
+    laid = _running_start(rows, ["source_no"], "bucket", ["place", "doc_id", "copy"], "size", "start")
+    words = words_taken(targets, total, block).withColumnRenamed("source_no", "_source_no")
+    # Whole passes over the source, and what the last one has of this document.
+    taken = F.expr("words div source_size * size + greatest(0, least(words % source_size - start, size))")
+    # One row per source, so a large source's documents stay spread over the tasks.
+    return laid.join(F.broadcast(words), F.col("source_no") == F.col("_source_no"), "left").select(
+        "doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, taken).otherwise(0).cast("bigint").alias("taken")
     )
-    key = ["source_no", "place", "doc_id", "copy"]
-    taken = blocks.join(turns, ["source_no", "block"]).groupBy(*key).agg(F.sum(F.col("words") * F.col("passes")).alias("taken"))
-    taken = taken.select(*[F.col(c).alias(f"_{c}") for c in key], "taken")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
-    return laid.join(taken, same, "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

@@ -53,6 +53,16 @@ def test_larger_blocks(documents):
     assert taken[0] == pytest.approx(taken[1], rel=0.02)
 
 
+def test_small_sources_meet_their_targets_in_large_blocks(spark):
+    sizes = {"a": 300, "b": 2100, "c": 5000, "d": 400_000, "e": 700_000}
+    rows = [(n, "word " * 100, source) for source, size in sizes.items() for n in range(size // 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix(docs, block_words=2048).groupBy("source_size").agg({"taken": "sum", "target": "max"}).collect()
+    got = {r.source_size: (r["sum(taken)"], r["max(target)"]) for r in found}
+    assert [got[sizes[s]] for s in "abc"] == [(900, 900), (6300, 6300), (15000, 15000)]
+    assert all(taken == pytest.approx(target, rel=0.02) for taken, target in got.values())
+
+
 def test_mixed_documents_come_as_often_as_taken(documents):
     mixed = Counter(r.doc_id for r in mixing.mixed_documents(documents).select("doc_id").collect())
     want = {r.doc_id: round(r.taken / r.size) for r in mixing.mix(documents).collect() if r.size}
