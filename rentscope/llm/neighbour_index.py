@@ -4,7 +4,8 @@ Each half of the vectors has a codebook of its own, and a vector is filed in
 the cell of its two nearest centroids: K centroids a half make K x K cells. A
 search visits cells by the sum of their two distances, nearest first, which a
 heap yields without sorting them all, until the visited cells hold a given
-share of all vectors. What lies in them is ranked by exact cosine.
+share of all vectors, and enough of them for a full answer however few there
+are. What lies in them is ranked by exact cosine.
 
 The codebooks are fitted on a bounded sample; every vector is indexed. Vectors
 meet queries in blocks of bounded size, so a cell that holds a third of all
@@ -151,7 +152,9 @@ def search(vectors: DataFrame, queries: Column, count: int = 5, share: float = S
     for first, second, n, asks in index.groupBy("first", "second").agg(F.count(F.lit(1)), F.count_if("asks")).collect():
         sizes[first, second] = n
         asked += asks
-    enough = share * sizes.sum()
+    # A query's own rows lie in the visited cells too, but are no answers.
+    own = index.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 0
+    enough = max(share * sizes.sum(), count + own)
     blocks = [int(n) for n in -(-sizes.sum(axis=1) // BLOCK_VECTORS)]
     query_blocks = -(-asked // BLOCK_QUERIES)
 

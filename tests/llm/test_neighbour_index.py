@@ -46,3 +46,13 @@ def test_few_and_no_vectors(spark):
     asks = F.col("vec_id") % 50 == 0
     assert [(r.rank, r.vec_id) for r in neighbour_index.search(table, asks, share=1.0).orderBy("rank").collect()] == [(1, 2), (2, 1)]
     assert neighbour_index.search(table.limit(0), asks).count() == 0
+
+
+def test_small_tables_give_full_answers(spark):
+    rng = np.random.default_rng(1)
+    for n in (3, 6, 9):
+        rows = [(i, rng.normal(size=4).tolist()) for i in [0, 0, *range(n)]]
+        found = neighbour_index.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1).collect()
+        assert len(found) == min(5, n + 1)
+        found = neighbour_index.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == n - 1).collect()
+        assert len(found) == min(5, n + 1)
