@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.llm.components import components, local_roots
@@ -169,9 +169,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The document of smallest doc_id of each near-duplicate group, with all its columns.
+    """One row of each near-duplicate group, with all its columns: that of the smallest doc_id.
 
-    Rows without doc_id can't be told apart and go.
+    Rows without doc_id come after all others. Of rows with one doc_id, and of
+    those without, the smallest hash of the whole row decides.
     """
-    kept = near_duplicate_groups(docs, shingle_words, radius).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    mark = F.xxhash64(*[F.col(c) for c, kind in docs.dtypes if "map<" not in kind])
+    marked = docs.withColumn("_mark", mark)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_mark").alias("mark"))
+    hashed = with_fingerprints(marked.select(place.alias("doc_id"), "text"), shingle_words)
+    nodes = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("node", F.col("fingerprint")).checkpoint()
+    roots = components(near_links(nodes.select("node", "fingerprint"), radius))
+    groups = nodes.join(roots, "node", "left").groupBy(F.coalesce("root", "node").alias("group")).agg(F.min("first").alias("first"))
+    kept = marked.join(groups.select(F.col("first.mark").alias("_mark")), "_mark", "left_semi")
+    # Equal rows have one mark.
+    copy = F.row_number().over(Window.partitionBy("_mark", "doc_id").orderBy("_mark"))
+    return kept.withColumn("_copy", copy).filter("_copy = 1").select(*docs.columns)

@@ -73,3 +73,11 @@ def test_odd_rows(odd_documents, no_documents):
     kept = simhash.one_per_group(odd_documents)
     assert kept.columns == odd_documents.columns
     assert Counter(r.doc_id for r in kept.collect()) == Counter(i for i in set(groups.values()))
+
+
+def test_one_row_stays_of_each_group(spark):
+    # Made-up rows: one delivered twice, one id with two texts, and rows without an id.
+    rows = [(1, "a clean text of its own"), (1, "a clean text of its own"), (2, "a clean text of its own"), (3, "some other words stand here"),
+            (None, "no id but words that nobody else has"), (None, "no id but words that nobody else has"), (None, "some other words stand here")]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, rows[4][1]), (1, rows[0][1]), (3, rows[3][1])]
