@@ -11,6 +11,9 @@ logistic regression on the labelled documents weighs them: one doubtful word in
 a long text means less than several in a short one. Words without a known
 beginning are background; only the words around a known one are run through
 the model.
+
+Chinese, Japanese, Thai and some other scripts have no blanks between words.
+There, the few characters from each character on take the place of a word.
 """
 
 from __future__ import annotations
@@ -38,11 +41,38 @@ WINDOWS = 4_000
 _BEGINNINGS = range(4, 8)
 _AROUND = 3
 _REMEMBERED = 200_000
+#: Characters of scripts without blanks: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+_FIRST_UNSPACED = "\u0e00"
+#: Characters taken together in such scripts.
+_GROUP = 4
 _TRIM = " .,;:!?\"'()[]<>{}|*#%$-_"
 
 
+def places_of(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each word; in scripts without blanks, of overlapping groups of characters."""
+    for stretch in re.finditer(r"\S+", text):
+        at = stretch.start()
+        for run in _UNSPACED.finditer(text, at, stretch.end()):
+            if at < run.start():
+                yield at, run.start()
+            at = run.end()
+            yield from ((i, min(i + _GROUP, at)) for i in range(run.start(), max(run.start() + 1, at - 1)))
+        if at < stretch.end():
+            yield at, stretch.end()
+
+
+def words_of(text: str) -> list[str]:
+    """The words at ``places_of`` a text."""
+    if text.isascii() or not _UNSPACED.search(text):
+        return text.split()
+    return [text[start:end] for start, end in places_of(text)]
+
+
 def cues_of(word: str) -> list[str]:
     """The word in lower case without punctuation at its ends, and its beginnings."""
+    if word[:1] >= _FIRST_UNSPACED and _UNSPACED.match(word):
+        return [word[:k] for k in range(2, len(word) + 1)]
     word = word.strip(_TRIM).lower()
     return [f"={word}", *(word[:k] for k in _BEGINNINGS if len(word) > k)] if len(word) > 2 else []
 
@@ -58,7 +88,7 @@ class Known(dict):
         if len(self) >= _REMEMBERED:
             self.clear()
         # Few words begin like a cue, so most are settled by their first letters.
-        begins = word.strip(_TRIM)[:3].lower()[:3] in self.heads
+        begins = word[:1] >= _FIRST_UNSPACED or word.strip(_TRIM)[:3].lower()[:3] in self.heads
         self[word] = found = [c for c in cues_of(word[:64]) if c in self.cues] if begins else ()
         return found
 
@@ -94,7 +124,7 @@ def telling_cues(examples: DataFrame, limit: int = CUES) -> list[str]:
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = (text or "").split()
+                words = words_of(text or "")
                 cues = {(c, crc32(before.encode()) >> 1) for before, word in zip(["", *words], words) for c in cues_of(word[:64])}
                 if cues:
                     frame = pd.DataFrame(list(cues), columns=["cue", "before"])
@@ -137,7 +167,7 @@ def gather(texts: list[str], chain: crf.Chain) -> list[Evidence]:
     known = Known({c for c in chain.features if c != "any"})
     owners, found, sizes = [], [], []
     for n, text in enumerate(texts):
-        words = text.split()
+        words = words_of(text)
         here = windows(words, known)
         owners += [n] * len(here)
         found += here
@@ -176,7 +206,7 @@ def fit(examples: DataFrame, cues: int = CUES, window_limit: int = WINDOWS) -> T
         known = Known(set(found))
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                steps = {"\n".join("\t".join(s) for s in w.steps[:64]) for w in windows((text or "").split(), known)}
+                steps = {"\n".join("\t".join(s) for s in w.steps[:64]) for w in windows(words_of(text or ""), known)}
                 if steps:
                     yield pd.DataFrame({"steps": sorted(steps), "toxic": int(toxic)})
 
@@ -212,9 +242,9 @@ def tag(text: Column, tagger: Tagger) -> Column:
         texts = [t.as_py() or "" for t in column]
         rows = []
         for text, found in zip(texts, gather(texts, tagger.chain)):
-            places = enumerate(re.finditer(r"\S+", text)) if found.toxic else ()
+            places = enumerate(places_of(text)) if found.toxic else ()
             score = 1 / (1 + np.exp(-np.dot(tagger.weights, found.measures())))
-            rows.append({"score": float(score), "spans": [{"start": m.start(), "end": m.end(), "probability": found.toxic[k]} for k, m in places if k in found.toxic]})
+            rows.append({"score": float(score), "spans": [{"start": start, "end": end, "probability": found.toxic[k]} for k, (start, end) in places if k in found.toxic]})
         return pa.array(rows, kind)
 
     return tagged(text)

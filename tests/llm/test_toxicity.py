@@ -30,6 +30,18 @@ def test_spans_mark_toxic_words(spark):
     assert all(found[i].score < 0.1 and not found[i].spans for i in (2, 3, 4))
 
 
+def test_scripts_without_blanks(spark):
+    # Made-up strings of characters; the two of `bad` play an insult.
+    bad, plain = "\u9f98\u9750", [chr(0x4E00 + n) for n in range(60)]
+    clause = lambda n, extra: "".join(plain[(n * 7 + k * (n % 11 + 1)) % 60] for k in range(80)) + extra + plain[n % 60] + plain[n * 3 % 60]
+    rows = [(clause(n, bad if n % 3 == 0 else plain[n % 50]), int(n % 3 == 0)) for n in range(300)]
+    tagger = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame([(1, clause(301, bad)), (2, clause(302, plain[5]))], "doc_id long, text string")
+    found = {r.doc_id: r for r in toxicity.score_documents(docs, tagger).collect()}
+    assert found[1].score > 0.7 and any(s.start == 80 for s in found[1].spans)
+    assert found[2].score < 0.3 and not found[2].spans
+
+
 def test_no_toxic_examples(spark, odd_documents, no_documents):
     tagger = toxicity.fit(spark.createDataFrame([("a b c", 0)], "text string, toxic int"))
     assert {r.score for r in toxicity.score_documents(odd_documents, tagger).collect()} == {0.0}
