@@ -1,9 +1,9 @@
 """Removing long passages that an earlier document already has, byte by byte.
 
 A byte goes if some string of ``length`` bytes covers it that also starts in a
-document with a smaller doc_id. Positions are ranked by ever longer strings that
-start there, as in prefix doubling. The rank of a longer string comes from those
-of its parts, and a position leaves as soon as its string is unique:
+document with a smaller doc_id. Equal strings are found by their hashes, here
+called ranks, in two steps; no suffixes are sorted. A position leaves as soon as
+its string is unique:
 
 1. by a shorter string within the ``length`` bytes, the *anchor*, which the
    smallest hash of eight bytes there selects. Neighbouring positions mostly
