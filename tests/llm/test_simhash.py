@@ -72,7 +72,8 @@ def test_odd_rows(odd_documents, no_documents):
     assert simhash.near_duplicate_groups(no_documents).count() == 0
     kept = simhash.one_per_group(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert Counter(r.doc_id for r in kept.collect()) == Counter(i for i in set(groups.values()))
+    # The row without an id has words of its own, so it stays as well.
+    assert Counter(r.doc_id for r in kept.collect()) == Counter({None: 1} | dict.fromkeys(groups.values(), 1))
 
 
 def test_one_row_stays_of_each_group(spark):
