@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import bpe, line_dedup, merkle, mixing, neighbour_index, pii, repeats, simhash, token_counts, toxicity
+from rentscope.llm import bpe, exact_copies, line_dedup, merkle, mixing, neighbour_index, pii, repeats, simhash, token_counts, toxicity
 from rentscope.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -100,3 +100,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources to target weights takes of every document."""
     return mixing.mix(read_table(spark, folder, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of every group whose texts are identical but for the case of A-Z, with a digest of the text."""
+    digest = F.sha2(exact_copies.lower_ascii("text"), 256)
+    return exact_copies.duplicate_groups(read_table(spark, folder, "documents"), carry=digest).withColumnRenamed("carried", "text_sha256")
