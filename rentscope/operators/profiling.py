@@ -4,20 +4,25 @@ Every profile reads the table once. Per-column statistics come from a
 single aggregate whose one-row result is turned into a long table, or from
 a long ``(column, value)`` table pre-aggregated to ``(column, value, count)``
 before any per-column step, so a column never becomes one hot group of raw
-rows. Quartiles are exact and interpolate linearly between order statistics
-(position 1 + (n - 1) p), through Spark's ``percentile`` with a frequency.
+rows. Quantiles are exact and interpolate linearly between order statistics
+(position 1 + (n - 1) p). The counted values are sorted over all tasks, and only
+the slices that hold a wanted position are looked into, so that no task ever
+holds a whole column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentscope.session import checkpoint_root
+
 IDENTIFIER_COLUMNS = ("id", "scrape_id", "host_id")
-FLAG_VALUES = ("t", "f")
+#: Text columns that hold the flags 't' and 'f'.
+FLAG_COLUMNS = ("host_is_superhost", "instant_bookable")
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -35,13 +40,14 @@ def missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
-def int_and_double_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    """Columns of type int or double, in table order."""
-    return [
-        f.name
-        for f in df.schema.fields
-        if isinstance(f.dataType, (T.IntegerType, T.DoubleType)) and f.name not in exclude
-    ]
+def int_and_double_columns(df: DataFrame) -> list[str]:
+    """Columns of type int, bigint or double that measure something, in table order: identifiers are left out."""
+    return [n for n in number_columns(df) if n not in IDENTIFIER_COLUMNS]
+
+
+def number_columns(df: DataFrame) -> list[str]:
+    """Columns of type int, bigint or double, in table order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType))]
 
 
 def _long_from_row(row_df: DataFrame, names: Sequence[str], value_name: str, prefix: str) -> DataFrame:
@@ -63,20 +69,6 @@ def missing_counts(df: DataFrame, keep_zero: bool = False) -> DataFrame:
     return out if keep_zero else out.filter(F.col("missing") > 0)
 
 
-def flag_columns(df: DataFrame) -> DataFrame:
-    """``(column, is_flag)`` for each text column: true if its non-null values are all 't' or 'f'."""
-    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    aggs = []
-    for i, n in enumerate(names):
-        c = F.col(n)
-        aggs.append(
-            ((F.count_if(c.isNotNull() & ~c.isin(*FLAG_VALUES)) == 0) & (F.count(c) > 0)).alias(f"_f{i}")
-        )
-    if not names:
-        return df.sparkSession.createDataFrame([], "column string, is_flag boolean")
-    return _long_from_row(df.agg(*aggs), names, "is_flag", "_f")
-
-
 def _static_kind(dt: T.DataType) -> str | None:
     if isinstance(dt, _INTEGRAL) or isinstance(dt, _FRACTIONAL):
         return "numeric"
@@ -89,22 +81,10 @@ def _static_kind(dt: T.DataType) -> str | None:
     return None
 
 
-def column_kinds(df: DataFrame) -> DataFrame:
-    """``(column, position, kind)``: numeric, date, logical (booleans and 't'/'f' text) or text."""
-    spark = df.sparkSession
-    base = spark.createDataFrame(
-        [(f.name, i + 1, _static_kind(f.dataType)) for i, f in enumerate(df.schema.fields)],
-        "column string, position int, kind string",
-    )
-    flags = flag_columns(df)
-    return (
-        base.join(F.broadcast(flags), "column", "left")
-        .select(
-            "column",
-            "position",
-            F.when(F.coalesce(F.col("is_flag"), F.lit(False)), F.lit("logical")).otherwise(F.col("kind")).alias("kind"),
-        )
-    )
+def column_kinds(df: DataFrame, flags: Sequence[str] = FLAG_COLUMNS) -> DataFrame:
+    """``(column, position, kind)``: numeric, date, logical (booleans and the text columns in ``flags``) or text."""
+    rows = [(f.name, i + 1, "logical" if f.name in flags else _static_kind(f.dataType)) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "column string, position int, kind string")
 
 
 def missing_profile(df: DataFrame) -> DataFrame:
@@ -131,7 +111,8 @@ def cardinality_profile(df: DataFrame) -> DataFrame:
     """``(column, distinct_values)``: exact distinct count, null (and NaN) counted as one value.
 
     Values are compared as text in a long ``(column, value)`` table that is
-    de-duplicated with a partial aggregate before the per-column count.
+    de-duplicated with a partial aggregate before the per-column count. A long
+    text travels as its digest, which is longer than any text that travels itself.
     """
     names = df.columns
     pairs = []
@@ -141,6 +122,8 @@ def cardinality_profile(df: DataFrame) -> DataFrame:
             text = F.when(~F.isnan(v), v.cast("string"))
         else:
             text = v.cast("string")
+        if isinstance(df.schema[n].dataType, T.StringType):
+            text = F.when(F.length(text) < 64, text).otherwise(F.sha2(text, 256))
         pairs.append(F.struct(F.lit(n).alias("column"), text.alias("value")))
     long = df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
     return (
@@ -171,20 +154,42 @@ def grouped_value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float], name: str = "q") -> DataFrame:
-    """Exact interpolated quantiles per key group from ``(keys..., value, cnt)`` rows."""
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    return counts.groupBy(*keys).agg(F.percentile(F.col("value"), arr, F.col("cnt")).alias(name))
+    """Exact interpolated quantiles per key group from ``(keys..., value, cnt)`` rows.
 
+    Values are dealt over tasks by range. The sizes of these slices tell which
+    of them holds a wanted position, and only there are values counted up.
+    """
+    checkpoint_root(counts.sparkSession)
+    slices = (
+        counts.select(F.struct(*keys).alias("group"), "value", "cnt")
+        .repartitionByRange("group", "value")
+        .withColumn("slice", F.spark_partition_id())
+        .checkpoint()
+    )
+    group = Window.partitionBy("group")
+    sizes = slices.groupBy("group", "slice").agg(F.sum("cnt").alias("n")).select(
+        "group", "slice", "n", (F.sum("n").over(group.orderBy("slice")) - F.col("n")).alias("before"), F.sum("n").over(group).alias("total")
+    )
+    place = [(F.col("total") - 1) * F.lit(float(p)) for p in probs]
+    ranks = [F.struct(F.lit(i).alias("i"), (end(x) + 1).alias("rank")) for i, (x, end) in enumerate((x, end) for x in place for end in (F.floor, F.ceil))]
+    wanted = (
+        sizes.select("*", F.explode(F.array(*ranks)).alias("at"))
+        .filter("at.rank > before and at.rank <= before + n")
+        .groupBy("group", "slice", "before", "total")
+        .agg(F.collect_list("at").alias("ranks"))
+    )
+    upto = F.col("before") + F.sum("cnt").over(Window.partitionBy("group", "slice").orderBy("value"))
+    found = slices.join(wanted, ["group", "slice"]).withColumn("upto", upto).select("*", F.explode("ranks").alias("at"))
+    values = found.filter("at.rank <= upto and at.rank > upto - cnt").groupBy("group", "total").agg(
+        *[F.max(F.when(F.col("at.i") == i, F.col("value"))).alias(f"v{i}") for i in range(len(ranks))]
+    )
+    between = [F.col(f"v{2 * i}") + (x - F.floor(x)) * (F.col(f"v{2 * i + 1}") - F.col(f"v{2 * i}")) for i, x in enumerate(place)]
+    return values.select("group.*", F.array(*between).alias(name))
 
-def tukey_fences(df: DataFrame, columns: Sequence[str] | None = None, k: float = 1.5) -> DataFrame:
-    """``(column, q1, q3, lower, upper)`` per numeric column; an all-missing column gives nulls."""
-    if columns is None:
-        columns = int_and_double_columns(df, IDENTIFIER_COLUMNS)
-    counts = value_counts(df, columns)
-    qs = quantiles_from_counts(counts, ["column"], [0.25, 0.75])
-    names = _names_table(df.sparkSession, columns)
+
+def _fences(counts: DataFrame, k: float) -> DataFrame:
     q1, q3 = F.col("q")[0], F.col("q")[1]
-    return names.join(qs, "column", "left").select(
+    return quantiles_from_counts(counts, ["column"], [0.25, 0.75]).select(
         "column",
         q1.alias("q1"),
         q3.alias("q3"),
@@ -193,48 +198,48 @@ def tukey_fences(df: DataFrame, columns: Sequence[str] | None = None, k: float =
     )
 
 
+def tukey_fences(df: DataFrame, columns: Sequence[str] | None = None, k: float = 1.5) -> DataFrame:
+    """``(column, q1, q3, lower, upper)`` per numeric column; an all-missing column gives nulls."""
+    if columns is None:
+        columns = int_and_double_columns(df)
+    names = _names_table(df.sparkSession, columns).select("column")
+    return names.join(_fences(value_counts(df, columns), k), "column", "left")
+
+
 def outlier_counts(df: DataFrame, columns: Sequence[str] | None = None, k: float = 1.5) -> DataFrame:
-    """``(column, outliers)``: values strictly outside the Tukey fences.
+    """``(column, outliers)``: values strictly outside the Tukey fences; a column without any value has none.
 
-    By default the columns are the int and double columns, identifiers
-    excluded, that have at least one missing value.
+    By default the columns are the number columns, identifiers excluded, that
+    have at least one missing value.
     """
     if columns is None:
-        candidates = int_and_double_columns(df, IDENTIFIER_COLUMNS)
-        gaps = missing_counts(df.select(*candidates))
-        counts = value_counts(df, candidates).join(F.broadcast(gaps.select("column")), "column")
-    else:
-        counts = value_counts(df, columns)
-    qs = quantiles_from_counts(counts, ["column"], [0.25, 0.75])
-    fences = qs.select(
-        "column",
-        (F.col("q")[0] - F.lit(k) * (F.col("q")[1] - F.col("q")[0])).alias("lower"),
-        (F.col("q")[1] + F.lit(k) * (F.col("q")[1] - F.col("q")[0])).alias("upper"),
-    )
+        measures = int_and_double_columns(df)
+        columns = [r.column for r in missing_counts(df.select(*measures)).collect()]
+    checkpoint_root(df.sparkSession)
+    counts = value_counts(df, columns).checkpoint()
     outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
     # One fence row per column: bounded by the column count.
-    return (
-        counts.join(F.broadcast(fences), "column")
-        .groupBy("column")
-        .agg(F.sum(F.when(outside, F.col("cnt")).otherwise(F.lit(0))).cast("bigint").alias("outliers"))
-    )
+    outliers = counts.join(F.broadcast(_fences(counts, k)), "column").filter(outside).groupBy("column").agg(F.sum("cnt").alias("outliers"))
+    names = _names_table(df.sparkSession, columns).select("column")
+    return names.join(outliers, "column", "left").select("column", F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
 
 
 def column_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``(column, min, q1, median, mean, q3, max, missing)`` for int and double columns."""
+    """``(column, min, q1, median, mean, q3, max, missing)`` for int, bigint and double columns, identifiers included."""
     if columns is None:
-        columns = int_and_double_columns(df)
+        columns = number_columns(df)
     counts = value_counts(df, columns)
     stats = counts.groupBy("column").agg(
         F.min("value").alias("min"),
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt")).alias("q"),
         (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
         F.max("value").alias("max"),
     )
+    quartiles = quantiles_from_counts(counts, ["column"], [0.25, 0.5, 0.75])
     gaps = missing_counts(df.select(*columns), keep_zero=True)
     names = _names_table(df.sparkSession, columns)
     return (
         names.join(stats, "column", "left")
+        .join(quartiles, "column", "left")
         .join(gaps, "column", "left")
         .select(
             "column",
