@@ -1,139 +1,124 @@
-"""Exact k-nearest-neighbour search and voting, as equi-joins on grid cells.
-
-No step pairs every query with every training row. Training rows are put in
-grid cells over a few blocking dimensions; a query looks only at the 3^b
-cells around its own. The answer is accepted when the query's k-th distance
-is strictly below the distance from the query to the edge of the searched
-block (so no unseen row can be nearer, or tie with a smaller id), or when
-every training row was a candidate. Unresolved queries move to a grid with
-cells twice as wide; the last grid holds every row in the searched block, so
-the search always ends with the exact answer.
-
-Training rows with identical feature vectors are cut to the k smallest ids
-first: no query can need more of them, and a pile of identical rows (a hot
-key) cannot swell a cell. The queries still open after a level are
-checkpointed to the shared checkpoint folder, which bounds the plan; the
-small per-level tables are persisted (memory and disk) and can be rebuilt
-from that checkpoint if an executor is lost.
+"""Exact k-nearest-neighbour search and voting.
+
+Training rows are dealt over cells that follow their density: a cell is cut at
+quantiles of its widest feature until it holds few rows, and every value that many
+rows share becomes a slice of its own. A cell knows its row count and the box
+around its rows.
+
+All queries walk down the cells together, one join a level. The boxes bound the
+distance to a query's k-th neighbour from above, and cells that lie further
+away than that are left. So a query is compared with the rows of a few small
+cells however many training rows there are and however they are spread, and no
+step pairs every query with every training row.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.session import checkpoint_root
 
+#: A cell with more rows is cut.
+CELL_ROWS = 1024
+_CUTS = [i / 16 for i in range(1, 16)]
+#: Cells that are sent to every executor; more are joined by a shuffle.
+_BROADCAST_CELLS = 20_000
+
+
+def _boxes(rows: DataFrame, width: int, cell_rows: int) -> DataFrame:
+    """One row per open cell: its size, the box around its rows, and where to cut it (null: it stays whole)."""
+    dims = range(width)
+    boxes = rows.filter("open").groupBy("cell").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.min(F.col("t")[i]) for i in dims]).alias("low"),
+        F.array(*[F.max(F.col("t")[i]) for i in dims]).alias("high"),
+        F.array(*[F.percentile_approx(F.col("t")[i], _CUTS, 1000) for i in dims]).alias("quantiles"),
+    )
+    spread = F.zip_with("high", "low", lambda h, l: h - l)
+    widest = F.array_position(spread, F.array_max(spread)).cast("int") - 1
+    cut = (F.col("n") > cell_rows) & (F.array_max(spread) > 0)
+    return boxes.select(
+        "cell", "n", "low", "high", F.when(cut, F.struct(widest.alias("dim"), F.array_distinct(F.col("quantiles")[widest]).alias("at"))).alias("cut")
+    )
+
+
+def _small(cells: DataFrame, n: int) -> DataFrame:
+    return F.broadcast(cells) if n <= _BROADCAST_CELLS else cells
 
-def _cell(c: str, width: float):
-    return F.floor(F.col(c) / F.lit(width)).cast("long")
+
+def _deal(rows: DataFrame, width: int, cell_rows: int) -> tuple[DataFrame, list[tuple[DataFrame, int]]]:
+    """Put ``t`` (a row's features) into cells; return the rows with their ``cell``, and the cells of every level below the first.
+
+    A cell that is not cut stays in the levels below, as its own child.
+    """
+    rows = rows.select("*", F.lit("").alias("cell"), F.lit(True).alias("open"))
+    boxes = _boxes(rows, width, cell_rows).checkpoint()
+    levels = []
+    whole = boxes.filter("cut is null")
+    while not (cut := boxes.filter("cut is not null")).isEmpty():
+        value = F.col("t")[F.col("cut.dim")]
+        # Values below, at and above each cut part.
+        slice_no = F.size(F.filter("cut.at", lambda c: c < value)) + F.size(F.filter("cut.at", lambda c: c <= value))
+        child = F.concat("cell", F.char(slice_no + 65))
+        rows = rows.join(_small(cut.select("cell", "cut"), cut.count()), "cell", "left").select(
+            "tid", "t", F.when(F.col("cut").isNotNull(), child).otherwise(F.col("cell")).alias("cell"), F.col("cut").isNotNull().alias("open")
+        ).checkpoint()
+        boxes = _boxes(rows, width, cell_rows).checkpoint()
+        parent = F.expr("left(cell, length(cell) - 1)").alias("parent")
+        level = boxes.select(parent, "cell", "n", "low", "high").union(whole.select(F.col("cell").alias("parent"), "cell", "n", "low", "high")).checkpoint()
+        levels.append((level, level.count()))
+        whole = whole.union(boxes.filter("cut is null"))
+    return rows.select("tid", "t", "cell"), levels
+
+
+def _squares(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x)
+
+
+def _near_cells(queries: DataFrame, levels: list[tuple[DataFrame, int]], k: int) -> DataFrame:
+    """``qid, q, cell, n``: the cells that can hold one of the k nearest rows of each query."""
+    found = queries.select("qid", "q", F.lit("").alias("cell"), F.lit(0).cast("long").alias("n"))
+    for level, n in levels:
+        beyond = F.zip_with(F.zip_with("low", "q", lambda l, q: l - q), F.zip_with("q", "high", lambda q, h: q - h), lambda a, b: F.greatest(a, b, F.lit(0.0)))
+        across = F.zip_with(F.zip_with("low", "q", lambda l, q: F.abs(l - q)), F.zip_with("q", "high", lambda q, h: F.abs(q - h)), lambda a, b: F.greatest(a, b))
+        query = Window.partitionBy("qid")
+        found = (
+            found.select("qid", "q", F.col("cell").alias("parent"))
+            .join(_small(level, n), "parent")
+            .select("qid", "q", "cell", "n", _squares(beyond).alias("nearest"), _squares(across).alias("farthest"))
+            .withColumn("reached", F.sum("n").over(query.orderBy("farthest")))
+            .withColumn("enough", F.min(F.when(F.col("reached") >= k, F.col("farthest"))).over(query))
+            # A row at exactly the k-th distance may have the smaller key.
+            .filter("enough is null or nearest <= enough")
+            .select("qid", "q", "cell", "n")
+        )
+    return found
 
 
 def knn_join(
-    query: DataFrame,
-    train: DataFrame,
-    features: Sequence[str],
-    k: int,
-    query_key: str = "id",
-    train_key: str = "id",
-    block_dims: Sequence[str] | None = None,
-    cell: float | None = None,
+    query: DataFrame, train: DataFrame, features: Sequence[str], k: int, query_key: str = "id", train_key: str = "id", cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """``(query_id, rank, neighbour_id, distance)``: the k nearest training rows of each query.
 
-    Euclidean distance over ``features``; ties go to the smaller training key.
-    Fewer than k rows come back only when the training table is smaller than k.
+    Euclidean distance over ``features``, which have to be there in every row; ties
+    go to the smaller training key. Fewer than k rows come back only when the
+    training table is smaller than k.
     """
-    spark = query.sparkSession
-    checkpoint_root(spark)
-    feats = list(features)
-    dims = list(block_dims or feats[: min(3, len(feats))])
-    q = query.select(F.col(query_key).alias("_qid"), *[F.col(f).cast("double").alias(f"_q{i}") for i, f in enumerate(feats)])
-    t = train.select(F.col(train_key).alias("_tid"), *[F.col(f).cast("double").alias(f"_t{i}") for i, f in enumerate(feats)])
-    same = Window.partitionBy(*[f"_t{i}" for i in range(len(feats))]).orderBy("_tid")
-    t = t.withColumn("_dup", F.row_number().over(same)).filter(F.col("_dup") <= k).drop("_dup").checkpoint()
-    out_schema = "query_id long, rank int, neighbour_id long, distance double"
-    dim_idx = [feats.index(d) for d in dims]
-    t_row = t.agg(F.count(F.lit(1)).alias("n"), *[F.max(F.abs(f"_t{i}")).alias(f"e{i}") for i in dim_idx]).first()
-    n_train = t_row["n"]
-    if n_train == 0:
-        return spark.createDataFrame([], out_schema)
-    pending = q.checkpoint()
-    q_row = pending.agg(F.count(F.lit(1)).alias("n"), *[F.max(F.abs(f"_q{i}")).alias(f"e{i}") for i in dim_idx]).first()
-    n_query = q_row["n"]
-    extent = max([v for r in (t_row, q_row) for v in list(r)[1:] if v is not None] + [0.0])
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=len(dims))])
-
-    done: list[DataFrame] = []
-    if cell is None:
-        # Start where a uniform spread would put about 4k training rows in a searched block.
-        width = max((2.0 * extent / 3.0) * min(1.0, 4.0 * k / n_train) ** (1.0 / len(dims)), 1e-9)
-    else:
-        width = cell
-    cells = [f"_c{j}" for j in range(len(dims))]
-    while n_query > 0:
-        qc = pending.select(
-            "*", *[_cell(f"_q{i}", width).alias(f"_own{j}") for j, i in enumerate(dim_idx)]
-        )
-        # Distance from the query to the nearest face of its 3^b searched block.
-        edge = None
-        for j, i in enumerate(dim_idx):
-            lo = (F.col(f"_own{j}") - 1) * F.lit(width)
-            hi = (F.col(f"_own{j}") + 2) * F.lit(width)
-            gap = F.least(F.col(f"_q{i}") - lo, hi - F.col(f"_q{i}"))
-            edge = gap if edge is None else F.least(edge, gap)
-        qc = qc.withColumn("_edge", edge)
-        probes = qc.withColumn("_off", F.explode(offsets)).select(
-            "_qid", *[f"_q{i}" for i in range(len(feats))],
-            *[(F.col(f"_own{j}") + F.col("_off")[j]).alias(f"_c{j}") for j in range(len(dims))],
-        )
-        tc = t.select("*", *[_cell(f"_t{i}", width).alias(f"_c{j}") for j, i in enumerate(dim_idx)])
-        d2 = None
-        for i in range(len(feats)):
-            diff = F.col(f"_q{i}") - F.col(f"_t{i}")
-            d2 = diff * diff if d2 is None else d2 + diff * diff
-        ranked = probes.join(tc, cells).select("_qid", "_tid", d2.alias("_d2")).withColumn(
-            "rank", F.row_number().over(Window.partitionBy("_qid").orderBy("_d2", "_tid"))
-        )
-        top = ranked.filter(F.col("rank") <= k).persist(StorageLevel.MEMORY_AND_DISK)
-        cell_sizes = t.groupBy(*[_cell(f"_t{i}", width).alias(f"_c{j}") for j, i in enumerate(dim_idx)]).agg(
-            F.count(F.lit(1)).alias("_n")
-        )
-        seen = probes.join(cell_sizes, cells).groupBy("_qid").agg(F.sum("_n").alias("_seen"))
-        kth = top.groupBy("_qid").agg(F.max("_d2").alias("_dk"), F.count(F.lit(1)).alias("_got"))
-        ok = (F.coalesce(F.col("_seen"), F.lit(0)) >= F.lit(n_train)) | (
-            (F.col("_got") >= F.lit(k)) & (F.col("_dk") < F.col("_edge") * F.col("_edge"))
-        )
-        resolved = (
-            qc.select("_qid", "_edge")
-            .join(seen, "_qid", "left")
-            .join(kth, "_qid", "left")
-            .filter(ok)
-            .select("_qid")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        n_query -= resolved.count()
-        done.append(top.join(resolved, "_qid", "left_semi"))
-        if n_query <= 0:
-            break
-        if width > 2.0 * (extent + 1.0):
-            raise RuntimeError("neighbour search did not converge")
-        pending = pending.join(resolved, "_qid", "left_anti").checkpoint()
-        width *= 2.0
-    if not done:
-        return spark.createDataFrame([], out_schema)
-    result = done[0]
-    for part in done[1:]:
-        result = result.unionByName(part)
-    return result.select(
-        F.col("_qid").alias("query_id"),
-        F.col("rank").cast("int").alias("rank"),
-        F.col("_tid").alias("neighbour_id"),
-        F.sqrt("_d2").alias("distance"),
+    checkpoint_root(query.sparkSession)
+    vector = F.array(*[F.col(f).cast("double") for f in features])
+    queries = query.select(F.col(query_key).alias("qid"), vector.alias("q"))
+    # No query needs more than the k smallest keys of identical rows.
+    copy = F.row_number().over(Window.partitionBy("t").orderBy("tid"))
+    rows = train.select(F.col(train_key).alias("tid"), vector.alias("t")).withColumn("copy", copy).filter(F.col("copy") <= k).drop("copy").checkpoint()
+    rows, levels = _deal(rows, len(features), cell_rows)
+    distance = _squares(F.zip_with("q", "t", lambda a, b: a - b))
+    compared = _near_cells(queries, levels, k).join(rows, "cell").select("qid", "tid", distance.alias("d2"))
+    rank = F.row_number().over(Window.partitionBy("qid").orderBy("d2", "tid"))
+    return compared.withColumn("rank", rank).filter(F.col("rank") <= k).select(
+        F.col("qid").alias("query_id"), "rank", F.col("tid").alias("neighbour_id"), F.sqrt("d2").alias("distance")
     )
 
 

@@ -17,8 +17,6 @@ KNN_FEATURES = [
     "host_total_listings_count", "accommodates", "beds", "price", "number_of_reviews",
     "calculated_host_listings_count_entire_homes",
 ]
-# Grid dimensions of the neighbour search: the features with the widest spread of values.
-BLOCK_DIMS = ["price", "number_of_reviews", "host_total_listings_count"]
 
 
 def _complete(df: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def _search(spark: SparkSession, folder: str, k: int) -> tuple[DataFrame, DataFr
     rows = labelled_rows(spark, folder)
     train = rows.filter(F.col("split") == "train")
     valid = rows.filter(F.col("split") == "valid")
-    found = neighbours.knn_join(valid, train, KNN_FEATURES, k, block_dims=BLOCK_DIMS)
+    found = neighbours.knn_join(valid, train, KNN_FEATURES, k)
     return rows, found
 
 
@@ -89,7 +87,7 @@ def _scenario_search(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     scale = {c: features.scaled(c, *stats[c]) for c in KNN_FEATURES}
     scenarios = _complete(read_table(spark, folder, "what_if").select("scenario_id", *KNN_FEATURES)).withColumns(scale)
     train = rows.drop("amenities").withColumns(scale)
-    return rows, neighbours.knn_join(scenarios, train, KNN_FEATURES, 6, "scenario_id", "id", BLOCK_DIMS)
+    return rows, neighbours.knn_join(scenarios, train, KNN_FEATURES, 6, "scenario_id")
 
 
 def scenario_neighbours(spark: SparkSession, folder: str) -> DataFrame:

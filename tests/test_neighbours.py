@@ -21,7 +21,7 @@ def _brute(q, t, k):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_knn_matches_brute_force(spark, seed):
     rnd = random.Random(seed)
-    # Clustered points with exact duplicates and a far outlier, so several grid levels are used.
+    # Clustered points with exact duplicates and a far outlier, and cells so small that there are several levels.
     train = [(i, (float(rnd.randint(0, 3)), rnd.gauss(0, 1), rnd.gauss(0, 0.1))) for i in range(300)]
     train += [(1000 + i, (1.0, 0.0, 0.0)) for i in range(20)]
     train += [(5000, (40.0, -30.0, 9.0))]
@@ -30,7 +30,7 @@ def test_knn_matches_brute_force(spark, seed):
     schema = "id long, a double, b double, c double"
     tdf = spark.createDataFrame([(i, *v) for i, v in train], schema).repartition(3)
     qdf = spark.createDataFrame([(i, *v) for i, v in queries], schema)
-    got = neighbours.knn_join(qdf, tdf, ["a", "b", "c"], 7, block_dims=["a", "b"]).toPandas()
+    got = neighbours.knn_join(qdf, tdf, ["a", "b", "c"], 7, cell_rows=10).toPandas()
     want = _brute(queries, train, 7)
     for qid, ids in want.items():
         g = got[got.query_id == qid].sort_values("rank")
@@ -38,6 +38,22 @@ def test_knn_matches_brute_force(spark, seed):
         assert list(g["rank"]) == list(range(1, 8))
 
 
+def test_rows_compared_do_not_grow_with_skewed_data(spark):
+    """Half of the rows crowd around one point; ten times the rows still mean about as many comparisons a query."""
+    rng = np.random.default_rng(5)
+    compared = {}
+    for n in (2_000, 20_000):
+        points = np.concatenate([rng.normal(0, 1e-3, (n // 2, 2)), rng.pareto(1.0, (n // 2, 2)) * 100])
+        points[:: 4, 1] = 0.0
+        rows = spark.createDataFrame([(i, list(map(float, p))) for i, p in enumerate(points)], "tid long, t array<double>").checkpoint()
+        queries = rows.filter(F.col("tid") % (n // 100) == 0).select(F.col("tid").alias("qid"), F.col("t").alias("q"))
+        _, levels = neighbours._deal(rows, 2, cell_rows=50)
+        per_query = neighbours._near_cells(queries, levels, 5).groupBy("qid").agg(F.sum("n").alias("n"))
+        compared[n] = per_query.agg(F.avg("n"), F.max("n")).first()
+    assert compared[20_000][0] < 1.5 * compared[2_000][0] < 1000
+    assert compared[20_000][1] < 2000
+
+
 def test_knn_smaller_training_table(spark):
     tdf = spark.createDataFrame([(1, 0.0), (2, 1.0)], "id long, x double")
     qdf = spark.createDataFrame([(9, 0.4)], "id long, x double")
