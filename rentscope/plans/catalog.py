@@ -106,5 +106,9 @@ QUERIES: dict[str, Query] = {
     "rating_tree_job": trees.rating_tree_job,
     "impute_review_dates_forecast": imputation.impute_review_dates_forecast,
     "impute_chained_forest": imputation.impute_chained_forest,
+    "imputation_agreement": imputation.imputation_agreement,
+    "imputation_check_job": imputation.imputation_check_job,
+    "imputed_price_regression_job": imputation.imputed_price_regression_job,
+    "new_listing_forecast_job": imputation.new_listing_forecast_job,
     "neighbourhood_report_job": report_job.neighbourhood_report_job,
 }

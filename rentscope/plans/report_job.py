@@ -7,19 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.functions.columns import parse_price
-from rentscope.operators import imputation, profiling, reports
-from rentscope.operators.snapshots import current_rows
-from rentscope.plans.common import listings
-from rentscope.plans.imputation import FOREST_COLUMNS, FOREST_PREDICTORS, forest_input
+from rentscope.operators import profiling, reports
+from rentscope.plans.common import analysis
+from rentscope.plans.imputation import FOREST_COLUMNS, FOREST_PREDICTORS, fill_listings
 from rentscope.session import materialize, work_folder
-from rentscope.operators.snapshots import ANALYSIS_NEIGHBOURHOOD
 
-REPORT_INPUT = [
-    "neighbourhood_cleansed", "property_type", "room_type", "host_id", "amenities", "price", "minimum_nights",
-    "first_review", "last_review", *[c for c in FOREST_COLUMNS if not c.endswith("_days")],
-    *FOREST_PREDICTORS,
-]
+#: What the reports read besides the imputed columns.
+REPORT_COLUMNS = ["neighbourhood_cleansed", "property_type", "room_type", "host_id", "amenities", "price", "minimum_nights"]
 
 
 def _long(df: DataFrame, report: str, keys: list[str], measures: list[str]) -> DataFrame:
@@ -38,17 +32,11 @@ def neighbourhood_report_job(spark: SparkSession, folder: str) -> DataFrame:
     (report, property_type, room_type, measure, value).
     """
     out = work_folder(spark, "neighbourhood_report")
-    cur = current_rows(listings(spark, folder), REPORT_INPUT)
-    area = materialize(cur.filter(F.col("neighbourhood_cleansed") == F.lit(ANALYSIS_NEIGHBOURHOOD)), "report-area")
+    area = materialize(analysis(spark, folder, [*REPORT_COLUMNS, *FOREST_COLUMNS, *FOREST_PREDICTORS]), "report-area")
     profiling.missing_profile(area).write.parquet(os.path.join(out, "missing_profile"))
     profiling.outlier_counts(area).write.parquet(os.path.join(out, "outlier_counts"))
-    filled = imputation.chained_forest_fill(
-        forest_input(area), "id", FOREST_COLUMNS, FOREST_PREDICTORS, iterations=1, trees=5
-    )
-    rest = area.select("id", "property_type", "room_type", "host_id", "amenities", "price", "minimum_nights")
-    ready = filled.select("id", *[c for c in FOREST_COLUMNS if not c.endswith("_days")]).join(rest, "id").withColumn(
-        "price", parse_price("price")
-    )
+    filled = fill_listings(area)
+    ready = materialize(filled.select("id", *FOREST_COLUMNS).join(area.select("id", *REPORT_COLUMNS), "id"), "report-ready")
     tables = {
         "price_by_type": (reports.price_by_type(ready), ["property_type"], ["n", "avg_price"]),
         "min_nights_top_types": (reports.min_nights_top_types(ready), ["property_type"], ["avg_min_nights"]),

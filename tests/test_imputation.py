@@ -1,49 +1,120 @@
-"""Gap filling: observed cells stay, gaps get filled, values come from the data."""
+"""Gap filling: observed cells stay, fills come from the data, and models are chosen as they should be."""
 
+import hashlib
 import random
+from datetime import date
 
-from pyspark.sql import functions as F
+import numpy as np
+import pytest
 
-from rentscope.operators import imputation
+from rentscope.operators import imputation, smoothing
+from rentscope.plans import imputation as queries
 
 
-def test_forecast_fill_known_series(spark):
-    rows = [(1, r, float(v) if v is not None else None) for r, v in enumerate([10, 12, None, 16, 18, 20, 22, None])]
-    rows += [(2, 0, None), (2, 1, 5.0), (2, 2, None)]
-    rows += [(3, 0, None)]
-    df = spark.createDataFrame(rows, "id long, r long, x double")
-    out = {(r.id, r.r): r for r in imputation.forecast_fill(df, "id", "r", "x").collect()}
-    for (i, rr, v) in rows:
-        if v is not None:
-            assert out[(i, rr)].x == v and out[(i, rr)].x_filled is False
-    assert out[(1, 2)].x_filled and out[(1, 7)].x_filled
-    # Five one-step errors admit only simple smoothing under AICc: a flat forecast above the last gap.
-    assert out[(1, 2)].x == out[(1, 7)].x and out[(1, 2)].x > 16
-    assert out[(1, 2)].x_model == "ANN"
-    assert out[(2, 0)].x == 5.0 and out[(2, 2)].x == 5.0  # one observation: its level
-    assert out[(3, 0)].x is None and out[(3, 0)].x_filled is False
+def _months(values):
+    return [(date(2020 + n // 12, n % 12 + 1, 1), v) for n, v in enumerate(values)]
 
 
-def test_chained_forest_keeps_observed_and_fills_gaps(spark):
+def test_a_trend_wins_where_there_is_one():
+    rng = np.random.default_rng(1)
+    rising = 10 + 3.0 * np.arange(40) + rng.normal(0, 1, 40)
+    found = smoothing.choose_model(rising)
+    assert found["model"] == "trend" and found["level"] + found["slope"] == pytest.approx(130, abs=3)
+    assert smoothing.choose_model(10 + rng.normal(0, 1, 40))["model"] == "level"
+    assert smoothing.choose_model(np.full(9, 4.0))["aicc"] is None and smoothing.choose_model(np.full(9, 4.0))["model"] == "level"
+    assert smoothing.choose_model(np.arange(9.0))["model"] == "trend" and smoothing.choose_model(np.arange(4.0)) is None
+
+
+@pytest.mark.parametrize("model", ["level", "trend"])
+def test_no_random_parameters_fit_better(model):
+    rng = np.random.default_rng(7)
+    for y in (rng.poisson(4, 60).astype(float), np.cumsum(rng.normal(0, 2, 30)), rng.poisson(0.3, 12).astype(float)):
+        best = smoothing.fit_model(y, model)
+        k, n = smoothing._PARAMETERS[model], len(y)
+        for _ in range(3000):
+            a = rng.random()
+            b = a * rng.random() if model == "trend" else 0.0
+            level, slope, total = y[0] + rng.normal(0, 1), rng.normal(0, 0.5) if model == "trend" else 0.0, 0.0
+            for value in y:
+                level += slope
+                error = value - level
+                level, slope, total = level + a * error, slope + b * error, total + error**2
+            aicc = n * np.log(total / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
+            assert best["aicc"] <= aicc + 0.5
+
+
+def test_forecast_fill(spark):
+    rows = [("a", m, 100.0 + 10 * n) for n, (m, _) in enumerate(_months([0] * 12))]
+    gaps = [("a", date(2020, 6, 9), None), ("a", date(2021, 5, 1), None), ("a", None, None), ("b", date(2020, 1, 1), None), (None, None, None)]
+    df = spark.createDataFrame(rows + gaps, "place string, since date, x double")
+    found = {(r.place, r.since): r for r in imputation.forecast_fill(df, "place", "since", "x").collect()}
+    assert all(found[r[:2]].x == r[2] and not found[r[:2]].x_filled and found[r[:2]].x_model is None for r in rows)
+    assert found["a", date(2020, 6, 9)].x == pytest.approx(150) and found["a", date(2020, 6, 9)].x_model == "trend"
+    # After the last month comes the forecast for the next; without month or series, the mean.
+    assert found["a", date(2021, 5, 1)].x == pytest.approx(220)
+    assert [(found[k].x, found[k].x_model) for k in (("a", None), ("b", date(2020, 1, 1)), (None, None))] == [(pytest.approx(155), "mean")] * 3
+
+
+@pytest.fixture(scope="module")
+def gappy():
     rnd = random.Random(11)
     rows = []
     for i in range(300):
         a = float(rnd.randint(1, 6))
-        x = a * 2 + rnd.random()
-        y = None if rnd.random() < 0.2 else x + a
-        x = None if rnd.random() < 0.2 else x
-        rows.append((i, x, y, a, float(rnd.randint(0, 90))))
-    rows.append((999, None, None, 3.0, 1.0))  # every column missing
-    df = spark.createDataFrame(rows, "id long, x double, y double, a double, b double")
-    out = {r.id: r for r in imputation.chained_forest_fill(df, "id", ["x", "y"], ["a", "b"], iterations=1, trees=5).collect()}
-    observed_x = {r[1] for r in rows if r[1] is not None}
-    for i, x, y, a, b in rows:
-        r = out[i]
-        if x is not None:
-            assert r.x == x and not r._miss_x
-        else:
-            assert r.x in observed_x and r._miss_x
-        if y is not None:
-            assert r.y == y
-        assert r.y is not None
-    assert len(out) == len(rows)
+        x = int(a * 20 + rnd.random() * 5)
+        rows.append((i, None if rnd.random() < 0.2 else x, None if rnd.random() < 0.2 else x + a, a, None))
+    return [*rows, (999, None, float("nan"), 3.0, None)]
+
+
+def test_chained_forests_keep_observed_values_and_follow_the_others(spark, gappy, monkeypatch):
+    df = spark.createDataFrame(gappy, "id long, x int, y double, a double, empty double")
+    found = {r.id: r for r in imputation.chained_forest_fill(df, "id", ["x", "y", "empty"], ["a"]).collect()}
+    again = {r.id: r for r in imputation.chained_forest_fill(df.repartition(5), "id", ["x", "y", "empty"], ["a"]).collect()}
+    assert found == again and len(found) == len(gappy)
+    seen = {r[1] for r in gappy}
+    for i, x, y, a, _ in gappy:
+        r = found[i]
+        assert r._miss_x == (x is None) and r.x in seen - {None} and (x is None or r.x == x and r._spread_x == 0)
+        assert y is None or np.isnan(y) or r.y == y
+        assert r.y is not None and r.empty is None and r._miss_empty
+    errors = [abs(found[i].x - a * 20 - 2) for i, x, _, a, _ in gappy if x is None]
+    assert np.mean(errors) < 8  # The column's own spread is about 34.
+    monkeypatch.setattr(imputation, "BLOCK_ROWS", 100)
+    assert imputation.chained_forest_fill(df, "id", ["x", "y"], ["a"]).filter("x is null or y is null").count() == 0
+
+
+def test_agreement_tells_runs_that_differ(spark):
+    rng = np.random.default_rng(3)
+    alike, apart = rng.normal(0, 1, (5, 20)), rng.normal(0, 1, (5, 20)) + 10 * np.arange(5)[:, None]
+    rows = [(n + 1, np.stack([alike[n], apart[n], np.zeros(20)], axis=1).ravel().tolist()) for n in range(5)]
+    found = {r.column: r.r_hat for r in imputation.agreement(spark.createDataFrame(rows, "set int, sums array<double>"), ["alike", "apart", "full"]).collect()}
+    assert found["alike"] < 1.3 and found["apart"] > 3 and found["full"] is None
+
+
+def test_both_queries_fill_a_gap_alike_and_hidden_values_are_counted(spark, folder_sf001):
+    filled = queries.impute_chained_forest(spark, folder_sf001).toPandas()
+    assert filled.filter(regex="^(?!.*_spread$)").notna().all().all()
+    rows = queries.analysis(spark, folder_sf001, [*queries.FOREST_COLUMNS, *queries.FOREST_PREDICTORS, "room_type"])
+    again = queries.fill_listings(rows).toPandas()
+    key = ["id", *queries.FOREST_COLUMNS]
+    assert filled[key].sort_values("id").reset_index(drop=True).equals(again[key].sort_values("id").reset_index(drop=True))
+    check = {r.column: r for r in queries.imputation_check_job(spark, folder_sf001).collect()}
+    for c in queries.FOREST_COLUMNS:
+        known = filled.loc[~filled[f"{c}_was_missing"], "id"]
+        hidden = sum(hashlib.md5(f"{c}:{i}".encode()).hexdigest()[0] == "0" for i in known)
+        assert (check[c].known, check[c].hidden) == (len(known), hidden)
+    assert check["review_scores_rating"].rmse < check["review_scores_rating"].median_rmse
+
+
+def test_pooled_regression(spark, folder_sf001):
+    found = {r.term: r for r in queries.imputed_price_regression_job(spark, folder_sf001).collect()}
+    assert len(found) == 6 and all(r.rows > r.complete_rows for r in found.values())
+    assert found["accommodates"].estimate == pytest.approx(found["accommodates"].complete_estimate, abs=5 * found["accommodates"].std_error)
+
+
+def test_first_reviews_ahead(spark, folder_sf001):
+    found = queries.new_listing_forecast_job(spark, folder_sf001).toPandas()
+    assert (found.groupby("neighbourhood_cleansed")["month"].agg(["min", "max", "count"]) == [date(2026, 12, 1), date(2027, 5, 1), 6]).all().all()
+    fitted = found[found["months"] >= 5]
+    assert fitted["forecast"].notna().all() and set(fitted["model"]) <= {"level", "trend"}
+    assert found.loc[found["months"] < 5, ["model", "aicc", "forecast"]].isna().all().all()
