@@ -112,6 +112,36 @@ def f_upper(f: float, d1: float, d2: float) -> float | None:
     return regularized_beta(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 
+def binomial_at_least(k: int, n: int, p: float) -> float:
+    """Probability of at least ``k`` successes in ``n`` trials of probability ``p``."""
+    return 1.0 if k <= 0 else regularized_beta(k, n - k + 1, p)
+
+
+def binomial_interval(k: int, n: int, level: float = 0.95) -> tuple[float, float]:
+    """Exact (Clopper-Pearson) confidence interval of the success probability for ``k`` of ``n`` successes."""
+    tail = (1.0 - level) / 2.0
+
+    def solve(successes: int, wanted: float) -> float:
+        low, high = 0.0, 1.0
+        for _ in range(100):
+            middle = (low + high) / 2.0
+            low, high = (middle, high) if binomial_at_least(successes, n, middle) < wanted else (low, middle)
+        return (low + high) / 2.0
+
+    return (0.0 if k == 0 else solve(k, tail)), (1.0 if k == n else solve(k + 1, 1.0 - tail))
+
+
+def chi_square_upper(x: float, df: int) -> float:
+    """Upper tail probability of the chi-square distribution with a whole number of degrees of freedom."""
+    half = x / 2.0
+    tail, at = (math.erfc(math.sqrt(half)), 1) if df % 2 else (math.exp(-half), 2)
+    while at < df:
+        # Two more degrees of freedom add one term.
+        tail += math.exp(at / 2.0 * math.log(half) - half - math.lgamma(at / 2.0 + 1.0)) if half > 0 else 0.0
+        at += 2
+    return tail
+
+
 def _t_two_sided_batch(t: pd.Series, df: pd.Series) -> pd.Series:
     out = [t_two_sided(None if pd.isna(a) else float(a), None if pd.isna(b) else float(b)) for a, b in zip(t, df)]
     return pd.Series(out, dtype="float64")

@@ -8,10 +8,11 @@ is cut. A pruned tree is scored as a column expression that routes each row
 to its full-tree leaf, joined with a small (leaf, complexity) -> class table,
 so scoring and cross-validated errors stay distributed.
 
-MLlib bins continuous features (``max_bins``) and has no surrogate splits, so
-``fill_gaps`` puts the middle value of the training rows (for text the most
-frequent one) into gaps, in fitting and scoring alike. That value lies on the
-side of the first split that holds most rows.
+MLlib bins continuous features (``max_bins``) and needs complete rows, so gaps
+hold the middle value of the column (for text the most frequent one) while splits
+are searched. Then every split remembers its larger side. A row with a gap in the
+split's column goes there, in scoring and in the counts of the tree, which come from
+sending the training rows down once more.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ class Node:
     num_categories: int
     depth: int = 0
     parent: int | None = None
+    #: Where rows go that have no value for the split.
+    gaps_left: bool = False
 
     @property
     def n(self) -> float:
@@ -74,9 +77,9 @@ class Tree:
         return [] if n.left < 0 else [n.left, n.right]
 
 
-def fill_gaps(df: DataFrame, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
-    """``df`` with gaps filled by the median (text: the most frequent value) of ``train``; NaN is a gap."""
-    typical = train.agg(
+def fill_gaps(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """``df`` with gaps filled by the column's median (text: the most frequent value); NaN is a gap."""
+    typical = df.agg(
         *[F.percentile_approx(nan_to_null(c), 0.5, 10_000).alias(c) for c in numeric],
         *[F.mode(c, True).alias(c) for c in categorical],
     ).first()
@@ -112,15 +115,16 @@ def grow(
     least: float = 0.0,
     seed: int = 699,
 ) -> Tree:
-    """Grow a Gini tree on complete rows of ``df`` and return its node table with pruning complexities.
+    """Grow a Gini tree on all rows of ``df`` and return its node table with pruning complexities.
 
     ``max_bins`` limits the thresholds tried per number; it is raised to the
     number of levels of a text column that has more. Branches that pruning at
     ``least`` removes in any case are left behind in the saved model.
     """
+    rows = fill_gaps(df, numeric, categorical)
     idx_cols = [f"_{c}_idx" for c in categorical]
     indexers = [
-        StringIndexer(inputCol=c, outputCol=o, stringOrderType="alphabetAsc", handleInvalid="keep").fit(df)
+        StringIndexer(inputCol=c, outputCol=o, stringOrderType="alphabetAsc", handleInvalid="keep").fit(rows)
         for c, o in zip(categorical, idx_cols)
     ]
     max_bins = max(max_bins, *(len(ix.labels) + 1 for ix in indexers)) if indexers else max_bins
@@ -133,15 +137,14 @@ def grow(
             minInstancesPerNode=max(1, round(min_split / 3)), maxBins=max_bins, seed=seed,
         ),
     ]
-    model = Pipeline(stages=stages).fit(df)
+    model = Pipeline(stages=stages).fit(rows)
     cats = {c: list(ix.labels) for c, ix in zip(categorical, indexers)}
     label_levels = list(model.stages[-2].labels)
     tree_model = model.stages[-1]
     path = os.path.join(work, "tree")
     tree_model.save(path)
-    rows = _worth_splitting(df.sparkSession.read.parquet(os.path.join(path, "data")), least).collect()
     nodes: dict[int, Node] = {}
-    for r in rows:
+    for r in _worth_splitting(df.sparkSession.read.parquet(os.path.join(path, "data")), least).collect():
         split = r["split"]
         num_cat = split["numCategories"]
         vals = list(split["leftCategoriesOrThreshold"] or [])
@@ -157,6 +160,7 @@ def grow(
             node.left = node.right = -1
     tree = Tree(nodes, [*numeric, *categorical], cats, list(classes))
     _link(tree)
+    _count_again(tree, df, label)
     _collapse_small(tree, min_split)
     tree.cut_at = _weakest_links(tree)
     return tree
@@ -172,6 +176,22 @@ def _link(tree: Tree) -> None:
             stack.append((c, depth + 1, nid))
 
 
+def _count_again(tree: Tree, df: DataFrame, label: str) -> None:
+    """Send gaps to the larger side of each split, and count the classes of ``df`` that way."""
+    for node in tree.nodes.values():
+        if node.left >= 0:
+            node.gaps_left = tree.nodes[node.left].n >= tree.nodes[node.right].n
+    # One row per leaf and class.
+    counts = df.groupBy(leaf_column(tree).alias("leaf"), F.col(label).alias("label")).count().collect()
+    for node in tree.nodes.values():
+        node.counts = [0.0] * len(tree.classes)
+    for r in counts:
+        nid = r["leaf"]
+        while nid is not None:
+            tree.nodes[nid].counts[tree.classes.index(r["label"])] += r["count"]
+            nid = tree.nodes[nid].parent
+
+
 def _collapse_small(tree: Tree, min_split: int) -> None:
     for node in tree.nodes.values():
         if node.left >= 0 and node.n < min_split:
@@ -243,7 +263,7 @@ def pruned_leaf(tree: Tree, leaf: int, cp: float) -> int:
 
 
 def leaf_column(tree: Tree) -> Column:
-    """Column expression routing each row to its full-tree leaf id."""
+    """Column expression routing each row to its full-tree leaf id; a gap goes to the larger side of the split."""
 
     def goes_left(node: Node) -> Column:
         name = tree.features[node.feature]
@@ -260,7 +280,10 @@ def leaf_column(tree: Tree) -> Column:
         node = tree.nodes[nid]
         if node.left < 0:
             return F.lit(nid)
-        return F.when(goes_left(node), build(node.left)).otherwise(build(node.right))
+        value = F.col(tree.features[node.feature])
+        missing = value.isNull() | F.isnan(value.cast("double")) if node.num_categories < 0 else value.isNull()
+        left = F.when(missing, F.lit(node.gaps_left)).otherwise(goes_left(node))
+        return F.when(left, build(node.left)).otherwise(build(node.right))
 
     return build(0)
 

@@ -61,16 +61,21 @@ def instant_book_bayes_job(spark: SparkSession, folder: str) -> DataFrame:
     ).select("rows", "correct", F.try_divide(F.col("correct"), F.col("rows")).cast("double").alias("accuracy"))
 
 
+def judged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """``id, split, instant_bookable, predicted`` of all rows, predicted by the model of the training rows."""
+    rows = bayes_rows(spark, folder).cache()
+    model = bayes.fit(rows.filter(F.col("split") == "train"), "instant_bookable", BAYES_FEATURES, LABELS)
+    pred = bayes.predict(bayes.scores(model, rows, "id", BAYES_FEATURES, LABELS), "id", "t", "f")
+    return rows.select("id", "split", "instant_bookable").join(pred.select("id", "predicted"), "id")
+
+
 def bayes_confusion_report(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts and measures of predicted instant booking per split, ``'f'`` as the positive class.
 
     Training rows are predicted by the model that they trained, so the gap
     between the two rows shows how far it overfits.
     """
-    rows = bayes_rows(spark, folder).cache()
-    model = bayes.fit(rows.filter(F.col("split") == "train"), "instant_bookable", BAYES_FEATURES, LABELS)
-    pred = bayes.predict(bayes.scores(model, rows, "id", BAYES_FEATURES, LABELS), "id", "t", "f")
-    judged = rows.select("id", "split", "instant_bookable").join(pred.select("id", "predicted"), "id").cache()
+    judged = judged_rows(spark, folder).cache()
     # One aggregate per split, so a split without rows has a report too.
     train, valid = (
         confusion_report(judged.filter(F.col("split") == split), "instant_bookable", "predicted", positive="f")

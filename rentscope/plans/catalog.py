@@ -1,114 +1,27 @@
-"""Every query of the library by name, for the command line and the tests."""
+"""Every query of the library by name: the functions of this package that take ``(spark, folder)``."""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import bayes, charts, exports, features, imputation, neighbours, prices, profiles, regression, report_job, reports, segments, snapshots, streams, text, trees
+from rentscope.plans import (
+    bayes, charts, evaluation, exports, features, imputation, neighbours, prices, profiles, regression, report_job, reports,
+    segments, snapshots, streams, text, trees,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = [
+    bayes, charts, evaluation, exports, features, imputation, neighbours, prices, profiles, regression, report_job, reports,
+    segments, snapshots, streams, text, trees,
+]
+
 QUERIES: dict[str, Query] = {
-    "price_by_type": reports.price_by_type,
-    "min_nights_top_types": reports.min_nights_top_types,
-    "scores_and_amenities": reports.scores_and_amenities,
-    "internet_by_type": reports.internet_by_type,
-    "pets_by_type_and_room": reports.pets_by_type_and_room,
-    "host_listing_counts": reports.host_listing_counts,
-    "superhost_room_crosstab": reports.superhost_room_crosstab,
-    "top_priced_listings": reports.top_priced_listings,
-    "accommodates_level_counts": reports.accommodates_level_counts,
-    "district_summary": reports.district_summary,
-    "amenity_flags": reports.amenity_flags,
-    "encode_property_types": reports.encode_property_types,
-    "align_scenario_levels": reports.align_scenario_levels,
-    "restrict_neighbourhood": reports.restrict_neighbourhood,
-    "missing_profile": profiles.missing_profile,
-    "missing_counts": profiles.missing_counts,
-    "complete_columns": profiles.complete_columns,
-    "column_kinds": profiles.column_kinds,
-    "cardinality_profile": profiles.cardinality_profile,
-    "tukey_fences": profiles.tukey_fences,
-    "outlier_counts": profiles.outlier_counts,
-    "column_summary": profiles.column_summary,
-    "box_stats": charts.box_stats,
-    "stacked_counts": charts.stacked_counts,
-    "density_by_group": charts.density_by_group,
-    "grouped_bar_values": charts.grouped_bar_values,
-    "facet_proportions": charts.facet_proportions,
-    "map_markers": charts.map_markers,
-    "clean_listing_snapshots": snapshots.clean_listing_snapshots,
-    "upsert_current_listings": snapshots.upsert_current_listings,
-    "late_snapshot_rows": snapshots.late_snapshot_rows,
-    "delisted_listings": snapshots.delisted_listings,
-    "host_portfolio_changes": snapshots.host_portfolio_changes,
-    "neighbourhood_rating_drift": snapshots.neighbourhood_rating_drift,
-    "fill_from_history_job": snapshots.fill_from_history_job,
-    "listing_history_job": snapshots.listing_history_job,
-    "unknown_neighbourhoods": snapshots.unknown_neighbourhoods,
-    "train_valid_split": features.train_valid_split,
-    "standardize_features": features.standardize_features,
-    "zscore_features": features.zscore_features,
-    "rating_bins": features.rating_bins,
-    "correlation_matrix": features.correlation_matrix,
-    "welch_screen": features.welch_screen,
-    "ols_fit": regression.ols_fit,
-    "ols_summary": regression.ols_summary,
-    "ols_predict": regression.ols_predict,
-    "regression_accuracy": regression.regression_accuracy,
-    "price_regression_job": regression.price_regression_job,
-    "sums_of_squares": regression.sums_of_squares,
-    "regression_diagnostics": regression.regression_diagnostics,
-    "backward_eliminate": regression.backward_eliminate,
-    "typed_price_regression": regression.typed_price_regression,
-    "price_index_job": prices.price_index_job,
-    "amenity_price_job": prices.amenity_price_job,
-    "knn_join": neighbours.knn_join,
-    "knn_classify": neighbours.knn_classify,
-    "knn_accuracy_sweep": neighbours.knn_accuracy_sweep,
-    "confusion_report": neighbours.confusion_report,
-    "amenity_knn_job": neighbours.amenity_knn_job,
-    "scenario_neighbours": neighbours.scenario_neighbours,
-    "scenario_neighbour_records": neighbours.scenario_neighbour_records,
-    "naive_bayes_fit": bayes.naive_bayes_fit,
-    "naive_bayes_predict": bayes.naive_bayes_predict,
-    "naive_bayes_posterior": bayes.naive_bayes_posterior,
-    "instant_book_bayes_job": bayes.instant_book_bayes_job,
-    "bayes_confusion_report": bayes.bayes_confusion_report,
-    "what_if_scoring_job": bayes.what_if_scoring_job,
-    "tokenize_overviews": text.tokenize_overviews,
-    "remove_stop_words": text.remove_stop_words,
-    "word_frequencies": text.word_frequencies,
-    "stem_vocabulary": text.stem_vocabulary,
-    "word_frequency_job": text.word_frequency_job,
-    "load_csv_exports": exports.load_csv_exports,
-    "quarantine_csv_records": exports.quarantine_csv_records,
-    "csv_export_audit": exports.csv_export_audit,
-    "hosts_with_exports": exports.hosts_with_exports,
-    "append_exports_to_snapshots": exports.append_exports_to_snapshots,
-    "stream_csv_exports": streams.stream_csv_exports,
-    "stream_current_listings": streams.stream_current_listings,
-    "kmeans_fit": segments.kmeans_fit,
-    "kmeans_elbow": segments.kmeans_elbow,
-    "assign_clusters": segments.assign_clusters,
-    "cluster_composition": segments.cluster_composition,
-    "cluster_scatter": segments.cluster_scatter,
-    "cluster_profile": segments.cluster_profile,
-    "listing_segments_job": segments.listing_segments_job,
-    "tree_fit": trees.tree_fit,
-    "tree_nodes": trees.tree_nodes,
-    "tree_complexity_table": trees.tree_complexity_table,
-    "tree_cp_sweep": trees.tree_cp_sweep,
-    "tree_predict": trees.tree_predict,
-    "tree_confusion_report": trees.tree_confusion_report,
-    "rating_tree_job": trees.rating_tree_job,
-    "impute_review_dates_forecast": imputation.impute_review_dates_forecast,
-    "impute_chained_forest": imputation.impute_chained_forest,
-    "imputation_agreement": imputation.imputation_agreement,
-    "imputation_check_job": imputation.imputation_check_job,
-    "imputed_price_regression_job": imputation.imputed_price_regression_job,
-    "new_listing_forecast_job": imputation.new_listing_forecast_job,
-    "neighbourhood_report_job": report_job.neighbourhood_report_job,
+    name: found
+    for module in _MODULES
+    for name, found in inspect.getmembers(module, inspect.isfunction)
+    if found.__module__ == module.__name__ and not name.startswith("_") and list(inspect.signature(found).parameters) == ["spark", "folder"]
 }

@@ -48,7 +48,8 @@ def knn_join(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("query_id").alias("id"), "rank", "neighbour_id", "distance")
 
 
-def _predictions(spark: SparkSession, folder: str, ks) -> DataFrame:
+def predictions(spark: SparkSession, folder: str, ks) -> DataFrame:
+    """``query_id, k, predicted, share, actual`` of every validation listing, for each number of neighbours in ``ks``."""
     rows, found = _search(spark, folder, max(ks))
     votes = neighbours.vote(found, rows, "label", ks=ks)
     actual = rows.filter(F.col("split") == "valid").select(F.col("id").alias("query_id"), F.col("label").alias("actual"))
@@ -57,7 +58,7 @@ def _predictions(spark: SparkSession, folder: str, ks) -> DataFrame:
 
 def knn_classify(spark: SparkSession, folder: str) -> DataFrame:
     """TV-or-Wifi prediction of each validation listing by its six nearest training listings."""
-    pred = _predictions(spark, folder, [6])
+    pred = predictions(spark, folder, [6])
     return pred.select(F.col("query_id").alias("id"), "actual", "predicted", "share")
 
 
@@ -67,17 +68,17 @@ def _accuracy(pred: DataFrame) -> DataFrame:
 
 def knn_accuracy_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Validation accuracy for every k from 1 to 12, from one search at k = 12."""
-    return _accuracy(_predictions(spark, folder, list(range(1, 13))))
+    return _accuracy(predictions(spark, folder, list(range(1, 13))))
 
 
 def amenity_knn_job(spark: SparkSession, folder: str) -> DataFrame:
     """Scale six listing numbers, predict TV or Wifi by nearest neighbours, and report accuracy for k = 3 and 6."""
-    return _accuracy(_predictions(spark, folder, [3, 6]))
+    return _accuracy(predictions(spark, folder, [3, 6]))
 
 
 def confusion_report(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts and measures of six-neighbour predictions, false as the positive class."""
-    return neighbours.confusion_report(_predictions(spark, folder, [6]), "actual", "predicted", positive=False)
+    return neighbours.confusion_report(predictions(spark, folder, [6]), "actual", "predicted", positive=False)
 
 
 def _scenario_search(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from rentscope.functions.columns import flag, nan_to_null
-from rentscope.operators import trees
+from rentscope.operators import evaluation, trees
 from rentscope.operators.features import RATING_LABELS, bin_column, equal_frequency_cuts
 from rentscope.operators.split import train_valid_split
 from rentscope.plans.common import analysis
@@ -37,7 +37,7 @@ CP_GRID = [round(0.01 * i, 2) for i in range(1, 11)]
 
 
 def tree_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """All analysis rows with a rating: its class, the predictors with gaps filled from training rows, and the split."""
+    """All analysis rows with a rating: its class, the predictors and the split."""
     rows = analysis(spark, folder, [*TREE_NUMERIC, *TREE_CATEGORICAL, "review_scores_rating"])
     rows = rows.withColumns({
         "review_scores_rating": nan_to_null("review_scores_rating"),
@@ -47,9 +47,7 @@ def tree_rows(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     cuts = equal_frequency_cuts(rows, "review_scores_rating", len(RATING_LABELS))
     rows = rows.withColumn("rating_class", bin_column("review_scores_rating", cuts, RATING_LABELS))
-    rows = train_valid_split(rows.filter(F.col("rating_class").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
-    filled = trees.fill_gaps(rows, rows.filter(F.col("split") == "train"), TREE_NUMERIC, TREE_CATEGORICAL)
-    return filled.persist(StorageLevel.MEMORY_AND_DISK)
+    return train_valid_split(rows.filter(F.col("rating_class").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _grow(spark: SparkSession, train: DataFrame) -> trees.Tree:
@@ -167,6 +165,11 @@ def tree_confusion_report(spark: SparkSession, folder: str) -> DataFrame:
     return every.withColumn("actual_rows", F.sum("rows").over(Window.partitionBy("split", "actual")))
 
 
+def tree_class_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating class against the other two, per split: what the tree finds of it, and how often its verdict is right."""
+    return evaluation.class_measures(tree_confusion_report(spark, folder), "split", RATING_LABELS)
+
+
 def rating_tree_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bin ratings, grow the tree, choose the complexity of least cross-validated error, and evaluate it."""
     rows, train, tree = _fitted(spark, folder)

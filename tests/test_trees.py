@@ -48,7 +48,7 @@ def test_gaps_are_filled_and_small_branches_left_out(spark):
     df = spark.createDataFrame(
         [(1, 1.0, "a"), (2, None, "b"), (4, nan, "b"), (None, 5.0, None), (9, 6.0, "c")], "n int, x double, cat string"
     )
-    filled = [tuple(r) for r in trees.fill_gaps(df, df, ["n", "x"], ["cat"]).collect()]
+    filled = [tuple(r) for r in trees.fill_gaps(df, ["n", "x"], ["cat"]).collect()]
     assert filled == [(1, 1.0, "a"), (2, 5.0, "b"), (4, 5.0, "b"), (2, 5.0, "b"), (9, 6.0, "c")]
     planted = _planted(spark, 900, noise=0.25)
     full, small = (
@@ -60,6 +60,31 @@ def test_gaps_are_filled_and_small_branches_left_out(spark):
         assert trees.pruned_leaves(small, cp) == trees.pruned_leaves(full, cp)
 
 
+def test_a_gap_goes_to_the_larger_side(spark):
+    # A tree made by hand: x <= 5 has 30 rows on the left and 10 on the right, and the right is cut by text.
+    node = trees.Node
+    nodes = {
+        0: node(0, [20.0, 20.0], 1, 2, 0, 5.0, set(), -1, gaps_left=True),
+        1: node(1, [20.0, 10.0], -1, -1, -1, None, set(), -1, 1, 0),
+        2: node(2, [0.0, 10.0], 3, 4, 1, None, {0}, 2, 1, 0, gaps_left=False),
+        3: node(3, [0.0, 2.0], -1, -1, -1, None, set(), -1, 2, 2),
+        4: node(4, [0.0, 8.0], -1, -1, -1, None, set(), -1, 2, 2),
+    }
+    tree = trees.Tree(nodes, ["x", "cat"], {"cat": ["a", "b"]}, ["hi", "lo"])
+    rows = [(1.0, "a", 1), (None, "a", 1), (float("nan"), "a", 1), (9.0, "a", 3), (9.0, "b", 4), (9.0, None, 4)]
+    df = spark.createDataFrame(rows, "x double, cat string, want int")
+    assert all(r.leaf == r.want for r in df.withColumn("leaf", trees.leaf_column(tree)).collect())
+
+
+def test_splits_remember_their_larger_side_and_count_gaps_there(spark):
+    df = _planted(spark).withColumn("x", F.when(F.col("id") % 5 > 0, F.col("x")))
+    tree = trees.grow(df, "label", ["x", "z"], ["cat"], ["hi", "lo"], tempfile.mkdtemp(prefix="tree-"), min_split=20)
+    leaves = {(r.leaf, r.label): r["count"] for r in df.groupBy(trees.leaf_column(tree).alias("leaf"), "label").count().collect()}
+    for leaf in trees.full_leaves(tree):
+        assert [leaves.get((leaf, c), 0) for c in tree.classes] == tree.nodes[leaf].counts
+    assert tree.root.n == df.count() and any(n.left >= 0 and tree.features[n.feature] == "x" for n in tree.nodes.values())
+
+
 def test_every_rated_listing_is_predicted(spark, folder_sf001):
     rows = rating_queries.tree_confusion_report(spark, folder_sf001).toPandas()
     assert len(rows) == 18
