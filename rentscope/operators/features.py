@@ -35,6 +35,20 @@ def scaled(c: str, mean: float | None, sd: float | None) -> F.Column:
     return (v - F.lit(float(mean))) / F.lit(float(sd))
 
 
+def fill_from_alike(df: DataFrame, cols: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """``df`` with gaps (null or NaN) of number columns filled by the median of rows with the same ``group`` values.
+
+    Where no such row has a value, the median of all rows is taken; a column without any value becomes 0.
+    """
+    number = {c: F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in cols}
+    medians = lambda: [F.percentile_approx(number[c], 0.5, 1000).alias(f"_alike{i}") for i, c in enumerate(cols)]
+    overall = df.agg(*medians()).first()
+    alike = df.groupBy(*[F.col(g).alias(f"_{g}") for g in group]).agg(*medians())
+    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group]
+    filled = {c: F.coalesce(number[c], F.col(f"_alike{i}"), F.lit(overall[i]), F.lit(0.0)) for i, c in enumerate(cols)}
+    return df.join(alike, same, "left").select(*[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns])
+
+
 def standardize(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
     """Scale ``cols`` of ``df`` by the mean and sample SD of ``fit_on`` (``df`` itself by default)."""
     stats = scaling_stats(df if fit_on is None else fit_on, cols)

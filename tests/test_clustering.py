@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentscope.operators import clustering
+from rentscope.operators import clustering, features
+from rentscope.plans import segments
 
 
 def test_known_costs(spark):
@@ -50,3 +51,46 @@ def test_starts_run_until_they_converge(spark):
     means = np.array([x[nearest == j].mean() for j in range(6)])
     assert np.allclose(means, centres.ravel(), atol=1e-4)
     assert total == pytest.approx(((x - centres.ravel()[nearest]) ** 2).sum())
+
+
+def test_far_apart_starts_cost_less_than_random_ones():
+    rng = np.random.default_rng(2)
+    points = np.concatenate([rng.normal(c, 0.1, (200 if c else 2000, 2)) for c in (0, 5, 9, 14)])
+    cost = lambda centres: ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
+    far = [cost(c) for c in clustering._far_apart(points, 4, 50, rng)]
+    random_rows = [cost(points[rng.integers(len(points), size=4)]) for _ in range(50)]
+    assert np.median(far) < np.median(random_rows) / 10
+
+
+def test_separation_equals_pairwise_distances(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(0, 1, (30, 2)), rng.normal(6, 1, (11, 2)), [[40.0, 40.0]]])
+    df = spark.createDataFrame([tuple(map(float, p)) for p in x], "a double, b double").repartition(3)
+    centres = np.array([[6.0, 6.0], [0.0, 0.0], [40.0, 40.0], [90.0, 90.0]])
+    got = {r.cluster: r for r in clustering.separation(df, ["a", "b"], {4: centres}).collect()}
+    own = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    apart = ((x[:, None] - x) ** 2).sum(axis=2)
+    assert len(got) == 3
+    for number, label in ((1, 1), (2, 0), (3, 2)):
+        mine = np.flatnonzero(own == label)
+        scores = []
+        for i in mine:
+            inside = apart[i, mine].sum() / max(len(mine) - 1, 1)
+            outside = min(apart[i, own == o].mean() for o in set(own) - {label})
+            scores.append((outside - inside) / max(inside, outside) if len(mine) > 1 else 0.0)
+        assert got[number].listings == len(mine) and got[number].silhouette == pytest.approx(np.mean(scores))
+        assert got[number].within_ss == pytest.approx(((x[mine] - x[mine].mean(axis=0)) ** 2).sum(), abs=1e-9)
+
+
+def test_gaps_are_filled_from_listings_alike(spark):
+    df = spark.createDataFrame([("a", 1.0, None), ("a", 3.0, None), ("a", None, None), ("b", float("nan"), None), (None, 9.0, None), (None, None, None)], "g string, x double, y int")
+    got = [(r.g or "", r.x, r.y) for r in features.fill_from_alike(df, ["x", "y"], ["g"]).collect()]
+    assert sorted(got) == [("", 9.0, 0.0), ("", 9.0, 0.0), ("a", 1.0, 0.0), ("a", 1.0, 0.0), ("a", 3.0, 0.0), ("b", 3.0, 0.0)]
+
+
+def test_every_current_listing_has_a_cluster(spark, folder_sf001):
+    ids = spark.read.parquet(f"{folder_sf001}/listings.parquet").select("id").distinct().count()
+    found = segments.assign_clusters(spark, folder_sf001)
+    assert found.count() == ids and found.filter("cluster is null").count() == 0
+    sizes = segments.segment_quality_job(spark, folder_sf001).groupBy("k").sum("listings").collect()
+    assert {r.k: r["sum(listings)"] for r in sizes} == dict.fromkeys(range(2, 11), ids)
