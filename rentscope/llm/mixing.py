@@ -9,8 +9,8 @@ takes its ``r``-th block and starts over when the blocks are used up, at most
 three times.
 
 A small source can get no slot at all in a large mix, and its last block is
-seldom full. So a source that is short of its target after the schedule goes on
-with its next blocks until it has all its words, the last block in part.
+seldom full. A source that is short of its target after the schedule gets further
+slots, spread evenly over the mix, for its next blocks, the last one in part.
 
 All of it is DataFrame work. Running totals are taken in two steps, per bucket
 of hash-ordered rows and then over the buckets' totals, so a source that holds
@@ -94,7 +94,7 @@ def _running_start(df: DataFrame, group: list[str], bucket: str, order: list[str
 
 
 def schedule(targets: DataFrame, total: int, block: int) -> DataFrame:
-    """The mix's slots: ``slot, source_no``."""
+    """The mix's slots: ``slot, source_no, turn`` (its place among its source's slots, from 0)."""
     spark = targets.sparkSession
     ends = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shares = (
@@ -111,39 +111,50 @@ def schedule(targets: DataFrame, total: int, block: int) -> DataFrame:
         .select(i.alias("slot"), (point - F.floor(point)).alias("point"))
         .withColumn("cell", F.floor(F.col("point") * CELLS))
     )
-    return slots.join(shares, "cell").filter("point >= low and point < high").select("slot", "source_no")
+    placed = slots.join(shares, "cell").filter("point >= low and point < high")
+    placed = placed.select("slot", "source_no", F.shiftright("slot", 12).alias("stretch"), F.lit(1).alias("one"))
+    return _running_start(placed, ["source_no"], "stretch", ["slot"], "one", "turn").select("slot", "source_no", "turn")
 
 
-def words_taken(targets: DataFrame, total: int, block: int) -> DataFrame:
-    """``source_no, words``: the words that the mix takes of each source, repeats counted.
+def filled_slots(targets: DataFrame, total: int, block: int) -> DataFrame:
+    """The mix: ``slot, source_no, block, words``, in order of ``slot``.
 
-    They are the source's first words, over and over: blocks are taken in order.
+    A source's turns take its blocks in order and start over after the last, MAX_PASSES
+    times at most. ``words`` is less than a block only in the last slot of a source that was
+    short of its target.
     """
-    slots = schedule(targets, total, block).groupBy("source_no").agg(F.count(F.lit(1)).alias("slots"))
     n_blocks = F.expr(f"(source_size + {block - 1}) div {block}")
-    return (
-        targets.filter("source_size > 0")
-        .join(slots, "source_no", "left")
-        .withColumn("n_blocks", n_blocks)
-        .withColumn("slots", F.least(F.coalesce("slots", F.lit(0)), F.col("n_blocks") * MAX_PASSES))
-        .withColumn("scheduled", F.expr(f"slots div n_blocks * source_size + least(slots % n_blocks * {block}, source_size)"))
-        .select("source_no", F.greatest("scheduled", F.round(F.coalesce("target", F.lit(0.0))).cast("bigint")).alias("words"))
+    sources = targets.filter("source_size > 0").select("source_no", "source_size", F.round("target").cast("bigint").alias("target"), n_blocks.alias("n_blocks"))
+    scheduled = (
+        schedule(targets, total, block)
+        .join(sources, "source_no")
+        .filter(F.col("turn") < F.col("n_blocks") * MAX_PASSES)
+        .select(F.col("slot").cast("double").alias("slot"), "source_no", "turn", (F.col("turn") % F.col("n_blocks")).alias("block"), F.lit(block).cast("long").alias("words"))
+        .checkpoint()
     )
+    # Words in the turns before this one.
+    before = F.expr(f"turn div n_blocks * source_size + least(turn % n_blocks * {block}, source_size)")
+    short = (
+        sources.join(scheduled.groupBy("source_no").agg(F.count(F.lit(1)).alias("turns")), "source_no", "left")
+        .withColumn("turn", F.coalesce("turns", F.lit(0).cast("long")))
+        .withColumn("lacking", F.col("target") - before)
+        .filter("lacking > 0")
+        # Every pass may end with a block that is not full.
+        .withColumn("turn", F.explode(F.sequence("turn", F.col("turn") + F.expr(f"lacking div {block}") + MAX_PASSES)))
+        .withColumn("lacking", F.col("target") - before)
+        .filter((F.col("lacking") > 0) & (F.col("turn") < F.col("n_blocks") * MAX_PASSES))
+    )
+    own = Window.partitionBy("source_no")
+    spread = (F.row_number().over(own.orderBy("turn")) - 0.5) / F.count(F.lit(1)).over(own) * F.lit(float(-(-total // block)))
+    # A source's last block counts as taken whole if all its words are.
+    whole = F.col("lacking") >= F.least(F.lit(block), F.expr(f"source_size - turn % n_blocks * {block}"))
+    words = F.when(whole, F.lit(block)).otherwise(F.col("lacking"))
+    more = short.select(spread.alias("slot"), "source_no", "turn", (F.col("turn") % F.col("n_blocks")).alias("block"), words.alias("words"))
+    return scheduled.union(more).drop("turn")
 
 
-def mix(docs: DataFrame, weights: Column | None = None, block_words: int | None = None) -> DataFrame:
-    """How many words the mix takes of every document.
-
-    Returns ``doc_id, size, source_size, target, taken``, one row per row of
-    ``docs``: its words, its source's words and target, and the words taken,
-    repeats counted, never over MAX_PASSES times ``size``. A missing text is
-    empty; an empty document or table gives zeros or no rows. Repeated rows are
-    documents of their own. The result depends on the rows alone, not on their
-    order or layout.
-
-    ``block_words``: words in a slot; without it, BLOCK_WORDS, or fewer if the
-    mix would have under SLOTS slots, so that small sources keep their share.
-    """
+def _laid_out(docs: DataFrame, weights: Column | None, block_words: int | None) -> tuple[DataFrame, DataFrame, int]:
+    """Every document with its stretch of its source's words, the slots of the mix, and the words in a block."""
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("place")).checkpoint()
     total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     block = block_words or max(1, min(BLOCK_WORDS, total // SLOTS))
@@ -159,29 +170,53 @@ def mix(docs: DataFrame, weights: Column | None = None, block_words: int | None
         .drop("copies")
     )
     laid = _running_start(rows, ["source_no"], "bucket", ["place", "doc_id", "copy"], "size", "start")
-    words = words_taken(targets, total, block).withColumnRenamed("source_no", "_source_no")
-    # Whole passes over the source, and what the last one has of this document.
-    taken = F.expr("words div source_size * size + greatest(0, least(words % source_size - start, size))")
-    # One row per source, so a large source's documents stay spread over the tasks.
-    return laid.join(F.broadcast(words), F.col("source_no") == F.col("_source_no"), "left").select(
-        "doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, taken).otherwise(0).cast("bigint").alias("taken")
+    return laid, filled_slots(targets, total, block), block
+
+
+def mix(docs: DataFrame, weights: Column | None = None, block_words: int | None = None) -> DataFrame:
+    """How many words the mix takes of every document.
+
+    Returns ``doc_id, size, source_size, target, taken``, one row per row of
+    ``docs``: its words, its source's words and target, and the words taken,
+    repeats counted, never over MAX_PASSES times ``size``. A missing text is
+    empty; an empty document or table gives zeros or no rows. Repeated rows are
+    documents of their own, and a long text just fills more blocks. The result depends
+    on the rows alone, not on their order or layout.
+
+    ``block_words``: words in a slot; without it, BLOCK_WORDS, or fewer if the
+    mix would have under SLOTS slots, so that small sources keep their share.
+    """
+    laid, slots, block = _laid_out(docs, weights, block_words)
+    covered = F.sequence(F.expr(f"start div {block}"), F.expr(f"(start + size - 1) div {block}"))
+    # An empty document lies in no block.
+    pieces = laid.withColumn("block", F.explode(F.when(F.col("size") > 0, covered).otherwise(F.array(F.lit(-1).cast("long")))))
+    used = slots.groupBy("source_no", "block").agg(F.count_if(F.col("words") == block).alias("passes"), F.max(F.when(F.col("words") < block, F.col("words"))).alias("part"))
+    first = F.greatest(F.col("start") - F.col("block") * block, F.lit(0))
+    last = F.least(F.col("start") + F.col("size") - F.col("block") * block, F.lit(block))
+    taken = F.coalesce("passes", F.lit(0)) * (last - first) + F.greatest(F.least(last, F.coalesce("part", F.lit(0))) - first, F.lit(0))
+    return (
+        pieces.join(used, ["source_no", "block"], "left")
+        .groupBy("source_no", "place", "doc_id", "copy", "size", "source_size", "target")
+        .agg(F.sum(F.when(F.col("block") >= 0, taken).otherwise(0)).cast("bigint").alias("taken"))
+        .select("doc_id", "size", "source_size", "target", "taken")
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, with the columns of ``docs``.
+    """The documents of the mix in its order, with the columns of ``docs``.
 
-    A document comes as often as the mix takes its words, rounded to whole
-    passes: only where a source's share ends inside a document is one rounded.
-    Documents that aren't taken, and empty ones, go.
+    A document comes whole with every slot that takes its middle word, so every long stretch
+    of the rows is near the target shares. Documents that aren't taken, and empty ones, go.
+    Equal texts of one doc_id come and go together.
     """
-    taken = mix(docs).filter("taken > 0").select(
-        F.col("doc_id").alias("_doc_id"), F.expr("cast(round(taken / size) as int)").alias("_passes")
-    )
-    # Repeated rows of one id share their passes; each keeps its own count by rank.
-    passes = taken.groupBy("_doc_id").agg(F.max("_passes").alias("_passes")).filter("_passes > 0")
-    return (
-        docs.join(passes, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-        .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_passes"))))
-        .select(*docs.columns)
+    laid, slots, block = _laid_out(docs, None, None)
+    middle = F.col("start") + F.expr("size div 2")
+    placed = (
+        laid.filter("size > 0 and copy = 1")
+        .select("source_no", "place", (middle - middle % block).alias("from"), F.expr(f"(start + size div 2) div {block}").alias("block"), middle.alias("middle"))
+        .join(slots, ["source_no", "block"])
+        .filter(F.col("middle") - F.col("from") < F.col("words"))
+        .select("place", "slot", "middle")
     )
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("place"), F.struct(*docs.columns).alias("row"))
+    return rows.join(placed, "place").orderBy("slot", "middle", "place").select("row.*")

@@ -70,6 +70,26 @@ def test_mixed_documents_come_as_often_as_taken(documents):
     assert max(mixed.values()) <= 3
 
 
+def test_every_long_stretch_is_near_the_target_shares(spark):
+    sizes = {"a": 20_000, "b": 3_000, "c": 90_000, "d": 60_000}
+    rows = [(n * 7 + k, "word " * (10 + n % 11), source) for k, (source, size) in enumerate(sizes.items()) for n in range(size // 15)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = [(r.source, len(r.text.split())) for r in mixing.mixed_documents(docs).collect()]
+    targets = plain_targets({s: sum(len(t.split()) for _, t, source in rows if source == s) for s in sizes})
+    total, stretch = sum(targets.values()), len(mixed) // 20
+    for start in range(0, len(mixed) - stretch, stretch):
+        words = Counter()
+        for source, size in mixed[start : start + stretch]:
+            words[source] += size
+        for source, target in targets.items():
+            assert words[source] / words.total() == pytest.approx(target / total, abs=0.03)
+
+
+def test_names_of_the_operator_may_be_columns(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 5, 6), (2, "c", "y", 7, 8)], "doc_id long, text string, source string, _doc_id int, place int")
+    assert {(r.doc_id, r._doc_id, r.place) for r in mixing.mixed_documents(docs).collect()} <= {(1, 5, 6), (2, 7, 8)}
+
+
 def test_odd_rows(odd_documents, no_documents):
     assert mixing.mix(odd_documents).count() == odd_documents.count()
     assert mixing.mixed_documents(odd_documents).columns == odd_documents.columns
