@@ -9,11 +9,12 @@ alignment. Runs of aligned lines are deleted from the later document if they
 hold enough words. The first document with a line always keeps it.
 
 The first document with a line can have it in another order than later ones. So
-a document whose lines stay open after that is aligned with every earlier
-document that has one of them. Only the order of shared lines counts in this:
-documents with the same shared lines in the same order stand for each other, and
-the first of them is compared for all. A notice in a million documents is one
-partner, not a million.
+a document whose lines stay open after that is aligned with further partners:
+with all earlier documents that share one of its rare lines, and, for lines of
+any frequency, with the first document that has the same two shared lines in a
+row. A line brings few partners either way, so twice the documents make twice the
+pairs. Only the order of shared lines counts in this: documents with the same shared
+lines in the same order stand for each other, and the first of them is compared for all.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 
 #: A shared block of fewer words stays: short lines recur by chance.
 MIN_WORDS = 5
+#: A line that more orders of lines have is not rare.
+RARE = 8
 
 
 def line_keys(text: str) -> list[tuple[int, int]]:
@@ -133,6 +136,20 @@ def shared_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _further_partners(unlike: DataFrame, holders: DataFrame) -> DataFrame:
+    """``doc_id, partner``: earlier ``holders`` of a rare open line of the documents ``unlike``, and the first one of each two lines in a row."""
+    lines = unlike.select("doc_id", "open", F.explode(F.arrays_zip("places", "keys")).alias("line"))
+    open_lines = lines.filter(F.array_contains("open", F.col("line.places"))).select("doc_id", F.col("line.keys").alias("key")).checkpoint()
+    held = holders.select(F.col("doc_id").alias("partner"), F.explode("keys").alias("key")).join(open_lines.select("key").distinct(), "key")
+    rare = held.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") <= RARE).select("key")
+    by_line = open_lines.join(rare, "key").join(held, "key").select("doc_id", "partner")
+    # A document's last shared line makes a step of its own.
+    steps = F.explode(F.zip_with("keys", F.slice("keys", F.lit(2), F.size("keys")), lambda a, b: F.xxhash64(a, b))).alias("step")
+    first = holders.select("doc_id", steps).groupBy("step").agg(F.min("doc_id").alias("partner"))
+    by_step = unlike.select("doc_id", steps).join(first, "step").select("doc_id", "partner")
+    return by_line.union(by_step).filter("partner < doc_id").distinct()
+
+
 def common_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, common``: places of the lines that are aligned with an earlier document, for each document with such lines."""
 
@@ -148,10 +165,7 @@ def common_lines(docs: DataFrame) -> DataFrame:
     firsts = held.groupBy("order").agg(F.min("doc_id").alias("doc_id"))
     # Later documents of an order have all their shared lines in its first one.
     unlike = held.filter(F.size("open") > 0).join(firsts.select("doc_id"), "doc_id", "left_semi")
-    wanted = unlike.select("doc_id", F.explode(F.arrays_zip("places", "keys")).alias("line"), "open").filter(F.array_contains("open", F.col("line.places")))
-    wanted = wanted.select("doc_id", F.col("line.keys").alias("key")).checkpoint()
-    holders = held.join(firsts.select("doc_id"), "doc_id", "left_semi").select(F.col("doc_id").alias("partner"), F.explode("keys").alias("key"))
-    pairs = wanted.join(holders, "key").filter("partner < doc_id").select("doc_id", "partner").distinct()
+    pairs = _further_partners(unlike, held.join(firsts.select("doc_id"), "doc_id", "left_semi"))
     partners = held.select(F.col("doc_id").alias("partner"), F.col("places").alias("other_places"), F.col("keys").alias("other_keys"))
     found = (
         pairs.join(held.select("doc_id", "places", "keys"), "doc_id")
@@ -169,13 +183,14 @@ def common_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def remove_shared_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with ``text`` cleaned, and ``removed_lines``: the places of the lines that went.
+def remove_shared_lines(docs: DataFrame, min_words: int = MIN_WORDS, report: str = "removed_lines") -> DataFrame:
+    """``docs`` with ``text`` cleaned, and the column ``report``: the places of the lines that went.
 
-    All other columns stay as they are. Documents are earlier if their doc_id is
-    smaller; rows of one doc_id are the same document. Rows without doc_id or
-    text stay as they are. A document that repeats earlier ones wholly is left
-    with an empty text.
+    All other columns stay as they are; only one with the name of ``report`` is replaced.
+    Documents are earlier if their doc_id is smaller; rows of one doc_id are the same
+    document. Rows without doc_id or text stay as they are. A document that repeats
+    earlier ones wholly is left with an empty text. A text may have any length, but
+    the hashes of its lines have to fit into a task.
     """
 
     @F.arrow_udf("struct<text:string,removed:array<int>>")
@@ -189,7 +204,7 @@ def remove_shared_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
             rows.append({"text": text, "removed": gone})
         return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(pa.int32()))]))
 
-    links = common_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("common").alias("_common"))
-    joined = docs.join(links, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_cleaned", cleaned("text", "_common"))
-    kept = [F.col("_cleaned.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "removed_lines"]
-    return joined.select(*kept, F.col("_cleaned.removed").alias("removed_lines"))
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    joined = rows.join(common_lines(docs), "doc_id", "left").select("row", cleaned("row.text", "common").alias("cleaned"))
+    kept = [F.col("cleaned.text").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != report]
+    return joined.select(*kept, F.col("cleaned.removed").alias(report))

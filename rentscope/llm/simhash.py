@@ -175,13 +175,13 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> D
     those without, the smallest hash of the whole row decides.
     """
     mark = F.xxhash64(*[F.col(c) for c, kind in docs.dtypes if "map<" not in kind])
-    marked = docs.withColumn("_mark", mark)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_mark").alias("mark"))
-    hashed = with_fingerprints(marked.select(place.alias("doc_id"), "text"), shingle_words)
+    marked = docs.select(F.struct(*docs.columns).alias("row"), mark.alias("mark"))
+    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"), "mark")
+    hashed = with_fingerprints(marked.select(place.alias("doc_id"), "row.text"), shingle_words)
     nodes = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("node", F.col("fingerprint")).checkpoint()
     roots = components(near_links(nodes.select("node", "fingerprint"), radius))
     groups = nodes.join(roots, "node", "left").groupBy(F.coalesce("root", "node").alias("group")).agg(F.min("first").alias("first"))
-    kept = marked.join(groups.select(F.col("first.mark").alias("_mark")), "_mark", "left_semi")
+    kept = marked.join(groups.select("first.mark"), "mark", "left_semi")
     # Equal rows have one mark.
-    copy = F.row_number().over(Window.partitionBy("_mark", "doc_id").orderBy("_mark"))
-    return kept.withColumn("_copy", copy).filter("_copy = 1").select(*docs.columns)
+    copy = F.row_number().over(Window.partitionBy("mark").orderBy("mark"))
+    return kept.withColumn("copy", copy).filter("copy = 1").select("row.*")

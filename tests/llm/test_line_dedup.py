@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from rentscope.llm import line_dedup
 
 A, B, C, D = (f"{w} is a line of several words" for w in ("first", "second", "third", "fourth"))
@@ -27,6 +29,36 @@ def test_a_block_goes_whichever_earlier_document_has_its_order(spark):
     assert got[4] == f"{C}\n{D}"
 
 
+def test_pairs_grow_with_the_documents(spark):
+    """Two common lines in either order, and shared lines that make every order of lines different."""
+    pairs = {}
+    for n in (200, 400):
+        rows = [(i, "\n".join([*((A, B) if i % 2 else (B, A)), f"line {i} has a twin in the next", f"line {i - 1} has a twin in the next"])) for i in range(n)]
+        held = line_dedup.shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).checkpoint()
+        assert held.select("order").distinct().count() == n
+        pairs[n] = line_dedup._further_partners(held.filter(F.size("open") > 0), held).count()
+    assert 0 < pairs[400] < 2.2 * pairs[200] < 2000
+
+
+def test_nothing_but_shared_lines_goes(documents):
+    texts = {r.doc_id: r.text.split("\n") for r in documents.collect()}
+    first = {}
+    for doc_id in sorted(texts):
+        for line in texts[doc_id]:
+            first.setdefault(line.strip(), doc_id)
+    for r in line_dedup.remove_shared_lines(documents).collect():
+        lines, gone = texts[r.doc_id], set(r.removed_lines)
+        assert all(not lines[place].strip() or first[lines[place].strip()] < r.doc_id for place in gone)
+        assert r.text == "\n".join(line for place, line in enumerate(lines) if place not in gone)
+
+
+def test_names_of_the_operator_may_be_columns(spark):
+    df = spark.createDataFrame([(1, f"{A}", 5, 6), (2, f"{A}\n{B}", 7, 8)], "doc_id long, text string, _doc_id int, common int")
+    found = line_dedup.remove_shared_lines(df)
+    assert found.columns == ["doc_id", "text", "_doc_id", "common", "removed_lines"]
+    assert {tuple(r)[:4] for r in found.collect()} == {(1, A, 5, 6), (2, B, 7, 8)}
+
+
 def test_lines_that_any_earlier_document_aligns_go(documents):
     texts = {r.doc_id: r.text for r in documents.collect()}
     removed = {r.doc_id: set(r.removed_lines) for r in line_dedup.remove_shared_lines(documents).collect()}
