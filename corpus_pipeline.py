@@ -20,14 +20,14 @@ from rentscope.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below the limit of toxicity, by a tagger fitted on the labelled ones among them."""
     tagger = toxicity.fit(toxicity.training_rows(docs, read_table(spark, folder, "labels")))
-    scored = docs.withColumn("_tagged", toxicity.tag(F.col("text"), tagger))
-    return scored.filter(F.col("_tagged.score") < TOXIC_FROM).select(*docs.columns)
+    return docs.filter(toxicity.tag(F.col("text"), tagger)["score"] < TOXIC_FROM)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the blocks of lines that earlier ones have; ``n_chars`` follows the text."""
-    cleaned = line_dedup.remove_shared_lines(docs)
-    changed = F.size("removed_lines") > 0
+    removed = "_".join(["removed", *docs.columns])  # No column has this name.
+    cleaned = line_dedup.remove_shared_lines(docs, report=removed)
+    changed = F.size(removed) > 0
     columns = [F.when(changed, F.length("text")).otherwise(F.col(c)).alias(c) if c == "n_chars" else c for c in docs.columns]
     return cleaned.select(*columns)
 
