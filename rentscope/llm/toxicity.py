@@ -12,6 +12,7 @@ a long text means less than several in a short one. Words without a known
 beginning are background; only the words around a known one are run through
 the model.
 
+Words end at blanks, slashes, hyphens and dashes.
 Chinese, Japanese, Thai and some other scripts have no blanks between words.
 There, the few characters from each character on take the place of a word.
 """
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from math import log
 from typing import NamedTuple
 from zlib import crc32
@@ -34,8 +36,6 @@ from rentscope.llm import crf
 
 #: Labelled documents that a model is fitted on, at most; those of the smallest hash of doc_id are taken.
 TRAINING_DOCUMENTS = 20_000
-#: Words and beginnings that a model knows, at most; the most telling are kept.
-CUES = 5_000
 #: Labelled windows for the fit, at most.
 WINDOWS = 4_000
 _BEGINNINGS = range(4, 8)
@@ -46,12 +46,17 @@ _UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3
 _FIRST_UNSPACED = "\u0e00"
 #: Characters taken together in such scripts.
 _GROUP = 4
+#: Characters besides blanks that end a word.
+_JOINTS = "/-\u2013\u2014"
+#: Words of a labelled stretch that are fitted together; longer stretches make several.
+_STRETCH = 64
+_LONG_WORD = 64
 _TRIM = " .,;:!?\"'()[]<>{}|*#%$-_"
 
 
 def places_of(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each word; in scripts without blanks, of overlapping groups of characters."""
-    for stretch in re.finditer(r"\S+", text):
+    for stretch in re.finditer(rf"[^\s{_JOINTS}]+", text):
         at = stretch.start()
         for run in _UNSPACED.finditer(text, at, stretch.end()):
             if at < run.start():
@@ -65,16 +70,21 @@ def places_of(text: str) -> Iterator[tuple[int, int]]:
 def words_of(text: str) -> list[str]:
     """The words at ``places_of`` a text."""
     if text.isascii() or not _UNSPACED.search(text):
+        for joint in _JOINTS:
+            text = text.replace(joint, " ")
         return text.split()
     return [text[start:end] for start, end in places_of(text)]
 
 
 def cues_of(word: str) -> list[str]:
-    """The word in lower case without punctuation at its ends, and its beginnings."""
+    """The word in lower case without punctuation at its ends (a very long one: its digest), and its beginnings."""
     if word[:1] >= _FIRST_UNSPACED and _UNSPACED.match(word):
         return [word[:k] for k in range(2, len(word) + 1)]
     word = word.strip(_TRIM).lower()
-    return [f"={word}", *(word[:k] for k in _BEGINNINGS if len(word) > k)] if len(word) > 2 else []
+    if len(word) < 3:
+        return []
+    whole = f"={word}" if len(word) <= _LONG_WORD else f"={word[:3]}{sha256(word.encode()).hexdigest()}"
+    return [whole, *(word[:k] for k in _BEGINNINGS if len(word) > k)]
 
 
 class Known(dict):
@@ -89,7 +99,9 @@ class Known(dict):
             self.clear()
         # Few words begin like a cue, so most are settled by their first letters.
         begins = word[:1] >= _FIRST_UNSPACED or word.strip(_TRIM)[:3].lower()[:3] in self.heads
-        self[word] = found = [c for c in cues_of(word[:64]) if c in self.cues] if begins else ()
+        found = [c for c in cues_of(word) if c in self.cues] if begins else ()
+        if len(word) <= _LONG_WORD:
+            self[word] = found
         return found
 
 
@@ -112,7 +124,7 @@ def windows(words: list[str], known: Known) -> list[Window]:
     return [Window(first, [["any", *known[w]] for w in words[first:last]]) for first, last in parts]
 
 
-def telling_cues(examples: DataFrame, limit: int = CUES) -> list[str]:
+def telling_cues(examples: DataFrame) -> list[str]:
     """Words and beginnings that mark toxic documents, from rows ``text, toxic``.
 
     Occurrences after different words are counted, so that copies of one
@@ -125,12 +137,12 @@ def telling_cues(examples: DataFrame, limit: int = CUES) -> list[str]:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words = words_of(text or "")
-                cues = {(c, crc32(before.encode()) >> 1) for before, word in zip(["", *words], words) for c in cues_of(word[:64])}
+                cues = {(c, crc32(before.encode()) >> 1) for before, word in zip(["", *words], words) for c in cues_of(word)}
                 if cues:
                     frame = pd.DataFrame(list(cues), columns=["cue", "before"])
                     yield frame.assign(toxic=int(toxic))
 
-    seen = examples.select("text", "toxic").mapInPandas(contexts, "cue string, before int, toxic int")
+    seen = examples.mapInPandas(contexts, "cue string, before int, toxic int")
     counts = seen.groupBy("cue", "before").agg(F.avg("toxic").alias("toxic")).groupBy("cue").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n")).checkpoint()
     total, toxic, cues = counts.agg(F.sum("n"), F.sum("t"), F.count(F.lit(1))).first()
     if not toxic or toxic == total:
@@ -140,7 +152,8 @@ def telling_cues(examples: DataFrame, limit: int = CUES) -> list[str]:
     clean = n - t
     gain = t * F.log(t / n / share) + F.when(clean > 0, clean * F.log(clean / n / (1 - share))).otherwise(0.0)
     strong = counts.filter(t / n > (1 + share) / 2).withColumn("gain", gain).filter(F.col("gain") > log(cues) + 2)
-    return [r[0] for r in strong.orderBy(F.desc("gain"), "cue").select("cue").limit(limit).collect()]
+    # The examples are bounded, and so are their words.
+    return [r[0] for r in strong.orderBy(F.desc("gain"), "cue").select("cue").collect()]
 
 
 class Tagger(NamedTuple):
@@ -196,9 +209,11 @@ def _logistic(rows: np.ndarray, truth: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(examples: DataFrame, cues: int = CUES, window_limit: int = WINDOWS) -> Tagger:
+def fit(examples: DataFrame, window_limit: int = WINDOWS) -> Tagger:
     """Fit a tagger on a bounded number of rows ``text, toxic`` (0 or 1). Without toxic words to learn, all scores are 0."""
-    found = telling_cues(examples, cues)
+    # Three passes read these rows, which were picked from a far larger table.
+    examples = examples.select("text", "toxic").checkpoint()
+    found = telling_cues(examples)
     if not found:
         return Tagger(crf.fit([], [], ["clean", "toxic"]), np.array([-np.inf, 0.0, 0.0, 0.0]))
 
@@ -206,11 +221,12 @@ def fit(examples: DataFrame, cues: int = CUES, window_limit: int = WINDOWS) -> T
         known = Known(set(found))
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                steps = {"\n".join("\t".join(s) for s in w.steps[:64]) for w in windows(words_of(text or ""), known)}
+                parts = (w.steps[i : i + _STRETCH] for w in windows(words_of(text or ""), known) for i in range(0, len(w.steps), _STRETCH))
+                steps = {"\n".join("\t".join(s) for s in part) for part in parts}
                 if steps:
                     yield pd.DataFrame({"steps": sorted(steps), "toxic": int(toxic)})
 
-    rows = examples.select("text", "toxic").mapInPandas(labelled, "steps string, toxic int").distinct()
+    rows = examples.mapInPandas(labelled, "steps string, toxic int").distinct()
     rows = rows.orderBy(F.xxhash64("steps"), "toxic").limit(window_limit).collect()
     sequences = [[s.split("\t") for s in r.steps.split("\n")] for r in rows]
     tags = [["toxic" if r.toxic and len(s) > 1 else "clean" for s in steps] for r, steps in zip(rows, sequences)]
@@ -220,7 +236,7 @@ def fit(examples: DataFrame, cues: int = CUES, window_limit: int = WINDOWS) -> T
         for batch in batches:
             yield pd.DataFrame({"measures": [e.measures() for e in gather([t or "" for t in batch["text"]], chain)], "toxic": batch["toxic"]})
 
-    seen = examples.select("text", "toxic").mapInPandas(measured, "measures array<double>, toxic int").toPandas()
+    seen = examples.mapInPandas(measured, "measures array<double>, toxic int").toPandas()
     return Tagger(chain, _logistic(np.stack(seen["measures"]), seen["toxic"].to_numpy(float)))
 
 

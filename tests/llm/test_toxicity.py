@@ -24,8 +24,13 @@ def test_spans_mark_toxic_words(spark):
     words = lambda n, *extra: " ".join([names[n * 7 % 50], *(x for k, e in enumerate(extra) for x in (e, names[(n * 3 + k) % 50])), names[n % 50]])
     rows = [(words(n, *(["grumbak", "zofflig"] if n % 3 == 0 else ["fine", "calm"])), int(n % 3 == 0)) for n in range(300)]
     tagger = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
-    docs = spark.createDataFrame([(1, "you grumbak, go"), (2, "all is fine"), (3, None), (4, "")], "doc_id long, text string")
+    long = "x" * 70_000
+    docs = spark.createDataFrame(
+        [(1, "you grumbak, go"), (2, "all is fine"), (3, None), (4, ""), (5, "you/grumbak-go"), (6, long), (7, f"{long} grumbak zofflig")], "doc_id long, text string"
+    )
     found = {r.doc_id: r for r in toxicity.score_documents(docs, tagger).collect()}
+    assert [(s.start, s.end) for s in found[5].spans] == [(4, 11)] and found[5].score > 0.7
+    assert found[6].score < 0.1 and [s.start for s in found[7].spans] == [70_001, 70_009]
     assert found[1].score > 0.7 and [(s.start, s.end) for s in found[1].spans] == [(4, 12)]
     assert all(found[i].score < 0.1 and not found[i].spans for i in (2, 3, 4))
 
