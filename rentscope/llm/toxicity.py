@@ -46,8 +46,8 @@ _UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3
 _FIRST_UNSPACED = "\u0e00"
 #: Characters taken together in such scripts.
 _GROUP = 4
-#: Characters besides blanks that end a word.
-_JOINTS = "/-\u2013\u2014"
+#: Characters besides blanks that end a word; the hyphen is last, where it makes no range in a pattern.
+_JOINTS = "/\u2013\u2014-"
 #: Words of a labelled stretch that are fitted together; longer stretches make several.
 _STRETCH = 64
 _LONG_WORD = 64
