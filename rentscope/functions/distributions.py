@@ -103,6 +103,18 @@ def t_two_sided(t: float, df: float) -> float | None:
     return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
 
 
+def t_quantile(p: float, df: float) -> float:
+    """The value that Student's t with ``df`` degrees of freedom stays below with probability ``p``, from 0.5 up to 1."""
+    high = 1.0
+    while t_two_sided(high, df) > 2 * (1 - p):
+        high *= 2
+    low = 0.0
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if t_two_sided(middle, df) > 2 * (1 - p) else (low, middle)
+    return (low + high) / 2
+
+
 def f_upper(f: float, d1: float, d2: float) -> float | None:
     """Upper tail probability of the F distribution."""
     if f is None or d1 is None or d2 is None or d1 <= 0 or d2 <= 0 or math.isnan(f):

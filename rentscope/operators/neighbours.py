@@ -14,7 +14,7 @@ step pairs every query with every training row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,9 +52,9 @@ def _small(cells: DataFrame, n: int) -> DataFrame:
 def _deal(rows: DataFrame, width: int, cell_rows: int) -> tuple[DataFrame, list[tuple[DataFrame, int]]]:
     """Put ``t`` (a row's features) into cells; return the rows with their ``cell``, and the cells of every level below the first.
 
-    A cell that is not cut stays in the levels below, as its own child.
+    The rows start in the ``cell`` of their group. A cell that is not cut stays in the levels below, as its own child.
     """
-    rows = rows.select("*", F.lit("").alias("cell"), F.lit(True).alias("open"))
+    rows = rows.select("*", F.lit(True).alias("open"))
     boxes = _boxes(rows, width, cell_rows).checkpoint()
     levels = []
     whole = boxes.filter("cut is null")
@@ -78,9 +78,9 @@ def _squares(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x)
 
 
-def _near_cells(queries: DataFrame, levels: list[tuple[DataFrame, int]], k: int) -> DataFrame:
-    """``qid, q, cell, n``: the cells that can hold one of the k nearest rows of each query."""
-    found = queries.select("qid", "q", F.lit("").alias("cell"), F.lit(0).cast("long").alias("n"))
+def _near_cells(queries: DataFrame, levels: list[tuple[DataFrame, int]], k: int, slack: float) -> DataFrame:
+    """``qid, q, cell, n``: the cells that can hold one of the k nearest rows of each query, or one up to ``slack`` further away."""
+    found = queries.select("qid", "q", "cell", F.lit(0).cast("long").alias("n"))
     for level, n in levels:
         beyond = F.zip_with(F.zip_with("low", "q", lambda l, q: l - q), F.zip_with("q", "high", lambda q, h: q - h), lambda a, b: F.greatest(a, b, F.lit(0.0)))
         across = F.zip_with(F.zip_with("low", "q", lambda l, q: F.abs(l - q)), F.zip_with("q", "high", lambda q, h: F.abs(q - h)), lambda a, b: F.greatest(a, b))
@@ -92,33 +92,42 @@ def _near_cells(queries: DataFrame, levels: list[tuple[DataFrame, int]], k: int)
             .withColumn("reached", F.sum("n").over(query.orderBy("farthest")))
             .withColumn("enough", F.min(F.when(F.col("reached") >= k, F.col("farthest"))).over(query))
             # A row at exactly the k-th distance may have the smaller key.
-            .filter("enough is null or nearest <= enough")
+            .filter(F.col("enough").isNull() | (F.col("nearest") <= (F.pow(F.sqrt("enough") + slack, 2) if slack else F.col("enough"))))
             .select("qid", "q", "cell", "n")
         )
     return found
 
 
 def knn_join(
-    query: DataFrame, train: DataFrame, features: Sequence[str], k: int, query_key: str = "id", train_key: str = "id", cell_rows: int = CELL_ROWS
+    query: DataFrame, train: DataFrame, features: Sequence[str], k: int, query_key: str = "id", train_key: str = "id", cell_rows: int = CELL_ROWS,
+    within: Sequence[str] = (), measure: Callable[[Column], Column] | None = None, slack: float = 0.0,
 ) -> DataFrame:
     """``(query_id, rank, neighbour_id, distance)``: the k nearest training rows of each query.
 
     Euclidean distance over ``features``, which have to be there in every row; ties
     go to the smaller training key. Fewer than k rows come back only when the
     training table is smaller than k.
+
+    With ``within``, only rows that agree in these columns are neighbours.
+    ``measure`` turns the Euclidean distance into the one that ranks and is
+    returned. It never falls as that distance grows; if it rounds, ``slack`` is
+    the greatest difference between Euclidean distances that become equal.
     """
     checkpoint_root(query.sparkSession)
     vector = F.array(*[F.col(f).cast("double") for f in features])
-    queries = query.select(F.col(query_key).alias("qid"), vector.alias("q"))
+    # Cut cells add letters to their group's text, which ends with a brace.
+    cell = (F.to_json(F.struct(*within)) if within else F.lit("")).alias("cell")
+    queries = query.select(F.col(query_key).alias("qid"), vector.alias("q"), cell)
     # No query needs more than the k smallest keys of identical rows.
-    copy = F.row_number().over(Window.partitionBy("t").orderBy("tid"))
-    rows = train.select(F.col(train_key).alias("tid"), vector.alias("t")).withColumn("copy", copy).filter(F.col("copy") <= k).drop("copy").checkpoint()
+    copy = F.row_number().over(Window.partitionBy("cell", "t").orderBy("tid"))
+    rows = train.select(F.col(train_key).alias("tid"), vector.alias("t"), cell).withColumn("copy", copy).filter(F.col("copy") <= k).drop("copy").checkpoint()
     rows, levels = _deal(rows, len(features), cell_rows)
-    distance = _squares(F.zip_with("q", "t", lambda a, b: a - b))
-    compared = _near_cells(queries, levels, k).join(rows, "cell").select("qid", "tid", distance.alias("d2"))
-    rank = F.row_number().over(Window.partitionBy("qid").orderBy("d2", "tid"))
+    squares = _squares(F.zip_with("q", "t", lambda a, b: a - b))
+    far = measure(F.sqrt(squares)) if measure else squares
+    compared = _near_cells(queries, levels, k, slack).join(rows, "cell").select("qid", "tid", far.alias("far"))
+    rank = F.row_number().over(Window.partitionBy("qid").orderBy("far", "tid"))
     return compared.withColumn("rank", rank).filter(F.col("rank") <= k).select(
-        F.col("qid").alias("query_id"), "rank", F.col("tid").alias("neighbour_id"), F.sqrt("d2").alias("distance")
+        F.col("qid").alias("query_id"), "rank", F.col("tid").alias("neighbour_id"), (F.col("far") if measure else F.sqrt("far")).alias("distance")
     )
 
 

@@ -15,10 +15,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.distributions import f_upper, normal_quantile, t_two_sided
+from rentscope.functions.distributions import f_upper, normal_quantile, t_quantile, t_two_sided
 from rentscope.operators.ranking import global_rank
 
 INTERCEPT = "(Intercept)"
@@ -369,12 +370,18 @@ def category_summary(moments: Moments, order: Sequence[tuple], tolerance: float
     return rows
 
 
-def level_contrasts(moments: Moments, category: str, tolerance: float = 1e-9) -> dict:
-    """Per level of ``category``: its coefficient minus the first level's; None if the rows do not determine it."""
+def _solved(moments: Moments, tolerance: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The columns' lengths and, for columns of length 1, the coefficients, the inverse of their products and the directions that the rows leave open."""
     scaled, lengths = _scaled(moments.products)
     values, vectors = np.linalg.eigh(scaled[:-1, :-1])
     free, fixed = vectors[:, values <= tolerance], vectors[:, values > tolerance]
-    coef = fixed @ ((fixed.T @ (moments.products[:-1, -1] / lengths[:-1])) / values[values > tolerance])
+    inverse = fixed / values[values > tolerance] @ fixed.T
+    return lengths[:-1], inverse @ (moments.products[:-1, -1] / lengths[:-1]), inverse, free
+
+
+def level_contrasts(moments: Moments, category: str, tolerance: float = 1e-9) -> dict:
+    """Per level of ``category``: its coefficient minus the first level's; None if the rows do not determine it."""
+    lengths, coef, _, free = _solved(moments, tolerance)
     places = [i for i, (term, _) in enumerate(moments.columns) if term == category]
     out = {}
     for i in places:
@@ -384,3 +391,41 @@ def level_contrasts(moments: Moments, category: str, tolerance: float = 1e-9) ->
         determined = np.linalg.norm(free.T @ contrast) <= 1e-6 * np.linalg.norm(contrast)
         out[moments.columns[i][1]] = float(contrast @ coef) if determined else None
     return out
+
+
+def predict_with_range(moments: Moments, rows: DataFrame, level: float = 0.95, tolerance: float = 1e-9) -> DataFrame:
+    """``rows`` with ``fitted`` and the ends ``low`` and ``high`` of its prediction interval.
+
+    All three are null for a row that lacks a term, has a level that no fitted
+    row has, or whose fitted value the fitted rows do not determine; the ends also
+    if no fitted row is to spare.
+    """
+    lengths, coef, inverse, free = _solved(moments, tolerance)
+    open_part = free @ free.T
+    numbers = [term for term, value in moments.columns[1:] if value is None]
+    categories = list(dict.fromkeys(term for term, value in moments.columns if value is not None))
+    places = {c: {value: i for i, (term, value) in enumerate(moments.columns) if term == c} for c in categories}
+    means, spare = moments.means, moments.rows - (len(coef) - free.shape[1])
+    rss = max(float(moments.products[-1, -1] - coef @ (moments.products[:-1, -1] / lengths)), 0.0)
+    width = t_quantile((1 + level) / 2, spare) * math.sqrt(rss / spare) if spare > 0 else math.nan
+
+    def predict(*terms: pd.Series) -> pd.DataFrame:
+        # A row has few columns that aren't zero: where they stand, and their values.
+        found = [c.map(places[name]) for name, c in zip(categories, terms[len(numbers):])]
+        known = np.all([c.notna() for c in terms] + [c.notna() for c in found], axis=0)
+        at = np.array([np.full(len(known), i) for i in range(len(numbers) + 1)] + [c.fillna(0) for c in found], int).T
+        values = np.ones(at.shape)
+        for i in range(len(numbers)):
+            values[:, i + 1] = terms[i].astype(float) - means[i]
+        values /= lengths[at]
+        form = lambda matrix: np.einsum("ri,rij,rj->r", values, matrix[at[:, :, None], at[:, None, :]], values)
+        known &= form(open_part) <= 1e-12 * (values**2).sum(axis=1)
+        fitted = np.where(known, (values * coef[at]).sum(axis=1) + means[-1], np.nan)
+        beyond = width * np.sqrt(1 + form(inverse))
+        return pd.DataFrame({"fitted": fitted, "low": fitted - beyond, "high": fitted + beyond})
+
+    if not moments.rows:
+        return rows.withColumns({c: F.lit(None).cast("double") for c in ("fitted", "low", "high")})
+    result = F.pandas_udf(predict, "fitted double, low double, high double")(*[F.col(c) for c in [*numbers, *categories]])
+    ends = [F.when(~F.isnan(F.col("_fit")[c]), F.col("_fit")[c]).alias(c) for c in ("fitted", "low", "high")]
+    return rows.withColumn("_fit", result).select(*[F.col(c) for c in rows.columns], *ends)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.columns import flag, parse_price
-from rentscope.operators import snapshots
+from rentscope.operators import quality, snapshots
 from rentscope.operators.cleaning import clean_snapshot_columns
 from rentscope.plans.common import listings
 from rentscope.session import materialize, work_folder
@@ -137,3 +137,15 @@ def listing_history_job(spark: SparkSession, folder: str) -> DataFrame:
     rows = listings(spark, folder).select("id", "scrape_id", *TERMS)
     rows = rows.withColumns({c: flag(c) for c in ("host_is_superhost", "instant_bookable")})
     return materialize(snapshots.value_history(snapshots.distinct_snapshots(rows), TERMS), "listing_history")
+
+
+def snapshot_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scrape round and rule: rows, and rows that break it. Those rows go to a quarantine table with the rules they break.
+
+    The counts are read from the written quarantine table, which holds only failing rows.
+    """
+    rows = snapshots.distinct_snapshots(listings(spark, folder).select("id", "scrape_id", *quality.CHECKED))
+    judged = quality.judge_listings(rows, read_table(spark, folder, "neighbourhoods"))
+    quarantine = materialize(judged.filter(F.size("broken") > 0), "listing_quarantine")
+    rounds = listings(spark, folder).select("id", "scrape_id").distinct()
+    return quality.rule_report(rounds, quarantine, quality.RULES)

@@ -45,10 +45,10 @@ def test_rows_compared_do_not_grow_with_skewed_data(spark):
     for n in (2_000, 20_000):
         points = np.concatenate([rng.normal(0, 1e-3, (n // 2, 2)), rng.pareto(1.0, (n // 2, 2)) * 100])
         points[:: 4, 1] = 0.0
-        rows = spark.createDataFrame([(i, list(map(float, p))) for i, p in enumerate(points)], "tid long, t array<double>").checkpoint()
-        queries = rows.filter(F.col("tid") % (n // 100) == 0).select(F.col("tid").alias("qid"), F.col("t").alias("q"))
+        rows = spark.createDataFrame([(i, list(map(float, p))) for i, p in enumerate(points)], "tid long, t array<double>").withColumn("cell", F.lit("")).checkpoint()
+        queries = rows.filter(F.col("tid") % (n // 100) == 0).select(F.col("tid").alias("qid"), F.col("t").alias("q"), "cell")
         _, levels = neighbours._deal(rows, 2, cell_rows=50)
-        per_query = neighbours._near_cells(queries, levels, 5).groupBy("qid").agg(F.sum("n").alias("n"))
+        per_query = neighbours._near_cells(queries, levels, 5, slack=0.0).groupBy("qid").agg(F.sum("n").alias("n"))
         compared[n] = per_query.agg(F.avg("n"), F.max("n")).first()
     assert compared[20_000][0] < 1.5 * compared[2_000][0] < 1000
     assert compared[20_000][1] < 2000

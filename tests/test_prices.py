@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators import prices, regression
+from rentscope.plans import exports
 from rentscope.plans import prices as price_queries
 from rentscope.plans import regression as regression_queries
 
@@ -92,3 +93,73 @@ def test_price_index_matches_numpy(spark, folder_sf001):
     want = [100.0, *(100 * np.exp(coef[-len(rounds) + 1 :]))]
     assert [got[r]["price_index"] for r in rounds] == pytest.approx(want, rel=1e-7)
     assert sum(r["listings"] for r in got.values()) == len(rows)
+
+
+def test_comparables_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    n = 3000
+    spots = np.column_stack([rng.normal(41.0, 0.05, n), rng.normal(2.0, 0.05, n)])
+    # A third of all listings in one building, copies of spots, and both sides of the date line.
+    spots[: n // 3] = 41.01, 2.02
+    spots[n // 3 : n // 2] = spots[n // 2 : n // 2 + n // 2 - n // 3]
+    spots[-4:] = [[0.0, 179.9999], [0.0, -179.9999], [0.0, 179.999], [-89.9, 5.0]]
+    kinds = rng.integers(0, 3, n)
+    kinds[-4:], kinds[0] = 1, 9
+    price = rng.integers(1, 40, n).astype(float)
+    rows = [(i, float(price[i]), *map(float, spots[i]), int(kinds[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, price double, latitude double, longitude double, kind int")
+    found = {r["id"]: r[1:] for r in prices.comparable_prices(df, ["kind"], count=5).collect()}
+    assert len(found) == n and found[0] == (price[0], 0, None, None, 0)
+    lat, lon = np.radians(spots).T
+    for i in [*range(1, n, 37), *range(n - 4, n)]:
+        bow = np.sin((lat - lat[i]) / 2) ** 2 + np.cos(lat) * np.cos(lat[i]) * np.sin((lon - lon[i]) / 2) ** 2
+        far = np.round(2 * prices.EARTH_RADIUS * np.arcsin(np.sqrt(np.minimum(bow, 1))), 2)
+        others = [j for j in np.lexsort((np.arange(n), far)) if kinds[j] == kinds[i] and j != i][:5]
+        want = (price[i], 5, pytest.approx(far[others[-1]], abs=1e-6), np.median(price[others]), int((price[others] < price[i]).sum()))
+        assert found[i] == want
+
+
+def test_suggested_prices_match_numpy(spark, folder_sf001):
+    records = {(r["drop_id"], r["line_no"]): r for r in exports.load_csv_exports(spark, folder_sf001).collect()}
+    got = price_queries.export_pricing_job(spark, folder_sf001).collect()
+    assert {(r["drop_id"], r["line_no"]) for r in got} == set(records) and len(got) == len(records)
+    terms = ["accommodates", "bedrooms", "property_type", "neighbourhood_cleansed"]
+    rows = price_queries.current(spark, folder_sf001, [*terms, "price"]).filter("price > 0").dropna(subset=terms).toPandas()
+    levels = [(c, v) for c in terms[2:] for v in sorted(set(rows[c]))]
+    design = lambda r: np.array([1.0, r["accommodates"], r["bedrooms"], *[r[c] == v for c, v in levels]], float)
+    x, y = np.array([design(r) for _, r in rows.iterrows()]), np.log(rows["price"].to_numpy())
+    inverse = np.linalg.pinv(x.T @ x)
+    coef = inverse @ x.T @ y
+    spare = len(x) - np.linalg.matrix_rank(x)
+    sigma = math.sqrt(((y - x @ coef) ** 2).sum() / spare)
+    known, priced = set(levels), 0
+    for r in got:
+        record = records[r["drop_id"], r["line_no"]]
+        if any(record[c] is None for c in terms) or not {(c, record[c]) for c in terms[2:]} <= known:
+            assert r["suggested_price"] is r["price_low"] is r["price_high"] is None
+            continue
+        row = design(record)
+        # With this many rows, t is close to the normal quantile.
+        beyond = 1.96 * sigma * math.sqrt(1 + row @ inverse @ row)
+        assert r["suggested_price"] == pytest.approx(math.exp(row @ coef), rel=1e-6)
+        assert (r["price_low"], r["price_high"]) == pytest.approx((math.exp(row @ coef - beyond), math.exp(row @ coef + beyond)), rel=5e-3)
+        priced += 1
+    assert priced > len(got) / 2
+
+
+def test_range_of_undetermined_rows(spark):
+    fitted = spark.createDataFrame([(1.0, "a", 3.0), (2.0, "a", 5.0), (3.0, "a", 7.6), (5.0, "b", 1.0)], "x double, kind string, y double")
+    new = spark.createDataFrame([(4.0, "a"), (5.0, "b"), (4.0, "c"), (None, "a"), (1.0, None)], "x double, kind string")
+    found = regression.predict_with_range(regression.category_moments(fitted, "y", ["x"], ["kind"]), new).collect()
+    # Slope and level of "a" from its three rows; 12.706 is the 97.5% quantile of t with one degree of freedom.
+    line = 5.2 + 2.3 * 2
+    sigma = math.sqrt(sum((y - 5.2 - 2.3 * (x - 2)) ** 2 for x, y in ((1, 3.0), (2, 5.0), (3, 7.6))))
+    beyond = 12.7062 * sigma * math.sqrt(1 + 1 / 3 + 4 / 2)
+    assert found[0][2:] == pytest.approx((line, line - beyond, line + beyond), rel=1e-5)
+    assert found[1]["fitted"] == pytest.approx(1.0)
+    assert [r[2:] for r in found[2:]] == [(None, None, None)] * 3
+    none = regression.predict_with_range(regression.category_moments(fitted.limit(0), "y", ["x"], ["kind"]), new)
+    assert [r[2:] for r in none.collect()] == [(None, None, None)] * 5
+    constant = regression.category_moments(fitted.withColumn("x", F.lit(7.1)), "y", ["x"], ["kind"])
+    rows = regression.predict_with_range(constant, new.union(spark.createDataFrame([(7.1, "a")], new.schema))).collect()
+    assert rows[0]["fitted"] is None and rows[5]["fitted"] == pytest.approx(5.2)

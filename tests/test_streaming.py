@@ -9,6 +9,7 @@ from rentscope.plans import exports, snapshots, streams
 from rentscope.sources import csv_exports
 from rentscope.streaming.current_listings import latest_version, start_listing_stream
 from rentscope.streaming.exports import start_export_stream
+from rentscope.streaming.neighbourhood_report import start_report_stream
 
 
 def test_export_stream_equals_batch(spark, folder_sf001):
@@ -67,3 +68,22 @@ def test_listing_stream_late_rows_do_not_regress(spark, folder_sf001):
     want = snapshots.upsert_current_listings(spark, folder_sf001).select("id", "scrape_id")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_report_stream_follows_changes_and_restarts(spark):
+    work = tempfile.mkdtemp(prefix="report-stream-")
+    schema = spark.createDataFrame([], "id long, scrape_id long, host_id long, neighbourhood_cleansed string, price string").schema
+    landing, store, report, ckpt = (os.path.join(work, c) for c in ("landing", "state", "report", "ckpt"))
+
+    def after(i, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
+        start_report_stream(spark, os.path.join(landing, "*"), schema, store, report, ckpt).awaitTermination()
+        return {r[0]: tuple(r[1:]) for r in latest_version(spark, report).collect()}
+
+    first = [(1, 1, 7, "a", "$10.00"), (2, 1, 7, "a", "$0.00"), (3, 1, 8, None, "N/A")]
+    assert after(0, first) == {"a": (2, 1, 1, 10.0), None: (1, 1, 0, None)}
+    # Listing 1 moves and gets another host and price; the third listing is delivered again.
+    moved = {"a": (1, 1, 0, None), "b": (1, 1, 1, 1200.0), None: (1, 1, 0, None)}
+    assert after(1, [(1, 3, 9, "b", " $1,200.00"), first[2]]) == moved
+    # A late row of an older round changes nothing; a group without listings goes.
+    assert after(2, [(1, 2, 7, "c", "$5.00"), (3, 2, 8, "b", "$800.00")]) == {"a": (1, 1, 0, None), "b": (2, 2, 2, 1000.0)}
