@@ -70,7 +70,7 @@ def comparable_prices(rows: DataFrame, similar: Sequence[str], count: int = 12)
     )
     arc = lambda line: F.round(2 * EARTH_RADIUS * F.asin(F.least(line / (2 * EARTH_RADIUS), F.lit(1.0))), 2)
     # A listing is itself among its nearest, or as many others are as near.
-    found = knn_join(placed, placed, ["x", "y", "z"], count + 1, "listing", "listing", within=similar, measure=arc, slack=0.02)
+    found = knn_join(placed, placed, ["x", "y", "z"], count + 1, "listing", "listing", cell_rows=100, within=similar, measure=arc, slack=0.02)
     own = F.col("query_id")
     near = found.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "neighbour_id", "distance"))).alias("near"))
     near = near.withColumn("near", F.slice(F.filter("near", lambda n: n["neighbour_id"]["id"] != own["id"]), 1, count))
