@@ -1,7 +1,10 @@
 """Document fingerprints: Merkle trees over phrases, paragraphs and sections.
 
-A text's leaves are its phrases, cut after punctuation and line ends. The
-phrases of a line make a paragraph, and paragraphs make sections: a section ends
+A text's leaves are its phrases, cut after punctuation, line ends and some
+frequent or rare characters, so that texts without punctuation or blanks have
+several leaves too. What ends a phrase is only what stands there, so an edit
+moves no other border. Only a text that repeats one character has a single leaf
+however long it is. The phrases of a line make a paragraph, and paragraphs make sections: a section ends
 with a paragraph whose digest starts with a zero, so an insertion moves no
 later border. Each node is the digest of its children's digests. Equal roots
 mean equal texts; where roots differ, the differing branches lead to the edit.
@@ -18,7 +21,9 @@ from pyspark.sql import functions as F
 
 from rentscope.operators.ranking import global_rank
 
-_PHRASE_END = r"(?<=\n)|(?<=[.!?;:,|] )"
+# A phrase ends after a blank that follows ASCII punctuation or a word in -d or -n, after East Asian punctuation and frequent
+# Chinese and Japanese characters, and after a few characters that are rare in words but not in codes and numbers.
+_PHRASE_END = r"(?<=[\n。，、！？；：的了是在和有のはをにQZqz7])|(?<=[.!?;:,|dn] )"
 _PARAGRAPH_END = r"(?<=\n)"
 _SECTION_END = r"(?<=\b0[0-9a-f]{15} )"
 #: Hex digits of a phrase in a fingerprint; digests in the tree have 16.
@@ -62,8 +67,13 @@ def fingerprint(tree: Column) -> Column:
     return F.concat(tree["root"], F.lit(":"), F.array_join(F.transform(tree["leaves"], lambda x: F.substring(x, 1, _LEAF_DIGITS)), ""))
 
 
+def marks(tree: Column) -> Column:
+    """The leaves as they stand in a fingerprint, as numbers."""
+    return F.transform(tree["leaves"], lambda x: F.conv(F.substring(x, 1, _LEAF_DIGITS), 16, 10).cast("bigint"))
+
+
 def likeness(root: Column, leaves: Column, other_root: Column, other_leaves: Column) -> Column:
-    """Share of leaves that two texts have in common, from 0 to 1; equal roots give 1."""
+    """Share of leaves (or of their marks) that two texts have in common, from 0 to 1; equal roots give 1."""
     sizes = F.size(F.array_distinct(leaves)) + F.size(F.array_distinct(other_leaves))
     shared = F.size(F.array_intersect(leaves, other_leaves)) * 2.0
     return F.when(root == other_root, 1.0).when(sizes == 0, 0.0).otherwise(shared / sizes)
@@ -102,13 +112,13 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     # Only the start of the next text and its digests travel to the document.
     tails = (
         with_tree(keyed.join(pairs, F.col("key") == F.col("next_key")), "text", "tree")
-        .select("own_key", "doc_id", "n_chars", F.substring("text", F.lit(1), F.expr("n_chars div 2")).alias("tail"), F.col("tree.root").alias("next_root"), _short("tree").alias("next_leaves"))
+        .select("own_key", "doc_id", "n_chars", F.substring("text", F.lit(1), F.expr("n_chars div 2")).alias("tail"), F.col("tree.root").alias("next_root"), marks(F.col("tree")).alias("next_leaves"))
         .dropDuplicates(["own_key"])
     )
     joined = keyed.join(tails, F.col("key") == F.col("own_key"))
     edited = joined.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.expr("n_chars - n_chars div 2")), "tail"))
     trees = with_tree(with_tree(edited, "text", "tree"), "edited", "edited_tree")
-    trees = trees.select("*", _short("tree").alias("leaves"), _short("edited_tree").alias("edited_leaves"))
+    trees = trees.select("*", marks(F.col("tree")).alias("leaves"), marks(F.col("edited_tree")).alias("edited_leaves"))
     own = F.col("tree.root"), F.col("leaves")
     return trees.select(
         "doc_id",
@@ -119,8 +129,3 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         likeness(*own, F.col("edited_tree.root"), F.col("edited_leaves")).alias("near_edited"),
         likeness(*own, F.col("next_root"), F.col("next_leaves")).alias("near_next"),
     )
-
-
-def _short(tree: str) -> Column:
-    """The leaves as they stand in a fingerprint, as numbers."""
-    return F.transform(F.col(tree)["leaves"], lambda x: F.conv(F.substring(x, 1, _LEAF_DIGITS), 16, 10).cast("bigint"))

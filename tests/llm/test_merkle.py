@@ -1,4 +1,6 @@
 import hashlib
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -40,3 +42,35 @@ def test_odd_rows(odd_documents, no_documents):
     by_id = {r.doc_id: r for r in found}
     assert by_id[2].fingerprint == by_id[3].fingerprint and by_id[1].fingerprint == by_id[5].fingerprint
     assert merkle.compare_with_next(no_documents).count() == 0
+
+
+def test_likeness_of_half_new_texts(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(500)]
+    made = {
+        "words without punctuation": lambda: " ".join(rng.choices(words, k=400)),
+        # Frequent characters at about their share in running text.
+        "Chinese": lambda: "".join(rng.choices([*map(chr, range(0x4E00, 0x5200)), *"的了是在" * 30], k=1500)),
+        "code": lambda: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=2000)),
+    }
+    rows = []
+    for name, text in made.items():
+        one, other = text(), text()
+        rows.append((name, one, one[: len(one) // 2] + other[: len(one) // 2], other))
+    df = spark.createDataFrame(rows, "name string, a string, b string, c string")
+    for c in "abc":
+        df = merkle.with_tree(df, c, f"tree_{c}")
+    like = lambda x, y: merkle.likeness(x["root"], merkle.marks(x), y["root"], merkle.marks(y))
+    for row in df.select("name", like(F.col("tree_a"), F.col("tree_b")).alias("half"), like(F.col("tree_a"), F.col("tree_c")).alias("other")).collect():
+        assert 0.35 < row.half < 0.65 and row.other < 0.2, row
+
+
+def test_tree_equals_digests_of_phrases(spark):
+    texts = ["", None, "One, two\nthree four.\n\nAnd then they ran", "的确\n" * 3, "a" * 5000]
+    df = merkle.with_tree(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "tree")
+    short = lambda s, n=16: hashlib.sha256(s.encode()).hexdigest()[:n]
+    for text, tree in df.collect():
+        phrases = [p for p in re.split(r"(?<=[\n。，、！？；：的了是在和有のはをにQZqz7])|(?<=[.!?;:,|dn] )", text or "") if p]
+        assert tree.leaves == [short(p) for p in phrases]
+        lines = re.findall(r"[^\n]*\n|[^\n]+", "".join(short(p) + ("\n" if p.endswith("\n") else " ") for p in phrases))
+        assert tree.paragraphs == [short(line) for line in lines]
