@@ -19,8 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.operators.ranking import global_rank
-
 # A phrase ends after a blank that follows ASCII punctuation or a word in -d or -n, after East Asian punctuation and frequent
 # Chinese and Japanese characters, and after a few characters that are rare in words but not in codes and numbers.
 _PHRASE_END = r"(?<=[\n。，、！？；：的了是在和有のはをにQZqz7])|(?<=[.!?;:,|dn] )"
@@ -85,47 +83,17 @@ def changed_branches(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] == other["root"], F.array().cast("array<int>")).otherwise(F.array_compact(numbered))
 
 
-def compare_with_next(docs: DataFrame) -> DataFrame:
-    """Fingerprint every document, an edited copy of it, and compare both with it.
-
-    Documents stand in descending order of doc_id, those without one last, and
-    the first follows the last. The edited copy has the last half of its
-    characters (rounded down) replaced by as many from the start of the next
-    document, or by all if it has fewer.
+def compare_texts(df: DataFrame, text: str, other: str) -> DataFrame:
+    """Fingerprint two versions of a text and tell how alike they are.
 
-    Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next``. Missing texts count as empty. Of a table with one
-    document, it is its own next. Repeated rows are one document and are
-    returned each.
+    Adds to every row of ``df``: ``tree`` and ``other_tree``, their
+    ``fingerprint`` and ``other_fingerprint``, and ``near``, the likeness of the two.
+    Columns of these names are replaced. Missing texts count as empty. Very long texts are handled whole.
     """
-    text = F.coalesce("text", F.lit(""))
-    key = F.xxhash64("doc_id", text).alias("key")
-    ids = docs.groupBy("doc_id", key).agg(F.max(F.length(text)).alias("n_chars"))
-    # Both joins below read the texts by key, with the same columns, so that they are shuffled once.
-    keyed = docs.select(key, text.alias("text"))
-    placed = global_rank(ids, [F.col("doc_id").desc_nulls_last(), "key"], "place")
-    size = placed.count()
-    following = placed.select(F.col("key").alias("next_key"), F.col("place").alias("next_place"))
-    pairs = placed.join(following, F.col("place") % F.lit(max(size, 1)) + 1 == F.col("next_place")).select(
-        "doc_id", F.col("key").alias("own_key"), "next_key", "n_chars"
-    )
-    # Only the start of the next text and its digests travel to the document.
-    tails = (
-        with_tree(keyed.join(pairs, F.col("key") == F.col("next_key")), "text", "tree")
-        .select("own_key", "doc_id", "n_chars", F.substring("text", F.lit(1), F.expr("n_chars div 2")).alias("tail"), F.col("tree.root").alias("next_root"), marks(F.col("tree")).alias("next_leaves"))
-        .dropDuplicates(["own_key"])
-    )
-    joined = keyed.join(tails, F.col("key") == F.col("own_key"))
-    edited = joined.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.expr("n_chars - n_chars div 2")), "tail"))
-    trees = with_tree(with_tree(edited, "text", "tree"), "edited", "edited_tree")
-    trees = trees.select("*", marks(F.col("tree")).alias("leaves"), marks(F.col("edited_tree")).alias("edited_leaves"))
-    own = F.col("tree.root"), F.col("leaves")
-    return trees.select(
-        "doc_id",
-        F.col("n_chars").cast("bigint").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("tree")).alias("fingerprint"),
-        fingerprint(F.col("edited_tree")).alias("edited_fingerprint"),
-        likeness(*own, F.col("edited_tree.root"), F.col("edited_leaves")).alias("near_edited"),
-        likeness(*own, F.col("next_root"), F.col("next_leaves")).alias("near_next"),
-    )
+    trees = with_tree(with_tree(df, text, "tree"), other, "other_tree")
+    one, two = F.col("tree"), F.col("other_tree")
+    return trees.withColumns({
+        "fingerprint": fingerprint(one),
+        "other_fingerprint": fingerprint(two),
+        "near": likeness(one["root"], marks(one), two["root"], marks(two)),
+    })

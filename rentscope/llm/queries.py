@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import bpe, exact_copies, line_dedup, merkle, mixing, neighbour_index, pii, repeats, simhash, token_counts, toxicity
+from rentscope.llm import bpe, exact_copies, line_dedup, mixing, neighbour_index, pii, repeats, simhash, token_counts, toxicity
 from rentscope.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -35,11 +35,6 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Merkle fingerprint of every document and of an edited copy, with their likeness and that to the next document."""
-    return merkle.compare_with_next(read_table(spark, folder, "documents"))
-
-
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, from one encoding of the whole document."""
     return token_counts.count_section_tokens(read_table(spark, folder, "documents"), bpe.vocabulary())

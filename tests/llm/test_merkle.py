@@ -2,31 +2,12 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rentscope.llm import merkle
 
 
-def test_edited_texts_and_fingerprints(documents):
-    rows = sorted(documents.collect(), key=lambda r: -r.doc_id)
-    found = {r.doc_id: r for r in merkle.compare_with_next(documents).collect()}
-    assert len(found) == len(rows)
-    prints = {}
-    for row, after in zip(rows, rows[1:] + rows[:1]):
-        text, half = row.text, len(row.text) // 2
-        edited = text[: len(text) - half] + after.text[:half]
-        result = found[row.doc_id]
-        assert result.n_chars == len(text)
-        assert result.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        for value, of in ((result.fingerprint, text), (result.edited_fingerprint, edited)):
-            assert prints.setdefault(value, of) == of
-        assert (result.near_edited == 1) == (edited == text) or result.near_edited < 1
-        assert 0 <= result.near_next <= 1
-    assert len(prints) == len(set(prints.values()))
-    long = [r for r in found.values() if r.n_chars > 2000]
-    assert sum(0.3 < r.near_edited < 0.75 for r in long) > 0.8 * len(long)
-
-
 def test_changed_branches_locate_an_edit(spark):
     lines = [f"line {n} has words, and some more." for n in range(40)]
     other = [*lines[:17], "this one is new.", *lines[18:]]
@@ -37,11 +18,17 @@ def test_changed_branches_locate_an_edit(spark):
 
 
 def test_odd_rows(odd_documents, no_documents):
-    found = merkle.compare_with_next(odd_documents).collect()
-    assert len(found) == odd_documents.count()
-    by_id = {r.doc_id: r for r in found}
-    assert by_id[2].fingerprint == by_id[3].fingerprint and by_id[1].fingerprint == by_id[5].fingerprint
-    assert merkle.compare_with_next(no_documents).count() == 0
+    before = F.lag("text").over(Window.orderBy("size"))
+    versions = odd_documents.withColumn("before", before)
+    rows = merkle.compare_texts(versions, "text", "before").collect()
+    assert len(rows) == odd_documents.count()
+    prints = {}
+    for r in rows:
+        for text, found in ((r.text, r.tree), (r.before, r.other_tree)):
+            assert prints.setdefault(found.root, text or "") == (text or "")
+        assert (r.near == 1) == ((r.text or "") == (r.before or ""))
+    assert len(prints) == len(set(prints.values()))
+    assert merkle.compare_texts(no_documents, "text", "source").count() == 0
 
 
 def test_likeness_of_half_new_texts(spark):
