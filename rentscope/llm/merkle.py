@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 # A phrase ends after a blank that follows ASCII punctuation or a word in -d or -n, after East Asian punctuation and frequent
 # Chinese and Japanese characters, and after a few characters that are rare in words but not in codes and numbers.
-_PHRASE_END = r"(?<=[\n。，、！？；：的了是在和有のはをにQZqz7])|(?<=[.!?;:,|dn] )"
+# The range before && settles most characters at once.
+_PHRASE_END = r"(?<=[\nQZqz7]|[.!?;:,|dn] |[　-￿&&[。，、！？；：的了是在和有のはをに]])"
 _PARAGRAPH_END = r"(?<=\n)"
 _SECTION_END = r"(?<=\b0[0-9a-f]{15} )"
 #: Hex digits of a phrase in a fingerprint; digests in the tree have 16.
