@@ -87,14 +87,15 @@ def changed_branches(tree: Column, other: Column) -> Column:
 def compare_texts(df: DataFrame, text: str, other: str) -> DataFrame:
     """Fingerprint two versions of a text and tell how alike they are.
 
-    Adds to every row of ``df``: ``tree`` and ``other_tree``, their
+    Adds to every row of ``df``: ``tree`` and ``other_tree``, their ``marks`` and ``other_marks``,
     ``fingerprint`` and ``other_fingerprint``, and ``near``, the likeness of the two.
     Columns of these names are replaced. Missing texts count as empty. Very long texts are handled whole.
     """
-    trees = with_tree(with_tree(df, text, "tree"), other, "other_tree")
     one, two = F.col("tree"), F.col("other_tree")
+    # Columns of their own, so that the marks are computed once for all uses.
+    trees = with_tree(with_tree(df, text, "tree"), other, "other_tree").withColumns({"marks": marks(one), "other_marks": marks(two)})
     return trees.withColumns({
         "fingerprint": fingerprint(one),
         "other_fingerprint": fingerprint(two),
-        "near": likeness(one["root"], marks(one), two["root"], marks(two)),
+        "near": likeness(one["root"], F.col("marks"), two["root"], F.col("other_marks")),
     })
