@@ -54,6 +54,17 @@ def test_rows_compared_do_not_grow_with_skewed_data(spark):
     assert compared[20_000][1] < 2000
 
 
+def test_few_pairs_leave_the_cells(spark):
+    """Of the thousands of rows a query is compared with, hardly more than its k nearest are passed on."""
+    points = np.random.default_rng(3).normal(size=(4_000, 6))
+    rows = spark.createDataFrame([(i, list(map(float, p))) for i, p in enumerate(points)], "tid long, t array<double>").withColumn("cell", F.lit("")).checkpoint()
+    queries = rows.select(F.col("tid").alias("qid"), F.col("t").alias("q"), "cell")
+    dealt, levels = neighbours._deal(rows, 6, cell_rows=500)
+    first = neighbours._compare(neighbours._near_cells(queries, levels, 12, slack=0.0, first=True), dealt, 12, slack=0.0)
+    per_query = first.groupBy("qid").count().agg(F.count("count"), F.min("count"), F.max("count")).first()
+    assert per_query[0] == 4_000 and per_query[1] >= 12 and per_query[2] < 100
+
+
 def test_knn_smaller_training_table(spark):
     tdf = spark.createDataFrame([(1, 0.0), (2, 1.0)], "id long, x double")
     qdf = spark.createDataFrame([(9, 0.4)], "id long, x double")
