@@ -94,3 +94,15 @@ def test_every_current_listing_has_a_cluster(spark, folder_sf001):
     assert found.count() == ids and found.filter("cluster is null").count() == 0
     sizes = segments.segment_quality_job(spark, folder_sf001).groupBy("k").sum("listings").collect()
     assert {r.k: r["sum(listings)"] for r in sizes} == dict.fromkeys(range(2, 11), ids)
+
+
+def test_starts_that_meet_go_on_as_one(spark, monkeypatch):
+    """Twenty starts that each took two passes or more would add up to at least forty."""
+    rng = np.random.default_rng(8)
+    points = np.vstack([rng.normal(c, 0.2, size=(100, 2)) for c in ((0, 0), (9, 0), (0, 9))])
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, a double, b double")
+    compared, partials = [], clustering._partials
+    monkeypatch.setattr(clustering, "_partials", lambda centres, cols: compared.append(len(centres[3])) or partials(centres, cols))
+    centres, wss = clustering.multi_start_kmeans(df, ["a", "b"], [3], 20)[3]
+    assert sum(compared) <= 20
+    assert wss == pytest.approx(((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum())
