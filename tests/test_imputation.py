@@ -4,6 +4,8 @@ import hashlib
 import random
 from datetime import date
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -118,3 +120,15 @@ def test_first_reviews_ahead(spark, folder_sf001):
     fitted = found[found["months"] >= 5]
     assert fitted["forecast"].notna().all() and set(fitted["model"]) <= {"level", "trend"}
     assert found.loc[found["months"] < 5, ["model", "aicc", "forecast"]].isna().all().all()
+
+
+def test_forests_hold_one_cut_at_a_time():
+    """Trying all cuts of ten trees at once took four times as much memory."""
+    rng = np.random.default_rng(4)
+    x, gaps = rng.normal(size=(5_000, 20)), np.arange(0, 5_000, 5)
+    tracemalloc.start()
+    drawn = imputation.forest_draws(x, x[:, 0] + x[:, 1], gaps, rng, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.isin(drawn, np.delete(x[:, 0] + x[:, 1], gaps)).all()
+    assert peak < 6_000_000
