@@ -65,6 +65,20 @@ def test_few_pairs_leave_the_cells(spark):
     assert per_query[0] == 4_000 and per_query[1] >= 12 and per_query[2] < 100
 
 
+def test_far_rows_do_not_spoil_the_cells(spark):
+    """A few rows far off in every feature leave cells so compact that a query visits a small part of them."""
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(20_000, 4))
+    points[rng.random((20_000, 4)) < 0.01] *= 100
+    rows = spark.createDataFrame([(i, list(map(float, p))) for i, p in enumerate(points)], "tid long, t array<double>").withColumn("cell", F.lit("")).checkpoint()
+    queries = rows.filter("tid % 20 = 0").select(F.col("tid").alias("qid"), F.col("t").alias("q"), "cell")
+    dealt, levels = neighbours._deal(rows, 4, cell_rows=200)
+    first = neighbours._compare(neighbours._near_cells(queries, levels, 5, slack=0.0, first=True), dealt, 5, slack=0.0)
+    limits = first.groupBy("qid").agg(F.get(F.sort_array(F.collect_list("squares")), F.lit(4)).alias("limit"))
+    visited = neighbours._near_cells(queries.join(limits, "qid"), levels, 5, slack=0.0).count() / 1_000
+    assert visited < levels[-1].num_rows / 10
+
+
 def test_knn_smaller_training_table(spark):
     tdf = spark.createDataFrame([(1, 0.0), (2, 1.0)], "id long, x double")
     qdf = spark.createDataFrame([(9, 0.4)], "id long, x double")
