@@ -70,6 +70,19 @@ def test_listing_stream_late_rows_do_not_regress(spark, folder_sf001):
     assert got.exceptAll(want).count() == 0
 
 
+def test_listing_stream_writes_only_what_arrives(spark):
+    """Ten batches of one row each store ten rows, not a growing table each time."""
+    work = tempfile.mkdtemp(prefix="listing-stream-")
+    landing, store = os.path.join(work, "landing"), os.path.join(work, "state")
+    rows = [(i, 1, "$10.00", 5) for i in range(9)] + [(0, 2, "$20.00", 6)]
+    schema = spark.createDataFrame([], "id long, scrape_id long, price string, ingested_at long").schema
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
+    start_listing_stream(spark, os.path.join(landing, "*"), schema, store, os.path.join(work, "ckpt")).awaitTermination()
+    assert spark.read.parquet(store).count() == 10
+    assert sorted(map(tuple, latest_version(spark, store).collect())) == [(0, 2, 20.0, 6)] + [(i, 1, 10.0, 5) for i in range(1, 9)]
+
+
 def test_report_stream_follows_changes_and_restarts(spark):
     work = tempfile.mkdtemp(prefix="report-stream-")
     schema = spark.createDataFrame([], "id long, scrape_id long, host_id long, neighbourhood_cleansed string, price string").schema
