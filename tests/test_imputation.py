@@ -8,6 +8,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rentscope.operators import imputation, smoothing
 from rentscope.plans import imputation as queries
@@ -132,3 +133,12 @@ def test_forests_hold_one_cut_at_a_time():
     tracemalloc.stop()
     assert np.isin(drawn, np.delete(x[:, 0] + x[:, 1], gaps)).all()
     assert peak < 6_000_000
+
+
+def test_every_run_of_a_block_has_its_own_task(spark, monkeypatch):
+    monkeypatch.setattr(imputation, "BLOCK_ROWS", 50)
+    df = spark.range(200).select("id", F.when(F.col("id") % 7 > 0, F.col("id") % 10).alias("x"), (F.col("id") % 10).alias("y"))
+    completed = imputation.completed_sets(df, "id", ["x"], ["y"], rounds=1).withColumn("task", F.spark_partition_id())
+    runs = completed.filter("sums is not null").groupBy("task").count().collect()
+    assert completed.count() == 5 * 200
+    assert [r["count"] for r in runs] == [1] * 20
