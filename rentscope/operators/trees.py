@@ -13,6 +13,9 @@ hold the middle value of the column (for text the most frequent one) while split
 are searched. Then every split remembers its larger side. A row with a gap in the
 split's column goes there, in scoring and in the counts of the tree, which come from
 sending the training rows down once more.
+
+While it grows a tree, MLlib makes a table of counts for every node in every partition. A deep
+tree has many small nodes, so the rows are first put together in partitions of a useful size.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.columns import nan_to_null
 
+#: Training rows that a partition holds at least while a tree grows, if there are as many.
+PARTITION_ROWS = 50_000
+
 
 @dataclass
 class Node:
@@ -87,6 +93,11 @@ def fill_gaps(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str])
     return df.fillna(numbers | {c: typical[c] if typical[c] is not None else "" for c in categorical})
 
 
+def in_few_partitions(rows: DataFrame) -> DataFrame:
+    """``rows`` in at most one partition for every ``PARTITION_ROWS`` of them."""
+    return rows.coalesce(max(1, rows.count() // PARTITION_ROWS))
+
+
 def _worth_splitting(nodes: DataFrame, least: float) -> DataFrame:
     """Nodes that pruning at ``least`` can keep: none below a node with fewer errors than that share of the root's.
 
@@ -121,7 +132,7 @@ def grow(
     number of levels of a text column that has more. Branches that pruning at
     ``least`` removes in any case are left behind in the saved model.
     """
-    rows = fill_gaps(df, numeric, categorical)
+    rows = in_few_partitions(fill_gaps(df, numeric, categorical))
     idx_cols = [f"_{c}_idx" for c in categorical]
     indexers = [
         StringIndexer(inputCol=c, outputCol=o, stringOrderType="alphabetAsc", handleInvalid="keep").fit(rows)

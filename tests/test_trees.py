@@ -85,6 +85,16 @@ def test_splits_remember_their_larger_side_and_count_gaps_there(spark):
     assert tree.root.n == df.count() and any(n.left >= 0 and tree.features[n.feature] == "x" for n in tree.nodes.values())
 
 
+def test_a_tree_grows_on_few_partitions(spark, monkeypatch):
+    """MLlib counts every node in every partition, so 400 rows in 40 partitions are put together first; the tree stays the same."""
+    partitions, fit = [], trees.Pipeline.fit
+    monkeypatch.setattr(trees.Pipeline, "fit", lambda self, rows: partitions.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    one, many = (
+        trees.grow(_planted(spark).repartition(n), "label", ["x", "z"], ["cat"], ["hi", "lo"], tempfile.mkdtemp(prefix="tree-")) for n in (1, 40)
+    )
+    assert partitions == [1, 1] and trees.node_rows(one, 0.0) == trees.node_rows(many, 0.0)
+
+
 def test_every_rated_listing_is_predicted(spark, folder_sf001):
     rows = rating_queries.tree_confusion_report(spark, folder_sf001).toPandas()
     assert len(rows) == 18
