@@ -6,12 +6,14 @@ with rejected records going to a quarantine side table. Progress lives in the
 checkpoint folder. A third table lists the files that are loaded: a file that
 is delivered again with the same ``drop_id`` adds nothing, whatever it holds.
 It is written last, so a batch that is replayed after a restart is completed:
-rows whose ``(drop_id, line_no)`` is already stored are skipped.
+rows whose ``(drop_id, line_no)`` is already stored are skipped. Only rows of the
+batch's own files are looked up for that, so a batch never moves the whole table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentscope.sources.csv_exports import DROPS_SCHEMA, parsed_once
@@ -20,11 +22,14 @@ from rentscope.sources.tables import read_if_written
 KEY = ["drop_id", "line_no"]
 
 
-def _append_new(rows: DataFrame, path: str, key: list[str]) -> None:
+def not_stored(rows: DataFrame, path: str, key: list[str], files: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is not in the table at ``path`` yet; ``files`` has the ``drop_id`` of all of them."""
     stored = read_if_written(rows.sparkSession, path)
-    if stored is not None:
-        rows = rows.join(stored.select(*key), key, "left_anti")
-    rows.write.mode("append").parquet(path)
+    if stored is None:
+        return rows
+    # A batch has few files, and no more of their keys are stored than it has rows.
+    again = stored.select(*key).join(F.broadcast(files), "drop_id", "left_semi")
+    return rows.join(F.broadcast(again), key, "left_anti")
 
 
 def start_export_stream(
@@ -47,10 +52,12 @@ def start_export_stream(
         known = read_if_written(batch.sparkSession, loaded)
         new = batch if known is None else batch.join(known, "drop_id", "left_anti")
         new = new.dropDuplicates(["drop_id"])
+        files = new.select("drop_id")
         with parsed_once(new) as (good, bad):
-            _append_new(good, table, KEY)
-            _append_new(bad, quarantine, KEY)
-        _append_new(new.select("drop_id"), loaded, ["drop_id"])
+            not_stored(good, table, KEY, files).write.mode("append").parquet(table)
+            not_stored(bad, quarantine, KEY, files).write.mode("append").parquet(quarantine)
+        # Files that are listed have been left out above.
+        files.write.mode("append").parquet(loaded)
 
     writer = drops.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentscope.plans import exports, snapshots, streams
 from rentscope.sources import csv_exports
 from rentscope.streaming.current_listings import latest_version, start_listing_stream
-from rentscope.streaming.exports import start_export_stream
+from rentscope.streaming.exports import not_stored, start_export_stream
 from rentscope.streaming.neighbourhood_report import start_report_stream
 
 
@@ -53,6 +53,21 @@ def test_export_stream_restart_and_redelivery(spark, folder_sf001):
     assert bad.count() == exports.quarantine_csv_records(spark, folder_sf001).count()
 
 
+def test_export_batch_does_not_move_stored_rows(spark):
+    """Only keys of the batch's files are looked up, also in a table too large to be sent around."""
+    table = os.path.join(tempfile.mkdtemp(prefix="export-stream-"), "t")
+    spark.createDataFrame([(f, n) for f in range(9) for n in range(5)], "drop_id long, line_no int").write.parquet(table)
+    rows = spark.createDataFrame([(8, 4), (8, 5), (9, 0)], "drop_id long, line_no int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        new = not_stored(rows, table, ["drop_id", "line_no"], rows.select("drop_id"))
+        assert sorted(map(tuple, new.collect())) == [(8, 5), (9, 0)]
+        assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_listing_stream_late_rows_do_not_regress(spark, folder_sf001):
     rows = spark.read.parquet(os.path.join(folder_sf001, "listings.parquet"))
     work = tempfile.mkdtemp(prefix="listing-stream-")
