@@ -88,6 +88,17 @@ def test_gaps_are_filled_from_listings_alike(spark):
     assert sorted(got) == [("", 9.0, 0.0), ("", 9.0, 0.0), ("a", 1.0, 0.0), ("a", 1.0, 0.0), ("a", 3.0, 0.0), ("b", 3.0, 0.0)]
 
 
+def test_filling_gaps_leaves_a_large_group_spread_out(spark):
+    df = spark.range(400, numPartitions=4).selectExpr("'a' as g", "if(id % 2 = 0, double(id), null) as x")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        filled = features.fill_from_alike(df, ["x"], ["g"])
+        assert filled.select(F.spark_partition_id()).distinct().count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_every_current_listing_has_a_cluster(spark, folder_sf001):
     ids = spark.read.parquet(f"{folder_sf001}/listings.parquet").select("id").distinct().count()
     found = segments.assign_clusters(spark, folder_sf001)
