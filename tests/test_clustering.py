@@ -99,6 +99,16 @@ def test_filling_gaps_leaves_a_large_group_spread_out(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
 
 
+def test_sums_of_nearest_rows_take_the_first_of_equal_centres():
+    x = np.random.default_rng(5).integers(0, 6, size=(300, 2)).astype(float)
+    centres = np.array([[[1.0, 1.0], [4.0, 4.0], [1.0, 1.0]], [[0.0, 0.0], [2.0, 0.0], [5.0, 5.0]]])
+    parts = clustering._parts(x)
+    got = clustering._totals(x, parts, centres)
+    for start, c in enumerate(centres):
+        own = ((x[:, None] - c) ** 2).sum(axis=2).argmin(axis=1)
+        assert np.allclose(got[start], [parts[own == j].sum(axis=0) for j in range(3)])
+
+
 def test_every_current_listing_has_a_cluster(spark, folder_sf001):
     ids = spark.read.parquet(f"{folder_sf001}/listings.parquet").select("id").distinct().count()
     found = segments.assign_clusters(spark, folder_sf001)
