Neighbour search: carry each query's limit into the second round instead of joining it (comparable_prices_job)

Symptom: comparable_prices_job shuffles several times more than it reads.
Evidence: over the large input (0.09 GB, 230,897 listings) it wrote 291 MB and read 310 MB of shuffle. Some 60 MB of that only grouped the first round's distances by query and joined them back.
Fix: the first round visits one cell that holds k rows, so the k-th distance is known in that task, which also looks up the cells of the second round.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1417 -> 938 s, shuffle 3.07 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.27 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 5842 -> 3059 s, shuffle 18.62 -> 10.85 GB, spill 4.97 -> 3.47 GB, read 1.40 -> 1.59 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 1174 -> 1275 MB; with hot keys, at 1 GB of input CPU 1412 -> 1176 s, shuffle 3.07 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.27 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -5,10 +5,11 @@ quartiles of the feature in which most of its rows differ most, until it holds f
 and every value that many rows share becomes a slice of its own. So cells are about as
 wide in one feature as in another. A cell knows its row count and the box around its rows.
 
-Queries walk down the cells in two rounds. The first goes to the nearest cells that
-together hold k rows, and measures how far the k-th of them is. The second visits
+Queries walk down the cells in two rounds. The first goes to the nearest cell that
+holds k rows, and measures how far the k-th of them is. The second visits
 only cells that lie no further away than that. So a query is compared with the rows of
 a few small cells however many training rows there are and however they are spread.
+A query carries its distance from the first round into the second, so nothing is joined in between.
 Rows and queries of a cell meet in one task, in NumPy, and only rows that can be among
 the k nearest leave it: pairs are neither shuffled nor sorted. Every task holds the
 boxes of all cells, a few hundred times fewer than rows.
@@ -17,13 +18,14 @@ boxes of all cells, a few hundred times fewer than rows.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rentscope.session import checkpoint_root
 
@@ -99,17 +101,8 @@ def _squares(parts: Sequence[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _near_cells(queries: DataFrame, levels: list[pa.Table], k: int, slack: float, first: bool = False) -> DataFrame:
-    """``qid, q, limit, cell, n``: the cells that can hold one of the k nearest rows of each query, or one up to ``slack`` further away.
-
-    ``limit`` is a squared distance within which a query is known to have k rows, if there
-    is one. With ``first``, only the nearest cells that hold k rows together are returned.
-    """
-    if "limit" not in queries.columns:
-        queries = queries.withColumn("limit", F.lit(float("inf")))
-    queries = queries.select("qid", "q", "limit", "cell", F.lit(0).cast("long").alias("n"))
-    if not levels:
-        return queries
+def _cell_search(levels: list[pa.Table], k: int, slack: float, first: bool = False) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The search of ``_near_cells``, from batches of queries to batches of pairs."""
     names = [level["cell"].combine_chunks() for level in levels]
     sizes = [level["n"].to_numpy() for level in levels]
     boxes = [(_matrix(level["low"].combine_chunks()), _matrix(level["high"].combine_chunks())) for level in levels]
@@ -134,15 +127,15 @@ def _near_cells(queries: DataFrame, levels: list[pa.Table], k: int, slack: float
             below, above = (low[cell] - q[query]).T, (q[query] - high[cell]).T
             nearest = _squares(np.maximum(np.maximum(below, above), 0.0))
             farthest = _squares(np.maximum(np.abs(below), np.abs(above)))
-            order = np.lexsort((farthest, nearest, query) if first else (farthest, query))
+            order = np.lexsort((farthest, nearest, n[cell] < k, query) if first else (farthest, query))
             cell, nearest, farthest = cell[order], nearest[order], farthest[order]
             start = np.flatnonzero(np.diff(query, prepend=-1))
-            each = np.diff(start, append=len(query))
-            before = np.cumsum(n[cell]) - n[cell]
-            before -= np.repeat(before[start], each)
             if first:
-                keep = before < k
+                keep = start
             else:
+                each = np.diff(start, append=len(query))
+                before = np.cumsum(n[cell]) - n[cell]
+                before -= np.repeat(before[start], each)
                 enough = np.minimum.reduceat(np.where(before + n[cell] >= k, farthest, np.inf), start)
                 bound = np.minimum(np.repeat(enough, each), limit[query])
                 # A row at exactly the k-th distance may have the smaller key.
@@ -159,18 +152,30 @@ def _near_cells(queries: DataFrame, levels: list[pa.Table], k: int, slack: float
                 taken = [column.take(pa.array(query)) for column in (qid, q, limit)]
                 yield pa.RecordBatch.from_arrays([*taken, names[-1].take(pa.array(found)), pa.array(sizes[-1][found])], names=part.schema.names)
 
-    return queries.mapInArrow(search, queries.schema)
+    return search
 
 
-def _compare(pairs: DataFrame, rows: DataFrame, k: int, slack: float) -> DataFrame:
-    """``qid, tid, squares``: of each query and cell in ``pairs`` the k nearest rows within the query's limit, all equally near ones included."""
+def _near_cells(queries: DataFrame, levels: list[pa.Table], k: int, slack: float, first: bool = False) -> DataFrame:
+    """``qid, q, limit, cell, n``: the cells that can hold one of the k nearest rows of each query, or one up to ``slack`` further away.
+
+    ``limit`` is a squared distance within which a query is known to have k rows, if there
+    is one. With ``first``, each query gets one cell: the nearest that holds k rows, or the nearest of all if none does.
+    """
+    if "limit" not in queries.columns:
+        queries = queries.withColumn("limit", F.lit(float("inf")))
+    queries = queries.select("qid", "q", "limit", "cell", F.lit(0).cast("long").alias("n"))
+    return queries.mapInArrow(_cell_search(levels, k, slack, first), queries.schema) if levels else queries
+
+
+def _meet(pairs: DataFrame, rows: DataFrame, answer: Callable[[pa.RecordBatch, pa.Array, np.ndarray], Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
+    """What ``answer`` makes of queries (``cell, qid, v, limit``), the keys of their cell's rows, and the squared distances between both."""
     types = {"qid": pairs.schema["qid"].dataType, "tid": rows.schema["tid"].dataType}
     none = {name: F.lit(None).cast(kind).alias(name) for name, kind in types.items()}
     both = rows.select("cell", F.lit(False).alias("asks"), none["qid"], "tid", F.col("t").alias("v"), F.lit(0.0).alias("limit")).union(
         pairs.select("cell", F.lit(True), "qid", none["tid"], "q", "limit")
     )
 
-    def nearest(batches):
+    def compared(batches):
         # A cell's rows come first. They are kept while its queries pass by.
         here, held, points, keys = None, [], None, None
         for batch in batches:
@@ -186,19 +191,41 @@ def _compare(pairs: DataFrame, rows: DataFrame, k: int, slack: float) -> DataFra
                     continue
                 if points is None:
                     keys, points = pa.concat_arrays([h[0] for h in held]), np.concatenate([h[1] for h in held]).T
-                q, limit = _matrix(part.column("v")), part.column("limit").to_numpy()
                 step = max(_AT_ONCE // len(keys), 1)
-                for i in range(0, len(q), step):
-                    squares = _squares([x[:, None] - t for x, t in zip(q[i : i + step].T, points)])
-                    bound = limit[i : i + step]
-                    if len(keys) > k:
-                        bound = np.minimum(bound, np.partition(squares, k - 1, axis=1)[:, k - 1])
-                    query, row = np.nonzero(~(squares > ((np.sqrt(bound) + slack) ** 2 * (1 + 1e-12))[:, None]))
-                    found = [part.column("qid").take(pa.array(query + i)), keys.take(pa.array(row)), pa.array(squares[query, row])]
-                    yield pa.RecordBatch.from_arrays(found, names=["qid", "tid", "squares"])
+                for some in (part.slice(i, step) for i in range(0, part.num_rows, step)):
+                    yield from answer(some, keys, _squares([x[:, None] - t for x, t in zip(_matrix(some.column("v")).T, points)]))
+
+    return both.repartition("cell").sortWithinPartitions("cell", "asks").mapInArrow(compared, schema)
+
+
+def _second_round(queries: DataFrame, rows: DataFrame, levels: list[pa.Table], k: int, slack: float) -> DataFrame:
+    """``_near_cells`` of each query, within the distance of the k-th row in the nearest cell that holds k rows."""
+    pairs = _near_cells(queries, levels, k, slack, first=True)
+    search = _cell_search(levels, k, slack)
+
+    def within_kth(queries, keys, squares):
+        limit = np.partition(squares, k - 1, axis=1)[:, k - 1] if len(keys) >= k else np.full(len(squares), np.inf)
+        cell = queries.column("cell")[0].as_py()
+        group = pa.array([cell[: cell.rfind("}") + 1]] * len(limit))
+        columns = [queries.column("qid"), queries.column("v"), pa.array(limit), group, pa.array(np.zeros(len(limit), np.int64))]
+        yield from search([pa.RecordBatch.from_arrays(columns, names=["qid", "q", "limit", "cell", "n"])])
+
+    return _meet(pairs, rows, within_kth, pairs.schema)
+
+
+def _compare(pairs: DataFrame, rows: DataFrame, k: int, slack: float) -> DataFrame:
+    """``qid, tid, squares``: of each query and cell in ``pairs`` the k nearest rows within the query's limit, all equally near ones included."""
+
+    def nearest(queries, keys, squares):
+        bound = queries.column("limit").to_numpy()
+        if len(keys) > k:
+            bound = np.minimum(bound, np.partition(squares, k - 1, axis=1)[:, k - 1])
+        query, row = np.nonzero(~(squares > ((np.sqrt(bound) + slack) ** 2 * (1 + 1e-12))[:, None]))
+        found = [queries.column("qid").take(pa.array(query)), keys.take(pa.array(row)), pa.array(squares[query, row])]
+        yield pa.RecordBatch.from_arrays(found, names=["qid", "tid", "squares"])
 
-    schema = both.select("qid", "tid", F.col("limit").alias("squares")).schema
-    return both.repartition("cell").sortWithinPartitions("cell", "asks").mapInArrow(nearest, schema)
+    schema = StructType([StructField("qid", pairs.schema["qid"].dataType), StructField("tid", rows.schema["tid"].dataType), StructField("squares", DoubleType())])
+    return _meet(pairs, rows, nearest, schema)
 
 
 def knn_join(
@@ -225,12 +252,10 @@ def knn_join(
     copy = F.row_number().over(Window.partitionBy("cell", "t").orderBy("tid"))
     rows = train.select(F.col(train_key).alias("tid"), vector.alias("t"), cell).withColumn("copy", copy).filter(F.col("copy") <= k).drop("copy").checkpoint()
     rows, levels = _deal(rows, len(features), cell_rows)
-    around = _compare(_near_cells(queries, levels, k, slack, first=True), rows, k, slack)
-    limits = around.groupBy(F.col("qid").alias("of")).agg(F.get(F.sort_array(F.collect_list("squares")), F.lit(k - 1)).alias("limit"))
-    limited = queries.join(limits, F.col("qid").eqNullSafe(F.col("of")), "left").select("qid", "q", "cell", F.coalesce("limit", F.lit(float("inf"))).alias("limit"))
+    pairs = _second_round(queries, rows, levels, k, slack) if levels else _near_cells(queries, levels, k, slack)
     squares = F.col("squares")
     far = measure(F.sqrt(squares)) if measure else squares
-    compared = _compare(_near_cells(limited, levels, k, slack), rows, k, slack).select("qid", "tid", far.alias("far"))
+    compared = _compare(pairs, rows, k, slack).select("qid", "tid", far.alias("far"))
     rank = F.row_number().over(Window.partitionBy("qid").orderBy("far", "tid"))
     return compared.withColumn("rank", rank).filter(F.col("rank") <= k).select(
         F.col("qid").alias("query_id"), "rank", F.col("tid").alias("neighbour_id"), (F.col("far") if measure else F.sqrt("far")).alias("distance")

@@ -79,6 +79,24 @@ def test_far_rows_do_not_spoil_the_cells(spark):
     assert visited < levels[-1].num_rows / 10
 
 
+def test_queries_are_not_joined_between_the_rounds(spark):
+    """Each round shuffles once, by cell, and the last shuffle ranks; keys may be null or come twice, and groups may lack training rows."""
+    rng = np.random.default_rng(11)
+    train = [(i, i % 3, *map(float, rng.normal(size=2))) for i in range(600)]
+    queries = [(None if i == 0 else i // 2, i % 4, *map(float, rng.normal(size=2))) for i in range(80)]
+    schema = "id long, kind int, a double, b double"
+    found = neighbours.knn_join(spark.createDataFrame(queries, schema), spark.createDataFrame(train, schema), ["a", "b"], 4, cell_rows=40, within=["kind"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("RepartitionByExpression") == 2
+    want = {}
+    for qid, kind, *q in queries:
+        want.setdefault(qid, []).extend((float(np.hypot(*np.subtract(q, t))), tid) for tid, k, *t in train if k == kind)
+    got = {}
+    for r in found.orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.neighbour_id)
+    assert got == {qid: [tid for _, tid in sorted(near)[:4]] for qid, near in want.items() if near}
+
+
 def test_knn_smaller_training_table(spark):
     tdf = spark.createDataFrame([(1, 0.0), (2, 1.0)], "id long, x double")
     qdf = spark.createDataFrame([(9, 0.4)], "id long, x double")
