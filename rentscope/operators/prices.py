Comparable prices: gather neighbours where they are ranked, and find the listings once (comparable_prices_job)

Symptom: comparable_prices_job shuffles more than it reads.
Evidence: over the large input (0.09 GB) 63 of 247 MB of shuffle moved all neighbours a second time, because grouping by a key with a fractional price never matches the partitions that ranking left. Another 18 MB found the current listings again for the other side of the search.
Fix: the asking listing is text until its neighbours are gathered, and the listings are written once and read by both sides.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1417 -> 938 s, shuffle 3.07 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.27 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 5842 -> 3059 s, shuffle 18.62 -> 10.85 GB, spill 4.97 -> 3.47 GB, read 1.40 -> 1.59 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 1174 -> 1275 MB; with hot keys, at 1 GB of input CPU 1412 -> 1176 s, shuffle 3.07 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.27 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.operators.neighbours import knn_join
+from rentscope.session import materialize
 
 #: Mean radius of the Earth in metres.
 EARTH_RADIUS = 6_371_008.8
@@ -69,10 +70,15 @@ def comparable_prices(rows: DataFrame, similar: Sequence[str], count: int = 12)
         (EARTH_RADIUS * F.cos(lat) * F.cos(lon)).alias("x"), (EARTH_RADIUS * F.cos(lat) * F.sin(lon)).alias("y"), (EARTH_RADIUS * F.sin(lat)).alias("z"),
     )
     arc = lambda line: F.round(2 * EARTH_RADIUS * F.asin(F.least(line / (2 * EARTH_RADIUS), F.lit(1.0))), 2)
+    # Both sides of the search read it.
+    placed = materialize(placed, "placed-listings")
+    # Spark shuffles again wherever it groups by fractional numbers, so a listing is text while its neighbours are gathered.
+    asking = placed.withColumn("listing", F.to_csv("listing"))
     # A listing is itself among its nearest, or as many others are as near.
-    found = knn_join(placed, placed, ["x", "y", "z"], count + 1, "listing", "listing", within=similar, measure=arc, slack=0.02)
-    own = F.col("query_id")
+    found = knn_join(asking, placed, ["x", "y", "z"], count + 1, "listing", "listing", within=similar, measure=arc, slack=0.02)
     near = found.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "neighbour_id", "distance"))).alias("near"))
+    near = near.withColumn("own", F.from_csv("query_id", ", ".join(f"{name} {kind}" for name, kind in rows.select("id", "price").dtypes)))
+    own = F.col("own")
     near = near.withColumn("near", F.slice(F.filter("near", lambda n: n["neighbour_id"]["id"] != own["id"]), 1, count))
     prices = F.array_sort(F.transform("near", lambda n: n["neighbour_id"]["price"]))
     near = near.withColumn("prices", prices).withColumn("comparables", F.size("near"))

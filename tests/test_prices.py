@@ -119,6 +119,17 @@ def test_comparables_equal_brute_force(spark):
         assert found[i] == want
 
 
+def test_comparables_are_gathered_where_they_are_ranked(spark):
+    """One shuffle by cell and one by listing; null ids and ids that come twice keep their rows and exact prices."""
+    rows = [(1, 0.1 + 0.2, 41.0, 2.0, 1), (2, 1e-7, 41.001, 2.0, 1), (2, 1e22, 41.002, 2.0, 1), (None, 5.0, 41.003, 2.0, 1), (3, 7.0, 0.0, 0.0, 2)]
+    found = prices.comparable_prices(spark.createDataFrame(rows, "id long, price double, latitude double, longitude double, kind int"), ["kind"], count=5)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    got = {(r["id"], r["price"]): (r["comparables"], r["median_price"], r["cheaper"]) for r in found.collect()}
+    assert got == {
+        (1, 0.1 + 0.2): (2, (1e-7 + 1e22) / 2, 1), (2, 1e-7): (1, 0.1 + 0.2, 0), (2, 1e22): (1, 0.1 + 0.2, 1), (None, 5.0): (0, None, 0), (3, 7.0): (0, None, 0),
+    }
+
+
 def test_suggested_prices_match_numpy(spark, folder_sf001):
     records = {(r["drop_id"], r["line_no"]): r for r in exports.load_csv_exports(spark, folder_sf001).collect()}
     got = price_queries.export_pricing_job(spark, folder_sf001).collect()
