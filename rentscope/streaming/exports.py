Export stream: find repeated files without moving their bodies, and leave stored rows alone (stream_csv_exports)

Symptom: loading exports as a stream costs more for each file the more there are.
Evidence: over the large input (900 exports) 29 MB of shuffle were written for 14 MB of bodies: removing repeated files shuffled every body, once to count partitions and once more to parse. Every batch also read the keys of the whole stored table, so that work grows with the square of the batches.
Fix: repeats are found by id and row number, and only these are sent to the bodies. Stored rows are looked up only if a batch was cut off before the stream started.
Effect: at 1 GB of input CPU 739 -> 328 s, shuffle 0.29 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.25 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 3212 -> 1209 s, shuffle 1.74 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 37.03 -> 7.54 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 71 -> 34 MB; with hot keys, at 1 GB of input CPU 659 -> 318 s, shuffle 0.29 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.25 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -6,8 +6,8 @@ with rejected records going to a quarantine side table. Progress lives in the
 checkpoint folder. A third table lists the files that are loaded: a file that
 is delivered again with the same ``drop_id`` adds nothing, whatever it holds.
 It is written last, so a batch that is replayed after a restart is completed:
-rows whose ``(drop_id, line_no)`` is already stored are skipped. Only rows of the
-batch's own files are looked up for that, so a batch never moves the whole table.
+rows whose ``(drop_id, line_no)`` is already stored are skipped. Stored rows are only looked
+at if a batch was cut off before the stream started, so batches do not slow down as the table grows.
 """
 
 from __future__ import annotations
@@ -32,6 +32,23 @@ def not_stored(rows: DataFrame, path: str, key: list[str], files: DataFrame) ->
     return rows.join(F.broadcast(again), key, "left_anti")
 
 
+def cut_off(spark: SparkSession, path: str, loaded: str) -> bool:
+    """Whether the table at ``path`` has rows of files that are not listed in ``loaded``, as a batch that was cut off leaves them."""
+    stored, known = read_if_written(spark, path), read_if_written(spark, loaded)
+    return stored is not None and (known is None or not stored.dropna(subset="drop_id").join(known, "drop_id", "left_anti").isEmpty())
+
+
+def first_deliveries(batch: DataFrame, known: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The files of ``batch`` that are not in ``known``, each once, and their ``drop_id`` alone."""
+    # A batch is a fixed list of files, so its rows have the same numbers each time they are read.
+    numbered = batch.withColumn("_row", F.monotonically_increasing_id())
+    ids = numbered.select("drop_id", "_row")
+    new = ids if known is None else ids.join(known, "drop_id", "left_anti")
+    first = new.groupBy("drop_id").agg(F.min("_row").alias("_row"))
+    # Two numbers a file are sent to the bodies, which are thousands of times larger.
+    return numbered.join(F.broadcast(first.select("_row")), "_row", "left_semi").drop("_row"), first.select("drop_id")
+
+
 def start_export_stream(
     spark: SparkSession,
     source: str,
@@ -46,16 +63,14 @@ def start_export_stream(
     The loaded files are listed beside ``table``, in ``<table>_files``.
     """
     loaded = f"{table.rstrip('/')}_files"
+    resumed = cut_off(spark, table, loaded) or cut_off(spark, quarantine, loaded)
     drops = spark.readStream.schema(DROPS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        known = read_if_written(batch.sparkSession, loaded)
-        new = batch if known is None else batch.join(known, "drop_id", "left_anti")
-        new = new.dropDuplicates(["drop_id"])
-        files = new.select("drop_id")
+        new, files = first_deliveries(batch, read_if_written(batch.sparkSession, loaded))
         with parsed_once(new) as (good, bad):
-            not_stored(good, table, KEY, files).write.mode("append").parquet(table)
-            not_stored(bad, quarantine, KEY, files).write.mode("append").parquet(quarantine)
+            for rows, path in ((good, table), (bad, quarantine)):
+                (not_stored(rows, path, KEY, files) if resumed else rows).write.mode("append").parquet(path)
         # Files that are listed have been left out above.
         files.write.mode("append").parquet(loaded)
 

@@ -1,5 +1,6 @@
 """Streaming jobs: same result as the batch queries, and restarts neither lose nor repeat rows."""
 
+import datetime
 import os
 import tempfile
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rentscope.plans import exports, snapshots, streams
 from rentscope.sources import csv_exports
+from rentscope.streaming import exports as exports_stream
 from rentscope.streaming.current_listings import latest_version, start_listing_stream
 from rentscope.streaming.exports import not_stored, start_export_stream
 from rentscope.streaming.neighbourhood_report import start_report_stream
@@ -68,6 +70,38 @@ def test_export_batch_does_not_move_stored_rows(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_stored_exports_are_looked_at_only_after_a_cut_off_batch(spark, monkeypatch):
+    """Files that come twice are loaded once; rows that a batch left behind before it listed its file are completed."""
+    work = tempfile.mkdtemp(prefix="export-stream-")
+    landing = os.path.join(work, "landing")
+    at = datetime.datetime(2024, 1, 1)
+    # Made-up exports of two records, the second of them without a valid id.
+    land = lambda i, ids: spark.createDataFrame(
+        [(d, "f", at, f"id,host_id\n{100 if d is None else d},1\nx,2\n") for d in ids], csv_exports.DROPS_SCHEMA
+    ).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
+    lookups = []
+    monkeypatch.setattr(exports_stream, "not_stored", lambda rows, path, *rest: lookups.append(path) or not_stored(rows, path, *rest))
+
+    def run(name, checkpoint):
+        paths = [os.path.join(work, name, part) for part in ("t", "q", checkpoint)]
+        start_export_stream(spark, os.path.join(landing, "*"), *paths).awaitTermination()
+        return [sorted(r[0] or 0 for r in spark.read.parquet(p).select("drop_id").collect()) for p in paths[:2]]
+
+    for i, ids in enumerate([[1, 1, 2, None, None], [2, 3], [4, 1]]):
+        land(i, ids)
+    assert run("a", "c") == [[0, 1, 2, 3, 4]] * 2 and not lookups
+    spark.read.parquet(os.path.join(work, "a", "t")).filter("drop_id = 3").write.parquet(os.path.join(work, "b", "t"))
+    assert run("b", "c") == [[0, 1, 2, 3, 4]] * 2 and lookups
+
+
+def test_export_bodies_are_not_shuffled_to_find_repeats(spark):
+    drops = spark.createDataFrame([(1, "f", None, "a"), (1, "f", None, "a"), (2, "f", None, "b")], csv_exports.DROPS_SCHEMA)
+    new, files = exports_stream.first_deliveries(drops, spark.createDataFrame([(2,)], "drop_id long"))
+    assert [r["body"] for r in new.collect()] == ["a"] and [r["drop_id"] for r in files.collect()] == [1]
+    plan = exports_stream.first_deliveries(drops, None)[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(drop_id") == 1 and "first(body" not in plan
+
+
 def test_listing_stream_late_rows_do_not_regress(spark, folder_sf001):
     rows = spark.read.parquet(os.path.join(folder_sf001, "listings.parquet"))
     work = tempfile.mkdtemp(prefix="listing-stream-")
