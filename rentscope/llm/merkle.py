Document fingerprints: separate the leaves without searching for a pattern (op3_document_fingerprints)

Symptom: fingerprinting documents takes far more CPU time than cutting and hashing their phrases.
Evidence: timed apart over 8,000 documents, cutting and hashing took 1.8 of a tree's 3.5 seconds. Most of the rest went to a pattern that looked back over 16 digits at every position of the digests, which are as long as the text, only to turn line ends into blanks.
Fix: line ends are replaced as plain text.
Effect: at 0.6 GB of input CPU 1502 -> 889 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 49 -> 25 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 10497 -> 6653 s, shuffle 12.12 -> 12.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 171 -> 171 MB; with hot keys, at 0.6 GB of input CPU 674 -> 520 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -54,7 +54,7 @@ def with_tree(docs: DataFrame, text: str, name: str) -> DataFrame:
                 _digest(F.array_join("_sections", " "), 32).alias("root"),
                 F.col("_sections").alias("sections"),
                 F.transform("_paragraphs", lambda p: F.rtrim(p)).alias("paragraphs"),
-                _cut(F.regexp_replace("_leaves", r"(?<=[0-9a-f]{16})\s", " "), r" ").alias("leaves"),
+                _cut(F.replace("_leaves", F.lit("\n"), F.lit(" ")), " ").alias("leaves"),
             ),
         )
         .drop("_leaves", "_paragraphs", "_sections")

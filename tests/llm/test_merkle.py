@@ -52,6 +52,14 @@ def test_likeness_of_half_new_texts(spark):
         assert 0.35 < row.half < 0.65 and row.other < 0.2, row
 
 
+def test_leaves_are_separated_without_a_pattern(spark):
+    """The digests are as long as the text, so nothing searches them for more than line ends and blanks."""
+    df = merkle.with_tree(spark.createDataFrame([("One, two\n\nthree",), ("\n",), ("",), (None,)], "text string"), "text", "tree")
+    assert "regexp_replace" not in df._jdf.queryExecution().analyzed().toString()
+    digest = lambda s: hashlib.sha256(s.encode()).hexdigest()[:16]
+    assert [r.tree.leaves for r in df.collect()] == [[*map(digest, ["One, ", "two\n", "\n", "three"])], [digest("\n")], [], []]
+
+
 def test_tree_equals_digests_of_phrases(spark):
     texts = ["", None, "One, two\nthree four.\n\nAnd then they ran", "的确\n" * 3, "a" * 5000]
     df = merkle.with_tree(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "tree")
